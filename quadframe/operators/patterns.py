@@ -346,6 +346,23 @@ def group_concat(expr: Column, separator: str = " ", distinct: bool = False) ->
     return F.array_join(parts, separator)
 
 
+def group_concat_distinct(b: DataFrame, key: str, value: str, separator: str = " ", spread: int = 64) -> DataFrame:
+    """GROUP_CONCAT(DISTINCT value) per key, with the number of distinct values as ``n``.
+
+    The (key, value) pairs are de-duplicated first, then concatenated in two
+    levels: per key and one of ``spread`` buckets of the value, then per key.
+    A key holding a large share of all rows is thereby built by many tasks,
+    and the last step only joins ``spread`` partial strings."""
+    pairs = b.select(key, value).distinct()
+    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(spread)).alias("_bucket")
+    partial = pairs.groupBy(F.col(key), bucket).agg(
+        F.array_join(F.collect_list(value), separator).alias(value), F.count(F.lit(1)).alias("n")
+    )
+    return partial.groupBy(key).agg(
+        F.array_join(F.collect_list(value), separator).alias(value), F.sum("n").cast("long").alias("n")
+    )
+
+
 def sample(expr: Column) -> Column:
     return F.any_value(expr)
 
