@@ -4,8 +4,7 @@ Each line is parsed by a single regular expression that follows the W3C
 line grammars (absolute IRIs, blank labels, literals with escapes, an
 optional language tag or datatype, an optional graph IRI for N-Quads, a
 trailing comment, a final carriage return). Everything runs as built-in
-Spark expressions, except that escaped text (only values holding a
-backslash) is decoded by a small Arrow-batched helper.
+Spark expressions, escape decoding included, so parsing stays in the JVM.
 
 A file is one all-or-nothing load: a single malformed line rejects every
 line of its file. Blank labels are local to their file, so each label is
@@ -16,11 +15,8 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from ..terms import QUAD_COLUMNS
 
@@ -48,10 +44,7 @@ def statement_pattern(with_graph: bool) -> str:
 
 
 IGNORABLE = r"^[ \t]*(?:#.*)?$"
-ABSOLUTE_IRI = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
-# Parts of a literal term: body, language, datatype.
-LITERAL_PARTS = r"^\"(.*)\"(?:@([a-zA-Z]+(?:-[a-zA-Z0-9]+)*)|\^\^<(.*)>)?$"
 
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|(.))", re.S)
 # Single-character escapes of N-Triples strings.
@@ -71,14 +64,27 @@ def unescape_text(text: str | None) -> str | None:
     return _ESCAPE.sub(one, text)
 
 
-@pandas_udf(T.StringType())
-def _unescape_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(unescape_text)
+# Pieces of an escaped text: an escape sequence, or a run without backslashes.
+_ESCAPE_TOKENS = r"(\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++)"
+
+
+def _decode_piece(piece: Column) -> Column:
+    code = F.substring(piece, 2, 1)
+    hex_digits = F.substring(piece, 3, 8)
+    char_of_code = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    decoded = F.when(code.isin("u", "U"), char_of_code)
+    for esc, char in _ECHAR.items():
+        decoded = decoded.when(code == esc, F.lit(char))
+    return F.when(piece.startswith("\\"), decoded.otherwise(piece)).otherwise(piece)
 
 
 def unescape(c: Column) -> Column:
-    """Decode escapes; only values that hold a backslash go through Python."""
-    return F.when(c.contains("\\"), _unescape_udf(c)).otherwise(c)
+    """Decode N-Triples escapes with built-in functions, in one left-to-right pass:
+    the text is split into escape sequences and plain runs, each piece is
+    mapped, and the pieces are joined. Only values holding a backslash pay."""
+    pieces = F.regexp_extract_all(c, F.lit(_ESCAPE_TOKENS), 1)
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(c.contains("\\"), decoded).otherwise(c)
 
 
 def file_blank_label(file: Column, label: Column) -> Column:
@@ -98,12 +104,14 @@ def _term_columns(term: Column, file: Column, prefix: str, with_literal: bool) -
     cols = {f"{prefix}_kind": kind}
     value = F.when(kind == "iri", iri_value).when(kind == "blank", blank_value)
     if with_literal:
-        body = F.regexp_extract(term, LITERAL_PARTS, 1)
-        lang = F.regexp_extract(term, LITERAL_PARTS, 2)
-        dt = F.regexp_extract(term, LITERAL_PARTS, 3)
+        # Language tags and IRIs hold no '"', so the text ends at the last quote.
+        suffix = F.substring_index(term, '"', -1)
+        body = F.substring(term, F.lit(2), F.length(term) - F.length(suffix) - 2)
+        lang = F.when(suffix.startswith("@"), F.substring(suffix, F.lit(2), F.length(suffix) - 1))
+        dt = F.when(suffix.startswith("^^<"), F.substring(suffix, F.lit(4), F.length(suffix) - 4))
         value = value.when(kind == "literal", unescape(body))
-        cols[f"{prefix}_lang"] = F.when((kind == "literal") & (lang != ""), lang)
-        cols[f"{prefix}_dt"] = F.when((kind == "literal") & (dt != ""), unescape(dt))
+        cols[f"{prefix}_lang"] = F.when(kind == "literal", lang)
+        cols[f"{prefix}_dt"] = F.when(kind == "literal", unescape(dt))
     cols[prefix] = value
     return cols
 
@@ -117,7 +125,7 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
                 local_blanks: bool = True) -> DataFrame:
     """Parse raw lines into one row per line: the file, the line number, a
     ``status`` ('skip' for empty and comment lines, 'ok', or 'bad') and the
-    eight quad columns for 'ok' lines.
+    eight quad columns, which are meaningful for 'ok' lines only.
 
     The grammar follows each file's extension, in any case: '.nt' takes
     three terms, '.nq' an optional graph IRI as a fourth. Other extensions
@@ -143,27 +151,40 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
             .when(F.col("_ext") == ".nq", F.regexp_extract(t, nq, i))
         )
 
-    matched = F.when(F.col("_ext") == ".nt", t.rlike(nt)).when(F.col("_ext") == ".nq", t.rlike(nq)).otherwise(False)
     parts = staged.select(
         "file",
         "line_no",
         t.rlike(IGNORABLE).alias("_skip"),
-        matched.alias("_ok"),
         grp(1).alias("_s"),
         grp(2).alias("_p"),
         grp(3).alias("_o"),
         grp(4).alias("_g"),
     )
+    # Status comes from the raw matched text only, so it stays cheap and is not
+    # repeated inside every decoded column. IRIs must be absolute.
+    relative = r"^<(?![A-Za-z][A-Za-z0-9+.\-]*:)"
+    relative_dt = r"\^\^<(?![A-Za-z][A-Za-z0-9+.\-]*:)[^>]*>$"
+    absolute = (
+        ~F.col("_s").rlike(relative)
+        & ~F.col("_p").rlike(relative)
+        & ~F.col("_o").rlike(relative)
+        & ~F.col("_o").rlike(relative_dt)
+        & ~F.col("_g").rlike(relative)
+    )
+    status = (
+        F.when(F.col("_skip"), F.lit("skip"))
+        .when(F.coalesce(F.col("_s") != "", F.lit(False)) & F.coalesce(absolute, F.lit(False)), F.lit("ok"))
+        .otherwise(F.lit("bad"))
+    )
     fcol = F.col("file") if local_blanks else None
     s = _term_columns(F.col("_s"), fcol, "s", False)
     o = _term_columns(F.col("_o"), fcol, "o", True)
     p = unescape(_strip_brackets(F.col("_p")))
     g = F.when(F.col("_g") != "", unescape(_strip_brackets(F.col("_g"))))
-    quads = parts.select(
+    return parts.select(
         "file",
         "line_no",
-        "_skip",
-        "_ok",
+        status.alias("status"),
         s["s_kind"].alias("s_kind"),
         s["s"].alias("s"),
         p.alias("p"),
@@ -173,18 +194,6 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
         o["o_dt"].alias("o_dt"),
         g.alias("g"),
     )
-    absolute = (
-        F.when(F.col("s_kind") == "iri", F.col("s").rlike(ABSOLUTE_IRI)).otherwise(True)
-        & F.col("p").rlike(ABSOLUTE_IRI)
-        & F.when(F.col("o_kind") == "iri", F.col("o").rlike(ABSOLUTE_IRI)).otherwise(True)
-        & F.when(F.col("o_dt").isNotNull(), F.col("o_dt").rlike(ABSOLUTE_IRI)).otherwise(True)
-        & F.when(F.col("g").isNotNull(), F.col("g").rlike(ABSOLUTE_IRI)).otherwise(True)
-    )
-    status = F.when(F.col("_skip"), F.lit("skip")).when(F.col("_ok") & F.coalesce(absolute, F.lit(False)), "ok").otherwise(
-        "bad"
-    )
-    keep = [F.when(status == "ok", F.col(c)).alias(c) for c in QUAD_COLUMNS]
-    return quads.select("file", "line_no", status.alias("status"), *keep)
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
