@@ -65,14 +65,15 @@ def unescape_text(text: str | None) -> str | None:
 
 
 # Pieces of an escaped text: an escape sequence, or a run without backslashes.
-_ESCAPE_TOKENS = r"(\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++)"
+_ESCAPE_TOKENS = r"(?s)(\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\.|[^\\]++|\\)"
 
 
 def _decode_piece(piece: Column) -> Column:
     code = F.substring(piece, 2, 1)
     hex_digits = F.substring(piece, 3, 8)
     char_of_code = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
-    decoded = F.when(code.isin("u", "U"), char_of_code)
+    full_code = ((code == "u") & (F.length(piece) == 6)) | ((code == "U") & (F.length(piece) == 10))
+    decoded = F.when(full_code, char_of_code)
     for esc, char in _ECHAR.items():
         decoded = decoded.when(code == esc, F.lit(char))
     return F.when(piece.startswith("\\"), decoded.otherwise(piece)).otherwise(piece)
