@@ -19,7 +19,7 @@ from ..functions import terms as tf
 from ..functions import values as vf
 from ..operators import patterns as pt
 from ..terms import RDF_TYPE, RDFS, XSD_INTEGER, iri, literal, term_struct, var
-from .inputs import DEF, store
+from .inputs import DEF, store, with_store
 
 RDFS_LABEL = RDFS + "label"
 
@@ -259,3 +259,132 @@ def string_functions_report(spark: SparkSession, data_dir: str) -> DataFrame:
         sf.substr(n, 1, 3).alias("first3"),
         sf.remove_all(n, " ").alias("no_space"),
     )
+
+
+# Reference SQL over the store, one statement per job above. A term is a
+# struct of kind, value, lang and datatype, as in the bindings tables.
+def _term(kind: str, value: str, lang: str = "NULL", dt: str = "NULL") -> str:
+    return f"{{'kind': {kind}, 'value': {value}, 'lang': CAST({lang} AS VARCHAR), 'datatype': CAST({dt} AS VARCHAR)}}"
+
+
+def _s(t: str = "") -> str:
+    return _term(f"{t}s_kind", f"{t}s")
+
+
+def _o(t: str = "") -> str:
+    return _term(f"{t}o_kind", f"{t}o", f"{t}o_lang", f"{t}o_dt")
+
+
+_NUMERIC_SQL = (
+    "(o_kind = 'literal' AND ((o_dt = 'http://www.w3.org/2001/XMLSchema#integer' AND regexp_matches(o, '^[+-]?[0-9]+$'))"
+    " OR (o_dt = 'http://www.w3.org/2001/XMLSchema#decimal' AND regexp_matches(o, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'))"
+    " OR (o_dt = 'http://www.w3.org/2001/XMLSchema#double' AND regexp_matches(o,"
+    " '^([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?INF|NaN)$'))))"
+)
+_VALUE_SQL = "CAST(replace(o, 'INF', 'Infinity') AS DOUBLE)"
+
+BIND_PATTERN_SQL = with_store(f"SELECT {_s()} AS work, {_o()} AS author FROM store WHERE p = '{DEF}authoredBy'")
+
+BIND_PATTERN_REPEATED_VARIABLE_SQL = with_store(
+    f"SELECT {_s()} AS x FROM store WHERE p = '{DEF}knows' AND o_kind = s_kind AND o = s"
+)
+
+BIND_GRAPH_VARIABLE_SQL = with_store(
+    f"SELECT {_term(chr(39) + 'iri' + chr(39), 'g')} AS g, {_s()} AS s FROM store "
+    f"WHERE p = '{RDF_TYPE}' AND o_kind = 'iri' AND o = '{DEF}Work' AND g IS NOT NULL"
+)
+
+JOIN_STAR_PATTERN_SQL = with_store(f"""
+SELECT {_s('a.')} AS w, {_o('b.')} AS title, {_o('c.')} AS date
+FROM store a JOIN store b ON b.s_kind = a.s_kind AND b.s = a.s JOIN store c ON c.s_kind = a.s_kind AND c.s = a.s
+WHERE a.p = '{RDF_TYPE}' AND a.o_kind = 'iri' AND a.o = '{DEF}Work' AND b.p = '{DEF}title' AND c.p = '{DEF}published'""")
+
+JOIN_CHAIN_PATTERN_SQL = with_store(f"""
+SELECT {_s('a.')} AS w, {_o('a.')} AS a, {_o('b.')} AS o, {_o('c.')} AS l
+FROM store a JOIN store b ON b.s_kind = a.o_kind AND b.s = a.o JOIN store c ON c.s_kind = b.o_kind AND c.s = b.o
+WHERE a.p = '{DEF}authoredBy' AND b.p = '{DEF}memberOf' AND c.p = '{DEF}locatedIn'""")
+
+JOIN_CYCLE_PATTERN_SQL = with_store(f"""
+SELECT {_s('x.')} AS a, {_s('y.')} AS b, {_s('z.')} AS c
+FROM store x JOIN store y ON y.s_kind = x.o_kind AND y.s = x.o JOIN store z ON z.s_kind = y.o_kind AND z.s = y.o
+WHERE x.p = '{DEF}knows' AND y.p = '{DEF}knows' AND z.p = '{DEF}knows' AND z.o_kind = x.s_kind AND z.o = x.s""")
+
+VALUES_JOIN_SQL = with_store(f"""
+SELECT {_s('a.')} AS w, {_o('a.')} AS id, {_o('b.')} AS scheme
+FROM store a JOIN store b ON b.s_kind = a.o_kind AND b.s = a.o
+WHERE a.p = '{DEF}identifier' AND b.p = '{DEF}scheme' AND b.o_kind = 'literal' AND b.o IN ('doi', 'isbn')
+  AND b.o_lang IS NULL AND b.o_dt IS NULL""")
+
+OPTIONAL_JOIN_SQL = with_store(f"""
+SELECT {_s('a.')} AS w, CASE WHEN b.o_kind IS NOT NULL THEN {_o('b.')} END AS score
+FROM store a LEFT JOIN store b ON b.s_kind = a.s_kind AND b.s = a.s AND b.p = '{DEF}score'
+WHERE a.p = '{RDF_TYPE}' AND a.o_kind = 'iri' AND a.o = '{DEF}Work'""")
+
+WITHOUT_JOIN_SQL = with_store(f"""
+SELECT {_s('a.')} AS w FROM store a
+WHERE a.p = '{RDF_TYPE}' AND a.o_kind = 'iri' AND a.o = '{DEF}Work'
+  AND NOT EXISTS (SELECT 1 FROM store b WHERE b.s_kind = a.s_kind AND b.s = a.s AND b.p = '{DEF}abstract')""")
+
+FILTER_BY_VALUE_SQL = with_store(
+    f"SELECT {_s()} AS w, {_o()} AS n FROM store WHERE p = '{DEF}pages' AND {_NUMERIC_SQL} AND {_VALUE_SQL} > 400"
+)
+
+PROJECT_BIND_SQL = with_store(f"""
+SELECT {_s()} AS w, CASE WHEN o_kind = 'literal' THEN
+  {_term(chr(39) + 'literal' + chr(39), 'CAST(length(o) AS VARCHAR)', 'NULL', chr(39) + XSD_INTEGER + chr(39))} END AS len
+FROM store WHERE p = '{DEF}title'""")
+
+CONSTRUCT_TRIPLES_SQL = with_store(f"""
+SELECT DISTINCT o_kind AS s_kind, o AS s, '{DEF}wrote' AS p, s_kind AS o_kind, s AS o,
+       CAST(NULL AS VARCHAR) AS o_lang, CAST(NULL AS VARCHAR) AS o_dt, CAST(NULL AS VARCHAR) AS g
+FROM store WHERE p = '{DEF}authoredBy' AND o_kind IN ('iri', 'blank')""")
+
+DISTINCT_BINDINGS_SQL = with_store(f"SELECT DISTINCT {_s()} AS a, {_o()} AS o FROM store WHERE p = '{DEF}memberOf'")
+
+ASK_PATTERN_SQL = with_store(
+    f"SELECT EXISTS (SELECT 1 FROM store WHERE p = '{DEF}cites' AND o_kind = s_kind AND o = s) AS answer"
+)
+
+UNION_BINDINGS_SQL = with_store(f"""
+SELECT {_s()} AS x, {_o()} AS label, NULL AS title FROM store WHERE p = '{DEF}name'
+UNION ALL SELECT {_s()}, {_o()}, NULL FROM store WHERE p = '{RDFS_LABEL}'
+UNION ALL SELECT {_s()}, NULL, {_o()} FROM store WHERE p = '{DEF}title'""")
+
+COUNT_WORKS_PER_AUTHOR_SQL = with_store(
+    f"SELECT {_o()} AS a, count(DISTINCT (s_kind, s)) AS works FROM store WHERE p = '{DEF}authoredBy' GROUP BY ALL"
+)
+
+PROLIFIC_AUTHORS_HAVING_SQL = with_store(
+    f"SELECT {_o()} AS a, count(DISTINCT (s_kind, s)) AS works FROM store WHERE p = '{DEF}authoredBy' GROUP BY ALL"
+    " HAVING count(DISTINCT (s_kind, s)) > 20"
+)
+
+LANG_MATCHES_FILTER_SQL = with_store(
+    f"SELECT {_s()} AS w, {_o()} AS t FROM store WHERE p = '{DEF}title' AND o_kind = 'literal'"
+    " AND (lower(o_lang) = 'en' OR starts_with(lower(o_lang), 'en-'))"
+)
+
+REGEX_FILTER_SQL = with_store(
+    f"SELECT {_s()} AS p, {_o()} AS n FROM store WHERE p = '{DEF}name' AND o_kind = 'literal'"
+    " AND regexp_matches(o, '^[kK][aA]')"
+)
+
+ORDER_LIMIT_OFFSET_SQL = with_store(f"""
+SELECT CAST(rank AS INTEGER) AS rank, w, s FROM (
+  SELECT row_number() OVER (ORDER BY v DESC NULLS LAST, w_text, s_text, s_dt NULLS FIRST) AS rank, w, s FROM (
+    SELECT {_s()} AS w, {_o()} AS s, s AS w_text, o AS s_text, o_dt AS s_dt,
+           CASE WHEN {_NUMERIC_SQL} THEN {_VALUE_SQL} END AS v
+    FROM store WHERE p = '{DEF}score'))
+WHERE rank > 10 AND rank <= 30""")
+
+SCORE_STATS_PER_ORG_SQL = with_store(f"""
+, sol AS (
+  SELECT DISTINCT m.o_kind AS ok, m.o AS ov, m.o_lang AS ol, m.o_dt AS od, a.s_kind AS wk, a.s AS wv,
+         sc.o_kind, sc.o, sc.o_lang, sc.o_dt
+  FROM store a JOIN store m ON m.s_kind = a.o_kind AND m.s = a.o
+  JOIN store sc ON sc.s_kind = a.s_kind AND sc.s = a.s
+  WHERE a.p = '{DEF}authoredBy' AND m.p = '{DEF}memberOf' AND sc.p = '{DEF}score'),
+vals AS (SELECT *, CASE WHEN {_NUMERIC_SQL} THEN {_VALUE_SQL} END AS v FROM sol)
+SELECT {_term('ok', 'ov', 'ol', 'od')} AS o, count(*) AS n, count(v) AS n_numeric, sum(v) AS sum_score,
+       avg(v) AS avg_score, min(v) AS min_score, max(v) AS max_score
+FROM vals GROUP BY ok, ov, ol, od""")
