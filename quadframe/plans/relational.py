@@ -2,9 +2,11 @@
 with graph patterns over what was published.
 
 Each row of a table becomes a subject IRI built from its key, with one
-statement per mapped column; the mapping is a projection and an ``inline``
-of an array of statement structs, so publishing is a single narrow pass per
-table with no shuffle.
+statement per mapped column. Each statement template is its own projection
+with a constant predicate and graph, and the templates are unioned: a
+pattern on a bound predicate then keeps only the matching templates (the
+others fold to empty relations at planning time), and column pruning reads
+only the columns those templates use. Publishing needs no shuffle.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ V = "http://example.org/v#"
 G = "http://example.org/g/"
 
 
-def statement(s: Column, p: str, o_kind: str, o: Column, o_dt: str | None = None, g: str | None = None) -> Column:
-    """One quad struct with an IRI subject and a constant predicate."""
-    return F.struct(
+def statement(s: Column, p: str, o_kind: str, o: Column, o_dt: str | None = None, g: str | None = None) -> list[Column]:
+    """The eight quad columns of one statement template with an IRI subject."""
+    return [
         F.lit("iri").alias("s_kind"),
         s.alias("s"),
         F.lit(p).alias("p"),
@@ -35,13 +37,17 @@ def statement(s: Column, p: str, o_kind: str, o: Column, o_dt: str | None = None
         F.lit(None).cast("string").alias("o_lang"),
         F.lit(o_dt).cast("string").alias("o_dt"),
         F.lit(g).cast("string").alias("g"),
-    )
+    ]
 
 
-def to_quads(df: DataFrame, templates: Sequence[Column]) -> DataFrame:
-    """Rows to quads: each template is a statement struct over the row's columns.
-    Statements whose object is NULL are left out."""
-    return df.select(F.inline(F.array(*templates))).where(F.col("o").isNotNull()).select(*QUAD_COLUMNS)
+def to_quads(df: DataFrame, templates: Sequence[list[Column]]) -> DataFrame:
+    """Rows to quads, one projection per template, unioned. Statements whose
+    object is NULL are left out."""
+    parts = [df.select(*t).where(F.col("o").isNotNull()) for t in templates]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*QUAD_COLUMNS)
 
 
 def _key_iri(kind: str, key: str) -> Column:

@@ -192,3 +192,37 @@ def test_validate_limits(spark, limits):
 
     got = validate_quads(spark.createDataFrame(rows, QUAD_SCHEMA), limits).first().violations
     assert got == (["iri_too_long", "literal_too_long", "lang_too_long"] if limits else [])
+
+
+def test_ill_typed_literals_against_python_rules(spark, sf001):
+    """The report against a direct Python check of the same lexical rules."""
+    import re
+    from datetime import date
+
+    from quadframe.plans.store_health import ill_typed_literals
+    from quadframe.terms import XSD
+
+    rules = {
+        XSD + "integer": lambda v: re.fullmatch(r"[+-]?[0-9]+", v) is not None,
+        XSD + "decimal": lambda v: re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) is not None,
+        XSD + "boolean": lambda v: v in ("true", "false", "1", "0"),
+    }
+
+    def valid_date(v: str) -> bool:
+        m = re.fullmatch(r"(-?[0-9]{4,})-([0-9]{2})-([0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})?", v)
+        if not m:
+            return False
+        try:
+            date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+            return True
+        except ValueError:
+            return False
+
+    rules[XSD + "date"] = valid_date
+    q = store(spark, sf001).where(F.col("o_kind") == "literal").where(F.col("o_dt").isin(*rules)).collect()
+    want = {}
+    for r in q:
+        n, bad = want.get(r.o_dt, (0, 0))
+        want[r.o_dt] = (n + 1, bad + (0 if rules[r.o_dt](r.o) else 1))
+    got = {r.datatype: (r.literals, r.ill_typed) for r in ill_typed_literals(spark, sf001).collect() if r.datatype in rules}
+    assert got == want
