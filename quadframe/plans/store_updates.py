@@ -174,7 +174,7 @@ def append_validated_batches(spark: SparkSession, data_dir: str, name: str | Non
     and their rules are recorded; accepted rows not yet stored are appended.
     Returns the appended rows. Running it again on the same table appends nothing."""
     name = name or _fresh_name("quad_store")
-    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"))
+    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
     batches = read_table(spark, data_dir, "quad_batches")
     rejected_batches(batches).write.parquet(work_path(spark, "rejected_batches"))
     return tables.append_new(spark, name, accepted_batch_rows(batches), validate=False)

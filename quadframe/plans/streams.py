@@ -20,7 +20,7 @@ def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_locatio
     ``checkpoint_location`` and ``name`` resumes and adds nothing twice."""
     name = name or f"quad_store_{uuid.uuid4().hex[:12]}"
     checkpoint_location = checkpoint_location or work_path(spark, "stream_ingest")
-    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"))
+    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
     feed = feed_stream(spark, os.path.join(data_dir, "quad_batches.parquet"), max_files_per_trigger=1)
     ingest_batches(spark, feed, name, checkpoint_location).awaitTermination()
     return tables.load_quads(spark, name).subtract(store(spark, data_dir))

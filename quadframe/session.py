@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,5 +71,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "quadframe-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's task slots when the input has
+    fewer partitions than slots (a few large files or row groups), so per-row
+    parsing uses every core. Inputs with enough splits are left as they are,
+    which avoids a shuffle of raw text on a large cluster."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def fresh_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import spread
 from ..terms import QUAD_COLUMNS
 from .rdfxml import parse_rdfxml
 from .turtle import parse_turtle
@@ -70,7 +71,7 @@ def parse_documents(docs: DataFrame, path_col: str = "path", content_col: str =
     """One row per triple of each good document (``error`` NULL), or one row with
     the error for a document that does not parse. Syntax follows the extension;
     relative IRIs resolve against ``base`` or 'file://' + path."""
-    staged = docs.select(
+    staged = spread(docs).select(
         F.col(path_col).alias("path"), F.col(content_col).alias("content"), syntax_of(F.col(path_col)).alias("syntax")
     )
 

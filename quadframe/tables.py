@@ -57,18 +57,21 @@ def analyze(spark: SparkSession, name: str) -> None:
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
-def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location: str | None = None) -> DataFrame:
+def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location: str | None = None,
+                       refresh_statistics: bool = True) -> DataFrame:
     """Open the store ``name``, creating it from a quad dump only when it is missing.
 
     When created, it holds the distinct valid rows of the dump. An existing
     table (in the catalog, or files already at ``location``) is never
-    written or removed. Statistics are refreshed either way."""
+    written or removed. Statistics are refreshed either way unless
+    ``refresh_statistics`` is off (for callers that only append)."""
     location = location or table_location(spark, name)
     if not table_exists(spark, name):
         if not _has_files(spark, location):
             save_quads(store_of(dump), location, mode="errorifexists")
         register_table(spark, name, location)
-    analyze(spark, name)
+    if refresh_statistics:
+        analyze(spark, name)
     return spark.table(name)
 
 
