@@ -50,7 +50,7 @@ def load_into_store(spark: SparkSession, data_dir: str, result: ImportResult, na
     With ``strict`` the call raises after loading when any file was rejected."""
     name = name or f"quad_store_{uuid.uuid4().hex[:12]}"
     tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
-    accepted = result.quads.checkpoint()
+    accepted = result.quads
     report_path = work_path(spark, "rejected_files")
     result.rejected.write.parquet(report_path)
     tables.append_new(spark, name, accepted, validate=False)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS
 from .documents import accepted_document_quads, parse_documents, rejected_documents
 from .lines import accepted_quads, parse_lines, rejected_files
@@ -40,22 +41,30 @@ def file_uri(path) -> F.Column:
 
 
 def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None = None, graph: str | None = None,
-                  base: str | None = None) -> ImportResult:
+                  base: str | None = None, materialize: bool = True) -> ImportResult:
     """Parse line files and documents, reject bad files whole, place the graph.
 
     ``graph``: None keeps each statement's own graph (NULL except on N-Quads
     lines that name one); ``FILE_GRAPH`` uses 'file://' + the file path; any
-    other value is the IRI of the one target graph."""
+    other value is the IRI of the one target graph. With ``materialize`` the
+    parsed input is checkpointed once, so the accepted quads and the
+    rejection report do not each parse it again."""
     accepted: list[DataFrame] = []
     rejected: list[DataFrame] = []
+    if materialize:
+        checkpoint_dir((lines if lines is not None else documents).sparkSession)
     if lines is not None:
         parsed = parse_lines(lines)
+        if materialize:
+            parsed = parsed.checkpoint()
         accepted.append(accepted_quads(parsed))
         rejected.append(rejected_files(parsed).select(
             "file", F.concat(F.lit("malformed line "), F.col("first_bad_line").cast("string")).alias("reason")
         ))
     if documents is not None:
         parsed = parse_documents(documents, base=base)
+        if materialize:
+            parsed = parsed.checkpoint()
         accepted.append(accepted_document_quads(parsed))
         rejected.append(rejected_documents(parsed).select(F.col("path").alias("file"), F.col("error").alias("reason")))
     if not accepted:

@@ -25,6 +25,10 @@ from .terms import QUAD_COLUMNS, QUAD_SCHEMA
 
 SORT_KEY = ["p", "s", "o"]
 
+# Largest de-duplicated batch (in rows) that ``append_new`` broadcasts to probe
+# the store without shuffling it; larger batches use a shuffled anti-join.
+BROADCAST_BATCH_ROWS = 200_000
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Default folder for a saved table: under the session's shared checkpoint folder."""
@@ -88,23 +92,44 @@ def load_quads(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool = True) -> DataFrame:
+def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool = True,
+               broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
     """Append to table ``name`` the distinct rows of ``new`` it does not hold yet.
 
     Any invalid row fails the call before anything is written. Replaying the
     same input writes nothing, since its rows are then all present. Returns
-    the rows that were appended (read back from a checkpoint taken before the
-    write, so they are not recomputed against the grown table)."""
+    the rows that were appended (from a checkpoint taken before the write, so
+    they are not recomputed against the grown table).
+
+    The batch is de-duplicated and checkpointed first and its size measured.
+    A batch of at most ``broadcast_rows`` rows is broadcast and the store is
+    streamed past it in a semi-join, so the store is read but never
+    shuffled; a larger batch is compared by a shuffled anti-join."""
     new = new.select(*QUAD_COLUMNS)
     if validate:
         require_valid(new)
     checkpoint_dir(spark)
-    added = new.subtract(load_quads(spark, name)).checkpoint()
+    batch = new.distinct().checkpoint()
+    table = load_quads(spark, name)
+    if batch.count() <= broadcast_rows:
+        key = _null_safe(table, batch)
+        present = table.join(F.broadcast(batch), key, "left_semi")
+        added = batch.subtract(present).checkpoint()
+    else:
+        added = batch.subtract(table).checkpoint()
     added.write.insertInto(name)
     spark.catalog.refreshTable(name)
     return added
 
 
+def _null_safe(a: DataFrame, b: DataFrame):
+    cond = None
+    for c in QUAD_COLUMNS:
+        e = a[c].eqNullSafe(b[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def clear_store(spark: SparkSession, name: str, drop: bool = False, views: tuple[str, ...] = ()) -> None:
     """Empty the table keeping its name and schema, or drop it and the given views."""
     if drop:

@@ -226,3 +226,14 @@ def test_ill_typed_literals_against_python_rules(spark, sf001):
         want[r.o_dt] = (n + 1, bad + (0 if rules[r.o_dt](r.o) else 1))
     got = {r.datatype: (r.literals, r.ill_typed) for r in ill_typed_literals(spark, sf001).collect() if r.datatype in rules}
     assert got == want
+
+
+def test_append_broadcast_probe_equals_shuffled_anti_join(spark, sf0001):
+    rows = su.accepted_batch_rows(read_table(spark, sf0001, "quad_batches"))
+    added = []
+    for name, limit in (("append_probe_small", 10**9), ("append_probe_large", 0)):
+        tables.create_store_table(spark, name, read_table(spark, sf0001, "quads"),
+                                  location=os.path.join(_scratch(), "tbl"), refresh_statistics=False)
+        added.append(tables.append_new(spark, name, rows, validate=False, broadcast_rows=limit))
+    assert added[0].count() > 0
+    assert added[0].exceptAll(added[1]).count() == 0 and added[1].exceptAll(added[0]).count() == 0
