@@ -85,12 +85,16 @@ def drop_graph(q: DataFrame, graph: str) -> DataFrame:
 def contains(q: DataFrame, probes: DataFrame, id_col: str = "probe_id") -> DataFrame:
     """For each probe row, whether the store holds exactly that quad.
 
-    ``q`` must be a set (a store), so each probe meets at most one row.
-    """
-    hits = q.select(*QUAD_COLUMNS).withColumn("_present", F.lit(True))
+    The store is inner-joined with the probes (AQE broadcasts the probes when
+    they are small, so the store is only streamed), and the matching probe ids
+    are then attached back to the probe table."""
     p = probes.select(id_col, *QUAD_COLUMNS)
-    joined = p.join(hits, _null_safe(p, hits, QUAD_COLUMNS), "left")
-    return joined.select(p[id_col], F.coalesce(hits["_present"], F.lit(False)).alias("present"))
+    store = q.select(*QUAD_COLUMNS)
+    hits = store.join(p, _null_safe(store, p, QUAD_COLUMNS), "inner").select(p[id_col]).distinct()
+    flagged = hits.withColumn("_present", F.lit(True))
+    return p.select(id_col).join(flagged, id_col, "left").select(
+        id_col, F.coalesce(F.col("_present"), F.lit(False)).alias("present")
+    )
 
 
 def only_valid(q: DataFrame) -> DataFrame:
