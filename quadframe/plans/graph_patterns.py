@@ -18,6 +18,7 @@ from ..functions import strings as sf
 from ..functions import terms as tf
 from ..functions import values as vf
 from ..operators import patterns as pt
+from ..operators.triangles import directed_triangles
 from ..terms import RDF_TYPE, RDFS, XSD_INTEGER, iri, literal, term_struct, var
 from .inputs import DEF, store, with_store
 
@@ -74,12 +75,14 @@ def join_chain_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_cycle_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed triangles ?a knows ?b knows ?c knows ?a; each rotation is a row."""
-    knows = iri(DEF + "knows")
-    return pt.join_patterns(
-        _q(spark, data_dir),
-        [(var("a"), knows, var("b")), (var("b"), knows, var("c")), (var("c"), knows, var("a"))],
-    )
+    """Closed triangles ?a knows ?b knows ?c knows ?a; each rotation is a row.
+
+    Planned as a degree-ordered triangle search (see ``operators.triangles``)
+    rather than two chained joins, so a person known by a large share of the
+    graph does not make every pair of neighbours meet on one task."""
+    knows = pt.bind_pattern(_q(spark, data_dir), var("a"), iri(DEF + "knows"), var("b"))
+    nodes = knows.where(F.col("b.kind").isin("iri", "blank"))
+    return directed_triangles(nodes).select("a", "b", "c")
 
 
 def values_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,30 @@ def test_contains_is_exact_and_read_only(spark, quads):
 def test_drop_graph_and_unknown_graph(quads):
     assert m.scan_graph(setops.drop_graph(quads, EX + "g1"), EX + "g1").count() == 0
     assert setops.drop_graph(quads, EX + "nope").count() == len(VALID)
+
+
+def test_directed_triangles_against_brute_force(spark):
+    """Made-up edge lists with self-links, two-cycles, copies and a hub."""
+    import random
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from quadframe.operators.triangles import directed_triangles
+
+    rng = random.Random(7)
+    nodes = [f"n{i}" for i in range(9)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(60)]
+    edges += [("n0", n) for n in nodes] + [(n, "n0") for n in nodes]  # a hub linked both ways
+    edges += [("n3", "n3"), ("n3", "n3"), ("n3", "n4"), ("n4", "n3")]
+    want = Counter()
+    for a, b in edges:
+        for b2, c in edges:
+            if b2 != b:
+                continue
+            for c2, a2 in edges:
+                if c2 == c and a2 == a:
+                    want[(a, b, c)] += 1
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = Counter(tuple(r) for r in directed_triangles(df).select("a", "b", "c").collect())
+    assert got == want
