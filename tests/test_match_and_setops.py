@@ -171,3 +171,32 @@ def test_directed_triangles_against_brute_force(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = Counter(tuple(r) for r in directed_triangles(df).select("a", "b", "c").collect())
     assert got == want
+
+
+def test_value_functions(spark):
+    from pyspark.sql import functions as F
+
+    from quadframe.functions import values as vf
+    from quadframe.terms import TERM_TYPE, XSD
+
+    rows = [
+        (("literal", "2", None, XSD + "integer"), ("literal", "3", None, XSD + "integer")),
+        (("literal", "1.5", None, XSD + "decimal"), ("literal", "2", None, XSD + "integer")),
+        (("literal", "1e1", None, XSD + "double"), ("literal", "2", None, XSD + "integer")),
+        (("literal", "7", None, XSD + "integer"), ("literal", "0", None, XSD + "integer")),
+        (("literal", " 7", None, XSD + "integer"), ("literal", "1", None, XSD + "integer")),
+    ]
+    df = spark.createDataFrame(rows, f"a {TERM_TYPE.simpleString()}, b {TERM_TYPE.simpleString()}")
+    out = df.select(
+        vf.numeric_add(F.col("a"), F.col("b")).alias("sum"),
+        vf.numeric_divide(F.col("a"), F.col("b")).alias("quot"),
+        vf.term_equal_by_value(F.col("a"), F.col("b")).alias("eq"),
+        vf.cast_term(F.col("a"), XSD + "integer").alias("as_int"),
+    ).collect()
+    assert (out[0].sum.value, out[0].sum.datatype) == ("5", XSD + "integer")
+    assert (out[1].sum.value, out[1].sum.datatype) == ("3.5", XSD + "decimal")
+    assert out[2].sum.datatype == XSD + "double" and float(out[2].sum.value) == 12.0
+    assert out[3].quot is None
+    assert out[4].sum is None and out[4].as_int is None
+    assert out[0].quot.datatype == XSD + "decimal"
+    assert [r.eq for r in out] == [False, False, False, False, False]
