@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS
 from .validate import is_valid, violations_column
 
@@ -49,6 +50,27 @@ def add_quads(q: DataFrame, new: DataFrame, validate: bool = True) -> DataFrame:
     return q.select(*QUAD_COLUMNS).unionByName(new).distinct()
 
 
+def add_small_batch(q: DataFrame, new: DataFrame, broadcast_rows: int, validate: bool = True) -> DataFrame:
+    """``add_quads`` for a store that is already a set, without shuffling it
+    when the batch is small.
+
+    The batch is validated, de-duplicated and checkpointed, and its size is
+    measured. At most ``broadcast_rows`` rows: the batch is broadcast, the
+    store streamed past it in a semi-join to find the rows it already holds,
+    and only the missing rows are appended to the store. Larger batches fall
+    back to ``add_quads``."""
+    new = new.select(*QUAD_COLUMNS)
+    if validate:
+        require_valid(new)
+    checkpoint_dir(new.sparkSession)
+    batch = new.distinct().checkpoint()
+    if batch.count() > broadcast_rows:
+        return add_quads(q, batch, validate=False)
+    store = q.select(*QUAD_COLUMNS)
+    present = store.join(F.broadcast(batch), _null_safe(store, batch, QUAD_COLUMNS), "left_semi")
+    return store.unionByName(batch.subtract(present))
+
+
 def add_to_graph(q: DataFrame, new: DataFrame, graph: str, validate: bool = True) -> DataFrame:
     """Add the triples of ``new`` into one named graph, whatever graph they name."""
     placed = new.select(*TRIPLE_COLUMNS, F.lit(graph).alias("g"))

@@ -49,7 +49,7 @@ def _probe_quads(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_quads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after adding the probe statements with set semantics; an invalid
     statement fails the whole call before anything is written."""
-    result = setops.add_quads(store(spark, data_dir), _probe_quads(spark, data_dir))
+    result = setops.add_small_batch(store(spark, data_dir), _probe_quads(spark, data_dir), tables.BROADCAST_BATCH_ROWS)
     return _save_and_read(spark, result, "add_quads")
 
 
@@ -60,7 +60,8 @@ ADD_QUADS_SQL = with_store(
 
 def add_to_graph(spark: SparkSession, data_dir: str, graph: str = SRC00_GRAPH) -> DataFrame:
     """The store after adding the probes' triples into one named graph."""
-    result = setops.add_to_graph(store(spark, data_dir), _probe_quads(spark, data_dir), graph)
+    placed = _probe_quads(spark, data_dir).select(*QUAD_COLUMNS[:-1], F.lit(graph).alias("g"))
+    result = setops.add_small_batch(store(spark, data_dir), placed, tables.BROADCAST_BATCH_ROWS)
     return _save_and_read(spark, result, "add_to_graph")
 
 
