@@ -67,12 +67,13 @@ def _parse_one(path: str, content: str, syntax: str | None, base: str | None) ->
 
 
 def parse_documents(docs: DataFrame, path_col: str = "path", content_col: str = "content",
-                    base: str | None = None) -> DataFrame:
+                    base: str | None = None, syntax: str | None = None) -> DataFrame:
     """One row per triple of each good document (``error`` NULL), or one row with
     the error for a document that does not parse. Syntax follows the extension;
-    relative IRIs resolve against ``base`` or 'file://' + path."""
+    ``syntax`` ('turtle' or 'rdfxml') overrides the extension for every
+    document; relative IRIs resolve against ``base`` or 'file://' + path."""
     staged = spread(docs).select(
-        F.col(path_col).alias("path"), F.col(content_col).alias("content"), syntax_of(F.col(path_col)).alias("syntax")
+        F.col(path_col).alias("path"), F.col(content_col).alias("content"), (F.lit(syntax) if syntax else syntax_of(F.col(path_col))).alias("syntax")
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -57,10 +57,19 @@ def read_rdfxml(spark: SparkSession, paths, base: str | None = None) -> DataFram
     return parse_documents(read_documents_table(spark, paths), base=base)
 
 
-def import_files(spark: SparkSession, paths, graph: str | None = None, base: str | None = None) -> ImportResult:
-    """Read a mixed corpus, choosing each file's syntax from its extension, and
-    return its distinct accepted quads and its rejected files. ``graph`` as in
+def import_files(spark: SparkSession, paths, fmt: str | None = None, graph: str | None = None,
+                 base: str | None = None) -> ImportResult:
+    """Read a corpus and return its distinct accepted quads and rejected files.
+
+    ``fmt`` ('ntriples', 'nquads', 'turtle' or 'rdfxml') is the syntax of every
+    file; without it each file's extension decides. ``graph`` as in
     ``import_corpus``: None, an IRI, or ``FILE_GRAPH``."""
+    if fmt is not None:
+        if fmt in ("ntriples", "nquads"):
+            return import_corpus(lines=read_lines_table(spark, paths), graph=graph, base=base, syntax=fmt)
+        if fmt in ("turtle", "rdfxml"):
+            return import_corpus(documents=read_documents_table(spark, paths), graph=graph, base=base, syntax=fmt)
+        raise ValueError(f"unknown format {fmt!r}")
     files = spark.read.format("binaryFile").load(_paths(paths)).select(F.col("path"))
     syntax = syntax_of(F.col("path"))
     line_paths = [r.path for r in files.where(syntax.isin("ntriples", "nquads")).collect()]

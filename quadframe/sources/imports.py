@@ -41,12 +41,13 @@ def file_uri(path) -> F.Column:
 
 
 def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None = None, graph: str | None = None,
-                  base: str | None = None, materialize: bool = True) -> ImportResult:
+                  base: str | None = None, materialize: bool = True, syntax: str | None = None) -> ImportResult:
     """Parse line files and documents, reject bad files whole, place the graph.
 
     ``graph``: None keeps each statement's own graph (NULL except on N-Quads
     lines that name one); ``FILE_GRAPH`` uses 'file://' + the file path; any
-    other value is the IRI of the one target graph. With ``materialize`` the
+    other value is the IRI of the one target graph. ``syntax`` names the
+    format of every file instead of their extensions. With ``materialize`` the
     parsed input is checkpointed once, so the accepted quads and the
     rejection report do not each parse it again."""
     accepted: list[DataFrame] = []
@@ -54,7 +55,7 @@ def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None =
     if materialize:
         checkpoint_dir((lines if lines is not None else documents).sparkSession)
     if lines is not None:
-        parsed = parse_lines(lines)
+        parsed = parse_lines(lines, syntax=syntax if syntax in ("ntriples", "nquads") else None)
         if materialize:
             parsed = parsed.checkpoint()
         accepted.append(accepted_quads(parsed))
@@ -62,7 +63,7 @@ def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None =
             "file", F.concat(F.lit("malformed line "), F.col("first_bad_line").cast("string")).alias("reason")
         ))
     if documents is not None:
-        parsed = parse_documents(documents, base=base)
+        parsed = parse_documents(documents, base=base, syntax=syntax if syntax in ("turtle", "rdfxml") else None)
         if materialize:
             parsed = parsed.checkpoint()
         accepted.append(accepted_document_quads(parsed))

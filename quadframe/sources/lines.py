@@ -123,17 +123,21 @@ def _strip_brackets(c: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line", number_col: str = "line_no",
-                local_blanks: bool = True) -> DataFrame:
+                local_blanks: bool = True, syntax: str | None = None) -> DataFrame:
     """Parse raw lines into one row per line: the file, the line number, a
     ``status`` ('skip' for empty and comment lines, 'ok', or 'bad') and the
     eight quad columns, which are meaningful for 'ok' lines only.
 
     The grammar follows each file's extension, in any case: '.nt' takes
     three terms, '.nq' an optional graph IRI as a fourth. Other extensions
-    are 'bad'. IRIs must be absolute after escapes are decoded.
+    are 'bad'. ``syntax`` ('ntriples' or 'nquads') overrides the extension
+    for every file. IRIs must be absolute after escapes are decoded.
     """
     file = F.col(file_col)
-    ext = F.lower(F.regexp_extract(file, r"(\.[^./]*)$", 1))
+    forced = {"ntriples": ".nt", "nquads": ".nq"}
+    if syntax is not None and syntax not in forced:
+        raise ValueError(f"not a line syntax: {syntax!r}")
+    ext = F.lit(forced[syntax]) if syntax else F.lower(F.regexp_extract(file, r"(\.[^./]*)$", 1))
     text = F.regexp_replace(F.col(line_col), "\r$", "")
     nt = statement_pattern(False)
     nq = statement_pattern(True)

@@ -46,8 +46,10 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, table: str, rejected_path: str) -> None:
-    """Validate one micro-batch per feed batch, record rejects, append the rest."""
+def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, table: str, rejected_path: str,
+                      graph: str | None = None) -> None:
+    """Validate one micro-batch per feed batch, record rejects, append the rest
+    (all into ``graph`` when one is given)."""
     checked = batch.select("batch_id", *QUAD_COLUMNS, violations_column().alias("violations"))
     rejected_now = (
         checked.where(F.size("violations") > 0)
@@ -57,12 +59,15 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tabl
     )
     rejected_now.write.mode("append").parquet(rejected_path)
     known = spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).select("batch_id").distinct()
-    accepted = batch.join(known, "batch_id", "left_anti").select(*QUAD_COLUMNS).distinct()
+    accepted = batch.join(known, "batch_id", "left_anti").select(*QUAD_COLUMNS)
+    if graph is not None:
+        accepted = accepted.withColumn("g", F.lit(graph))
     tables.append_new(spark, table, accepted, validate=False)
 
 
 def ingest_batches(spark: SparkSession, feed: DataFrame, table: str, checkpoint_location: str,
-                   rejected_path: str | None = None, available_now: bool = True) -> StreamingQuery:
+                   rejected_path: str | None = None, available_now: bool = True,
+                   graph: str | None = None) -> StreamingQuery:
     """Start the ingest of a feed stream into saved store ``table``.
 
     With ``available_now`` the query processes everything present and stops;
@@ -70,7 +75,7 @@ def ingest_batches(spark: SparkSession, feed: DataFrame, table: str, checkpoint_
     rejected_path = rejected_path or os.path.join(checkpoint_location, "rejected_batches")
 
     def run(df: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(df.sparkSession, df, epoch_id, table, rejected_path)
+        apply_micro_batch(df.sparkSession, df, epoch_id, table, rejected_path, graph)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

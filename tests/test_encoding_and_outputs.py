@@ -237,3 +237,13 @@ def test_append_broadcast_probe_equals_shuffled_anti_join(spark, sf0001):
         added.append(tables.append_new(spark, name, rows, validate=False, broadcast_rows=limit))
     assert added[0].count() > 0
     assert added[0].exceptAll(added[1]).count() == 0 and added[1].exceptAll(added[0]).count() == 0
+
+
+def test_import_files_with_explicit_format(spark):
+    d = _scratch()
+    # Made-up file with a misleading extension for the test.
+    with open(os.path.join(d, "data.txt"), "w") as f:
+        f.write("@prefix ex: <http://ex.org/> . ex:s ex:p ex:o .\n")
+    result = import_files(spark, os.path.join(d, "data.txt"), fmt="turtle")
+    assert [(r.s, r.o) for r in result.quads.collect()] == [("http://ex.org/s", "http://ex.org/o")]
+    assert result.rejected.count() == 0
