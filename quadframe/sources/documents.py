@@ -9,6 +9,7 @@ placement, de-duplication) is Spark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,6 +43,9 @@ def syntax_of(path: Column) -> Column:
     return out
 
 
+_HAS_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
+
+
 def document_blank(path: str):
     """Blank labels local to one document: 'f' + hex of the UTF-8 path + '_' + label,
     the same form the line reader uses, so a label is one node per file."""
@@ -50,7 +54,7 @@ def document_blank(path: str):
 
 
 def _parse_one(path: str, content: str, syntax: str | None, base: str | None) -> list[tuple]:
-    doc_base = base or ("file://" + path)
+    doc_base = base or (path if _HAS_SCHEME.match(path) else "file://" + path)
     try:
         if syntax == "turtle":
             triples = parse_turtle(content, doc_base, document_blank(path))

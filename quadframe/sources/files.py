@@ -32,7 +32,7 @@ def read_lines_table(spark: SparkSession, paths) -> DataFrame:
 
 def read_documents_table(spark: SparkSession, paths) -> DataFrame:
     """Whole files as (path, content), one row per file."""
-    return spark.read.option("wholetext", True).text(_paths(paths)).select(
+    return spark.read.text(_paths(paths), wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )
 

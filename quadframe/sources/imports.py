@@ -37,7 +37,8 @@ class ImportResult:
 
 
 def file_uri(path) -> F.Column:
-    return F.concat(F.lit("file://"), path)
+    """'file://' + path for a plain path; a path that is already a URI is kept."""
+    return F.when(path.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), path).otherwise(F.concat(F.lit("file://"), path))
 
 
 def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None = None, graph: str | None = None,
