@@ -24,6 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when the Spark context starts: remove checkpoint files once
+# no DataFrame refers to them, so lineage cuts do not pile up in the shared folder.
+CONTEXT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the operators assume (UTC, AQE, Arrow)."""
     for k, v in RECOMMENDED_CONF.items():
@@ -40,7 +47,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quadf
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **CONTEXT_CONF}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
