@@ -247,3 +247,17 @@ def test_import_files_with_explicit_format(spark):
     result = import_files(spark, os.path.join(d, "data.txt"), fmt="turtle")
     assert [(r.s, r.o) for r in result.quads.collect()] == [("http://ex.org/s", "http://ex.org/o")]
     assert result.rejected.count() == 0
+
+
+def test_clear_store_drop_removes_table_and_views(spark, sf0001):
+    from quadframe.operators import views
+
+    name = "drop_me_test"
+    table = tables.create_store_table(spark, name, read_table(spark, sf0001, "quads"),
+                                      location=os.path.join(_scratch(), "tbl"), refresh_statistics=False)
+    views.statements_view(table)
+    views.n3_view(table)
+    tables.clear_store(spark, name, drop=True, views=(views.STATEMENTS_VIEW, views.N3_VIEW, views.DETAILS_VIEW))
+    assert not spark.catalog.tableExists(name)
+    assert not spark.catalog.tableExists(views.STATEMENTS_VIEW)
+    assert not spark.catalog.tableExists(views.N3_VIEW)
