@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..terms import QUAD_COLUMNS
 
-# Column caps of the legacy dictionary-encoded layout, in characters.
+# Column caps of the dictionary-encoded relational layout, in characters.
 IRI_CAP = 1024
 LITERAL_CAP = 1250
 LANG_CAP = 16

@@ -1,8 +1,8 @@
-"""The legacy layouts of the store as queryable views.
+"""Relational layouts of the store as queryable views, for SQL consumers.
 
 ``statements_view`` is the wide layout with one column per term kind,
-``n3_view`` renders every term in N3 form (text placed raw, as the legacy
-view did), and ``details_view`` shows an integer-encoded store with its ids
+``n3_view`` renders every term in N3 form (text placed raw, unescaped,
+for display), and ``details_view`` shows an integer-encoded store with its ids
 next to the decoded text.
 """
 

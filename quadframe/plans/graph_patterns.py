@@ -264,7 +264,7 @@ def string_functions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL over the store, one statement per job above. A term is a
+# SQL over the store stating what each job above returns. A term is a
 # struct of kind, value, lang and datatype, as in the bindings tables.
 def _term(kind: str, value: str, lang: str = "NULL", dt: str = "NULL") -> str:
     return f"{{'kind': {kind}, 'value': {value}, 'lang': CAST({lang} AS VARCHAR), 'datatype': CAST({dt} AS VARCHAR)}}"

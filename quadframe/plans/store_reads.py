@@ -190,7 +190,9 @@ FROM store GROUP BY ALL HAVING count(DISTINCT coalesce('<' || g, '')) >= 2""")
 
 
 def oversized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored terms longer than the legacy column caps, with how many quads hold each."""
+    """Stored terms longer than the column caps of the integer-encoded layout
+    (which a relational store with fixed-width columns could not hold), with
+    how many quads hold each."""
     return stats.oversized_terms(store(spark, data_dir))
 
 

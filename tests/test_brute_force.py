@@ -1,4 +1,5 @@
-"""Jobs without reference SQL, checked against plain Python over the same rows."""
+"""Jobs with no SQL statement of their result, checked against plain Python
+over the same rows."""
 
 from __future__ import annotations
 
