@@ -213,3 +213,17 @@ def decode(encoded: Encoded) -> DataFrame:
         F.when(F.col("o_literal").isNotNull(), F.col("o_dt")).alias("o_dt"),
         "g",
     )
+
+
+def encode_terms(q: DataFrame, existing: Encoded | None = None) -> tuple[DataFrame, Encoded]:
+    """Encode quads in one call: extend (or build) the dictionaries, look up every
+    quad's ids, and lay out the five encoded tables.
+
+    Returns the quads with s_id, p_id, o_id and g_id, and the encoded tables.
+    Existing ids never change; new terms are numbered after each dictionary's
+    maximum. The dictionaries are checkpointed, since every position's lookup
+    reads them again."""
+    checkpoint_dir(q.sparkSession)
+    dictionaries = {k: v.checkpoint() for k, v in extend_dictionaries(q, existing).items()}
+    encoded_quads = encode_quads(q, dictionaries)
+    return encoded_quads, encoded_tables(encoded_quads, dictionaries)

@@ -38,9 +38,9 @@ def read_encoded_folder(spark: SparkSession, path: str, with_triples: bool = Tru
 def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the store: write the five encoded tables, return each quad with its ids."""
     q = store(spark, data_dir).checkpoint()
-    dictionaries = {k: v.checkpoint() for k, v in enc.extend_dictionaries(q).items()}
-    encoded_quads = enc.encode_quads(q, dictionaries).checkpoint()
-    write_encoded(enc.encoded_tables(encoded_quads, dictionaries), work_path(spark, "encoded"))
+    encoded_quads, tables_ = enc.encode_terms(q)
+    encoded_quads = encoded_quads.checkpoint()
+    write_encoded(tables_, work_path(spark, "encoded"))
     return encoded_quads
 
 

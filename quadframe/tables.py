@@ -86,8 +86,11 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def load_quads(spark: SparkSession, name: str) -> DataFrame:
-    """Read a saved store, seeing rows appended by other sessions or streams."""
+def load_quads(spark: SparkSession, name: str, create_from: DataFrame | None = None) -> DataFrame:
+    """Read a saved store, seeing rows appended by other sessions or streams.
+    With ``create_from``, a missing table is first created from that dump."""
+    if create_from is not None and not table_exists(spark, name):
+        return create_store_table(spark, name, create_from)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
