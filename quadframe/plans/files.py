@@ -177,3 +177,25 @@ EXPORT_NQUADS_DUMP_SQL = with_store(
 )
 EXPORT_NTRIPLES_DUMP_SQL = with_store(f"SELECT DISTINCT {_TRIPLE_LINE_SQL} || ' .' AS line FROM store")
 EXPORT_GRAPH_FILES_SQL = with_store(f"SELECT g AS graph, {_TRIPLE_LINE_SQL} || ' .' AS line FROM store")
+
+
+def _csv_field_sql(kind: str, value: str) -> str:
+    bare = f"(CASE WHEN {kind} = 'blank' THEN '_:' || {value} ELSE {value} END)"
+    return (f"CASE WHEN regexp_matches({bare}, '[,\"\\r\\n]') THEN '\"' || replace({bare}, '\"', '\"\"') || '\"' "
+            f"ELSE {bare} END")
+
+
+_STAR_FROM_SQL = """
+FROM store a JOIN store b ON b.s_kind = a.s_kind AND b.s = a.s JOIN store c ON c.s_kind = a.s_kind AND c.s = a.s
+WHERE a.p = 'http://www.w3.org/1999/02/22-rdf-syntax-ns#type' AND a.o_kind = 'iri'
+  AND a.o = 'http://data.example.net/def#Work' AND b.p = 'http://data.example.net/def#title'
+  AND c.p = 'http://data.example.net/def#published'"""
+
+EXPORT_RESULTS_CSV_SQL = with_store(
+    f"SELECT {_csv_field_sql('a.s_kind', 'a.s')} || ',' || {_csv_field_sql('b.o_kind', 'b.o')} || ',' || "
+    f"{_csv_field_sql('c.o_kind', 'c.o')} AS record {_STAR_FROM_SQL}"
+)
+EXPORT_RESULTS_TSV_SQL = with_store(
+    f"SELECT {_nt_term_sql('a.s_kind', 'a.s')} || chr(9) || {_nt_term_sql('b.o_kind', 'b.o', 'b.o_lang', 'b.o_dt')}"
+    f" || chr(9) || {_nt_term_sql('c.o_kind', 'c.o', 'c.o_lang', 'c.o_dt')} AS record {_STAR_FROM_SQL}"
+)
