@@ -42,6 +42,26 @@ def number_rows(df: DataFrame, order: list[Column | str], start: Column | int =
     )
 
 
+def number_rows_by_group(df: DataFrame, group: str, order: list[Column | str], starts: DataFrame | None = None,
+                         name: str = "id") -> DataFrame:
+    """Dense ids per group in one pass: ``start + 1 ..`` within each group, in
+    ``order``. ``starts`` holds (group, start) for groups that continue an
+    existing numbering; other groups start at 1.
+
+    All groups are numbered together, sorted by group first, so each group's
+    rows get consecutive global ids; subtracting the group's first global id
+    (a table with one row per group) and adding its start gives its own ids."""
+    numbered = number_rows(df, [F.col(group).asc()] + list(order), 0, "_global")
+    firsts = numbered.groupBy(group).agg(F.min("_global").alias("_first"))
+    if starts is not None:
+        firsts = firsts.join(starts.select(F.col(group), F.col("start").alias("_start")), group, "left")
+    else:
+        firsts = firsts.withColumn("_start", F.lit(0).cast("long"))
+    out = numbered.join(F.broadcast(firsts), group)
+    local = F.col("_global") - F.col("_first") + 1 + F.coalesce(F.col("_start"), F.lit(0).cast("long"))
+    return out.select(*df.columns, local.cast("long").alias(name))
+
+
 @dataclass
 class Encoded:
     """An encoded store: ``triples`` (id, s_uri, s_blank, p_uri, o_uri, o_blank,
@@ -76,12 +96,6 @@ def term_sets(q: DataFrame) -> dict[str, DataFrame]:
     return {"resources": iris, "bnodes": blanks, "literals": literals, "contexts": contexts}
 
 
-def _max_id(d: DataFrame | None) -> Column | int:
-    if d is None:
-        return 0
-    return F.coalesce(F.lit(d.agg(F.max("id")).first()[0]), F.lit(0)).cast("long")
-
-
 def _null_safe(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:
     cond = None
     for c in cols:
@@ -102,31 +116,58 @@ def literal_iris(literals: DataFrame, resources: DataFrame) -> DataFrame:
     return literals.join(r, "datatype", "left").select("id", "val", "language", "datatype_iri")
 
 
+_DICT_KEYS = {"resources": ["uri"], "bnodes": ["name"], "literals": ["val", "language", "datatype_iri"],
+              "contexts": ["uri"]}
+
+
+def _flat(name: str, d: DataFrame, with_id: bool) -> DataFrame:
+    """One dictionary's entries as (dict, v, lang, dt[, id])."""
+    keys = _DICT_KEYS[name]
+    none = F.lit(None).cast("string")
+    cols = [F.lit(name).alias("dict"), F.col(keys[0]).alias("v"),
+            (F.col(keys[1]) if len(keys) > 1 else none).alias("lang"),
+            (F.col(keys[2]) if len(keys) > 2 else none).alias("dt")]
+    return d.select(*cols, *([F.col("id")] if with_id else []))
+
+
+def _unflat(name: str, d: DataFrame) -> DataFrame:
+    keys = _DICT_KEYS[name]
+    cols = [F.col("id"), F.col("v").alias(keys[0])]
+    if len(keys) > 1:
+        cols += [F.col("lang").alias(keys[1]), F.col("dt").alias(keys[2])]
+    return d.where(F.col("dict") == name).select(*cols)
+
+
 def extend_dictionaries(q: DataFrame, existing: Encoded | None = None) -> dict[str, DataFrame]:
     """Dictionaries holding every term of ``q``: the existing entries unchanged
-    plus one new entry per missing term, numbered after the existing maximum."""
-    needed = term_sets(q)
-    keys = {"resources": ["uri"], "bnodes": ["name"], "literals": ["val", "language", "datatype_iri"],
-            "contexts": ["uri"]}
-    old = {}
+    plus one new entry per missing term, numbered after each dictionary's
+    existing maximum. All four dictionaries are numbered in one pass."""
+    needed_parts = [_flat(n, t, False) for n, t in term_sets(q).items()]
+    needed = needed_parts[0]
+    for part in needed_parts[1:]:
+        needed = needed.unionByName(part)
+    old = None
     if existing is not None:
-        old = {
-            "resources": existing.resources.select("id", "uri"),
-            "bnodes": existing.bnodes.select("id", "name"),
-            "literals": literal_iris(existing.literals, existing.resources),
-            "contexts": existing.contexts.select("id", "uri"),
-        }
-    out = {}
-    for name, terms in needed.items():
-        prev = old.get(name)
-        if prev is not None:
-            new = terms.join(prev.select(*keys[name]).distinct(), _null_safe(terms, prev, keys[name]), "left_anti")
-            new = new.select(*keys[name])
-        else:
-            new = terms
-        numbered = number_rows(new, [F.col(k).asc_nulls_first() for k in keys[name]], _max_id(prev))
-        out[name] = numbered if prev is None else prev.unionByName(numbered)
-    return out
+        parts = [
+            _flat("resources", existing.resources, True),
+            _flat("bnodes", existing.bnodes, True),
+            _flat("literals", literal_iris(existing.literals, existing.resources), True),
+            _flat("contexts", existing.contexts, True),
+        ]
+        old = parts[0]
+        for part in parts[1:]:
+            old = old.unionByName(part)
+    key = ["dict", "v", "lang", "dt"]
+    if old is not None:
+        known = old.select(*key).distinct()
+        new = needed.join(known, _null_safe(needed, known, key), "left_anti").select(*key)
+        starts = old.groupBy("dict").agg(F.max("id").alias("start"))
+    else:
+        new, starts = needed, None
+    order = [F.col(c).asc_nulls_first() for c in ("v", "lang", "dt")]
+    numbered = number_rows_by_group(new, "dict", order, starts)
+    merged = numbered if old is None else old.select(*key, "id").unionByName(numbered)
+    return {name: _unflat(name, merged) for name in _DICT_KEYS}
 
 
 def encode_quads(q: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:

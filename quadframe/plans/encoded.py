@@ -16,7 +16,6 @@ from .inputs import read_table, store
 from .store_updates import rejected_batches
 
 DICTIONARIES = ["resources", "bnodes", "literals", "contexts"]
-DICT_NAMES = {"resources": "resource", "bnodes": "bnode", "literals": "literal", "contexts": "context"}
 
 
 def read_encoded(spark: SparkSession, data_dir: str) -> enc.Encoded:
@@ -120,19 +119,14 @@ def encode_terms_over_batches(spark: SparkSession, data_dir: str, rounds: int =
         if _exists(spark, marker):
             continue
         fresh = entries.where(F.col("round") == r)
-        parts = []
-        for d in DICT_NAMES.values():
-            numbered = enc.number_rows(
-                fresh.where(F.col("dict") == d),
-                [F.col("arrival").asc(), "value", F.col("language").asc_nulls_first(),
-                 F.col("datatype").asc_nulls_first()],
-                _saved_max(spark, entries_path, r, d),
-            )
-            parts.append(numbered.select("dict", "value", "language", "datatype", "id",
-                                         F.col("arrival.batch_id").alias("first_batch_id")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        numbered = enc.number_rows_by_group(
+            fresh,
+            "dict",
+            [F.col("arrival").asc(), "value", F.col("language").asc_nulls_first(), F.col("datatype").asc_nulls_first()],
+            _finished_maxima(spark, entries_path, r),
+        )
+        out = numbered.select("dict", "value", "language", "datatype", "id",
+                              F.col("arrival.batch_id").alias("first_batch_id"))
         # A round rewrites only its own folder, so a retry after a stop never duplicates.
         out.write.mode("overwrite").parquet(os.path.join(entries_path, f"round={r}"))
         spark.createDataFrame([(r,)], "round int").write.mode("overwrite").parquet(marker)
@@ -173,13 +167,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _saved_max(spark: SparkSession, entries_path: str, before_round: int, dictionary: str) -> int:
-    """The largest id of one dictionary over the rounds finished before ``before_round``."""
+def _finished_maxima(spark: SparkSession, entries_path: str, before_round: int) -> DataFrame | None:
+    """Per dictionary, the largest id over the rounds finished before ``before_round``."""
     if before_round == 0 or not _exists(spark, entries_path):
-        return 0
-    saved = spark.read.parquet(entries_path)
-    done = saved.where((F.col("round") < before_round) & (F.col("dict") == dictionary))
-    return done.agg(F.max("id")).first()[0] or 0
+        return None
+    saved = spark.read.parquet(entries_path).where(F.col("round") < before_round)
+    return saved.groupBy("dict").agg(F.max("id").alias("start"))
 
 
 def decode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
