@@ -50,6 +50,24 @@ def add_quads(q: DataFrame, new: DataFrame, validate: bool = True) -> DataFrame:
     return q.select(*QUAD_COLUMNS).unionByName(new).distinct()
 
 
+# Most distinct predicates of a probed batch that are pushed into the store scan.
+PRUNE_PREDICATES = 64
+
+
+def present_in_store(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of a small, de-duplicated ``batch`` that ``store`` already holds.
+
+    The batch is broadcast and the store streamed past it in a semi-join, so
+    the store is never shuffled. When the batch uses at most
+    ``PRUNE_PREDICATES`` predicates, the store scan is first limited to them;
+    on a store sorted by predicate this skips most row groups."""
+    store = store.select(*QUAD_COLUMNS)
+    preds = [r.p for r in batch.select("p").distinct().limit(PRUNE_PREDICATES + 1).collect()]
+    if len(preds) <= PRUNE_PREDICATES:
+        store = store.where(F.col("p").isin(preds))
+    return store.join(F.broadcast(batch), _null_safe(store, batch, QUAD_COLUMNS), "left_semi")
+
+
 def add_small_batch(q: DataFrame, new: DataFrame, broadcast_rows: int, validate: bool = True) -> DataFrame:
     """``add_quads`` for a store that is already a set, without shuffling it
     when the batch is small.
@@ -67,8 +85,7 @@ def add_small_batch(q: DataFrame, new: DataFrame, broadcast_rows: int, validate:
     if batch.count() > broadcast_rows:
         return add_quads(q, batch, validate=False)
     store = q.select(*QUAD_COLUMNS)
-    present = store.join(F.broadcast(batch), _null_safe(store, batch, QUAD_COLUMNS), "left_semi")
-    return store.unionByName(batch.subtract(present))
+    return store.unionByName(batch.subtract(present_in_store(store, batch)))
 
 
 def add_to_graph(q: DataFrame, new: DataFrame, graph: str, validate: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.setops import require_valid
+from .operators.setops import present_in_store, require_valid
 from .operators.validate import store_of, violations_column
 from .session import checkpoint_dir
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA
@@ -115,9 +115,7 @@ def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool =
     batch = new.distinct().checkpoint()
     table = load_quads(spark, name)
     if batch.count() <= broadcast_rows:
-        key = _null_safe(table, batch)
-        present = table.join(F.broadcast(batch), key, "left_semi")
-        added = batch.subtract(present).checkpoint()
+        added = batch.subtract(present_in_store(table, batch)).checkpoint()
     else:
         added = batch.subtract(table).checkpoint()
     added.write.insertInto(name)
@@ -125,14 +123,6 @@ def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool =
     return added
 
 
-def _null_safe(a: DataFrame, b: DataFrame):
-    cond = None
-    for c in QUAD_COLUMNS:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def clear_store(spark: SparkSession, name: str, drop: bool = False, views: tuple[str, ...] = ()) -> None:
     """Empty the table keeping its name and schema, or drop it and the given views."""
     if drop:

@@ -261,3 +261,15 @@ def test_clear_store_drop_removes_table_and_views(spark, sf0001):
     assert not spark.catalog.tableExists(name)
     assert not spark.catalog.tableExists(views.STATEMENTS_VIEW)
     assert not spark.catalog.tableExists(views.N3_VIEW)
+
+
+def test_store_probe_limits_scan_to_batch_predicates(spark, sf0001):
+    from quadframe.operators.setops import present_in_store
+
+    path = os.path.join(_scratch(), "store")
+    tables.save_quads(store(spark, sf0001), path)
+    saved = spark.read.parquet(path)
+    batch = saved.where(F.col("p") == "http://data.example.net/def#name").limit(5)
+    plan = _plan(present_in_store(saved, batch))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "In(p, [http://data.example.net/def#name])" in plan or "EqualTo(p,http://data.example.net/def#name)" in plan
