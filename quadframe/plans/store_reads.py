@@ -213,6 +213,16 @@ def validate_quads(spark: SparkSession, data_dir: str, limits: bool = False) ->
     return _validate(read_table(spark, data_dir, "quads"), limits)
 
 
+def _validate_sql() -> str:
+    from .store_updates import _RULES_SQL
+
+    return ("SELECT s_kind, s, p, o_kind, o, o_lang, o_dt, g, "
+            f"{_RULES_SQL} AS violations FROM quads")
+
+
+VALIDATE_QUADS_SQL = _validate_sql()
+
+
 def term_functions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct object term with isIRI, isBlank, isLiteral, STR, LANG and DATATYPE."""
     objects = store(spark, data_dir).select("o_kind", "o", "o_lang", "o_dt").distinct()

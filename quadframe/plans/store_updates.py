@@ -196,3 +196,23 @@ SELECT DISTINCT s_kind, s, p, o_kind, o, o_lang, o_dt, g FROM quad_batches
 WHERE batch_id NOT IN (SELECT batch_id FROM bad)
 EXCEPT SELECT * FROM store"""
 )
+
+
+# The well-formedness rules in SQL, in report order, as a list of rule names.
+_RULES_SQL = """list_filter([
+  CASE WHEN s_kind IS NULL OR s_kind NOT IN ('iri', 'blank') THEN 'subject_kind' END,
+  CASE WHEN s IS NULL OR s = '' THEN 'subject_missing' END,
+  CASE WHEN p IS NULL OR p = '' THEN 'predicate_missing' END,
+  CASE WHEN o_kind IS NULL OR o_kind NOT IN ('iri', 'blank', 'literal') THEN 'object_kind' END,
+  CASE WHEN o IS NULL THEN 'object_missing' END,
+  CASE WHEN o_lang IS NOT NULL AND o_dt IS NOT NULL THEN 'lang_and_datatype' END,
+  CASE WHEN (o_lang IS NOT NULL OR o_dt IS NOT NULL) AND o_kind IS DISTINCT FROM 'literal'
+       THEN 'lang_or_datatype_on_node' END,
+  CASE WHEN g = '' THEN 'empty_graph' END], lambda x: x IS NOT NULL)"""
+
+REJECTED_BATCHES_REPORT_SQL = f"""
+WITH checked AS (SELECT batch_id, seq, s_kind, s, p, o_kind, o, o_lang, o_dt, g, {_RULES_SQL} AS rules
+                 FROM quad_batches)
+SELECT batch_id, count(DISTINCT (seq, s_kind, s, p, o_kind, o, o_lang, o_dt, g)) AS bad_rows,
+       list_sort(list_distinct(flatten(list(rules)))) AS rules
+FROM checked WHERE len(rules) > 0 GROUP BY batch_id"""
