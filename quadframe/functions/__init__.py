@@ -1,0 +1 @@
+"""SPARQL term, value and string functions as built-in Spark column expressions."""
