@@ -10,8 +10,6 @@ folder and return what was written, read back from the files.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from ..sources import lines as line_reader
 from ..sources.imports import FILE_GRAPH, ImportResult, RejectedFiles, import_corpus, with_extension
 from .graph_patterns import join_star_pattern
 from .inputs import read_table, store, with_store
+from .store_updates import live_store
 
 SRC00_GRAPH = "http://data.example.net/graph/src/00"
 
@@ -45,11 +44,11 @@ def malformed_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_into_store(spark: SparkSession, data_dir: str, result: ImportResult, name: str | None = None,
                     strict: bool = False) -> DataFrame:
-    """Add an import's accepted quads to a saved store table (created from the
-    dump when missing), record its rejected files, and return the accepted quads.
+    """Add an import's accepted quads to a saved store table (by default the data
+    folder's file-import store, created from the dump on first use), record its
+    rejected files, and return the accepted quads.
     With ``strict`` the call raises after loading when any file was rejected."""
-    name = name or f"quad_store_{uuid.uuid4().hex[:12]}"
-    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
+    name = name or live_store(spark, data_dir, "files")
     accepted = result.quads
     report_path = work_path(spark, "rejected_files")
     result.rejected.write.parquet(report_path)

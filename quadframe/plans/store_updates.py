@@ -32,6 +32,16 @@ def default_store_name(data_dir: str) -> str:
     return "quad_store_" + hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
 
 
+def live_store(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The saved store that one kind of job keeps appending to, created from the
+    dump on first use and reused afterwards (appends are idempotent, so rerunning
+    a job adds nothing). Each purpose has its own table, so feeds, file imports
+    and streams do not change what the others report."""
+    name = f"{default_store_name(data_dir)}_{purpose}"
+    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
+    return name
+
+
 def _fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -172,13 +182,15 @@ def rejected_batches_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_validated_batches(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Apply every feed batch to a saved store all-or-nothing. Rejected batch ids
-    and their rules are recorded; accepted rows not yet stored are appended.
-    Returns the appended rows. Running it again on the same table appends nothing."""
-    name = name or _fresh_name("quad_store")
-    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
+    and their rules are recorded; accepted rows not yet stored are appended
+    (a rerun appends nothing). Returns the accepted quads that the dump's store
+    did not hold, which is what the feed adds to it."""
+    name = name or live_store(spark, data_dir, "feed")
     batches = read_table(spark, data_dir, "quad_batches")
     rejected_batches(batches).write.parquet(work_path(spark, "rejected_batches"))
-    return tables.append_new(spark, name, accepted_batch_rows(batches), validate=False)
+    accepted = accepted_batch_rows(batches).checkpoint()
+    tables.append_new(spark, name, accepted, validate=False)
+    return accepted.subtract(store(spark, data_dir))
 
 
 _BATCH_RULES_SQL = """

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import tables
-from ..session import work_path
+from ..session import checkpoint_dir, work_path
 from ..streaming.ingest import feed_stream, ingest_batches
-from .inputs import read_table, store
+from .inputs import store
+from .store_updates import live_store
 
 
 def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_location: str | None = None,
                           name: str | None = None) -> DataFrame:
-    """Stream every feed batch into a saved store (created from the dump), then
-    return the quads the stream added. Running it again with the same
-    ``checkpoint_location`` and ``name`` resumes and adds nothing twice."""
-    name = name or f"quad_store_{uuid.uuid4().hex[:12]}"
+    """Stream every feed batch into a saved store, then return the quads the
+    stream added to the dump's store. By default the store is the data folder's
+    stream store and the checkpoint sits next to it, so running the job again
+    resumes from the checkpoint and adds nothing twice."""
+    if name is None:
+        name = live_store(spark, data_dir, "stream")
+        checkpoint_location = checkpoint_location or os.path.join(
+            checkpoint_dir(spark), "quadframe-streams", name
+        )
     checkpoint_location = checkpoint_location or work_path(spark, "stream_ingest")
-    tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
     feed = feed_stream(spark, os.path.join(data_dir, "quad_batches.parquet"), max_files_per_trigger=1)
     ingest_batches(spark, feed, name, checkpoint_location).awaitTermination()
     return tables.load_quads(spark, name).subtract(store(spark, data_dir))
