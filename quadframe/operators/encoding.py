@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from ..terms import QUAD_COLUMNS
+from ..terms import QUAD_COLUMNS, null_safe_key
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -96,14 +96,6 @@ def term_sets(q: DataFrame) -> dict[str, DataFrame]:
     return {"resources": iris, "bnodes": blanks, "literals": literals, "contexts": contexts}
 
 
-def _null_safe(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def literal_table(literals_by_iri: DataFrame, resources: DataFrame) -> DataFrame:
     """Literals with their datatype IRI replaced by the resource id."""
     r = resources.select(F.col("uri").alias("datatype_iri"), F.col("id").alias("datatype"))
@@ -160,7 +152,7 @@ def extend_dictionaries(q: DataFrame, existing: Encoded | None = None) -> dict[s
     key = ["dict", "v", "lang", "dt"]
     if old is not None:
         known = old.select(*key).distinct()
-        new = needed.join(known, _null_safe(needed, known, key), "left_anti").select(*key)
+        new = needed.join(known, null_safe_key(needed, known, key), "left_anti").select(*key)
         starts = old.groupBy("dict").agg(F.max("id").alias("start"))
     else:
         new, starts = needed, None
@@ -197,7 +189,7 @@ def encode_quads(q: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
     base = q.select(*QUAD_COLUMNS)
     j = base.join(subj, ["s_kind", "s"], "left").join(preds, "p", "left")
     ok = ["o_kind", "o", "o_lang", "o_dt"]
-    j = j.join(obj, _null_safe(j, obj, ok), "left").select(*[j[c] for c in j.columns], obj["o_id"])
+    j = j.join(obj, null_safe_key(j, obj, ok), "left").select(*[j[c] for c in j.columns], obj["o_id"])
     j = j.join(graphs, "g", "left")
     return j.select(*QUAD_COLUMNS, "s_id", "p_id", "o_id", "g_id")
 

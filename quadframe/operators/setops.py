@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS
+from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS, null_safe_key
 from .validate import is_valid, violations_column
 
 
@@ -23,14 +23,6 @@ class InvalidStatements(ValueError):
         super().__init__(f"invalid statements in input, nothing added; first: {examples[:3]}")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def require_valid(new: DataFrame, limits: bool = False) -> None:
     """Fail when any row breaks a rule. Reads at most a few rows of the bad ones."""
     bad = new.select(*QUAD_COLUMNS, violations_column(limits=limits).alias("violations")).where(
@@ -65,7 +57,7 @@ def present_in_store(store: DataFrame, batch: DataFrame) -> DataFrame:
     preds = [r.p for r in batch.select("p").distinct().limit(PRUNE_PREDICATES + 1).collect()]
     if len(preds) <= PRUNE_PREDICATES:
         store = store.where(F.col("p").isin(preds))
-    return store.join(F.broadcast(batch), _null_safe(store, batch, QUAD_COLUMNS), "left_semi")
+    return store.join(F.broadcast(batch), null_safe_key(store, batch, QUAD_COLUMNS), "left_semi")
 
 
 def add_small_batch(q: DataFrame, new: DataFrame, broadcast_rows: int, validate: bool = True) -> DataFrame:
@@ -102,12 +94,12 @@ def new_quads(q: DataFrame, new: DataFrame) -> DataFrame:
 def remove_quads(q: DataFrame, gone: DataFrame) -> DataFrame:
     """Set difference on exact statements; no wildcards."""
     gone = gone.select(*QUAD_COLUMNS)
-    return q.join(gone, _null_safe(q, gone, QUAD_COLUMNS), "left_anti").select(*QUAD_COLUMNS)
+    return q.join(gone, null_safe_key(q, gone, QUAD_COLUMNS), "left_anti").select(*QUAD_COLUMNS)
 
 
 def absent_statements(q: DataFrame, probes: DataFrame) -> DataFrame:
     """Rows of ``probes`` that the store does not hold."""
-    return probes.join(q.select(*QUAD_COLUMNS), _null_safe(probes, q, QUAD_COLUMNS), "left_anti")
+    return probes.join(q.select(*QUAD_COLUMNS), null_safe_key(probes, q, QUAD_COLUMNS), "left_anti")
 
 
 def remove_from_graph(q: DataFrame, gone: DataFrame, graph: str) -> DataFrame:
@@ -129,7 +121,7 @@ def contains(q: DataFrame, probes: DataFrame, id_col: str = "probe_id") -> DataF
     are then attached back to the probe table."""
     p = probes.select(id_col, *QUAD_COLUMNS)
     store = q.select(*QUAD_COLUMNS)
-    hits = store.join(p, _null_safe(store, p, QUAD_COLUMNS), "inner").select(p[id_col]).distinct()
+    hits = store.join(p, null_safe_key(store, p, QUAD_COLUMNS), "inner").select(p[id_col]).distinct()
     flagged = hits.withColumn("_present", F.lit(True))
     return p.select(id_col).join(flagged, id_col, "left").select(
         id_col, F.coalesce(F.col("_present"), F.lit(False)).alias("present")

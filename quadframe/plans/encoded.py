@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
 from ..operators import views
-from ..session import work_path
+from ..session import path_exists, work_path
 from ..terms import QUAD_COLUMNS
 from .inputs import read_table, store
 from .store_updates import rejected_batches
@@ -116,7 +116,7 @@ def encode_terms_over_batches(spark: SparkSession, data_dir: str, rounds: int =
     entries = entries.withColumn("round", F.least(F.floor(seconds / F.lit(width)), F.lit(rounds - 1)).cast("int"))
     for r in range(rounds):
         marker = os.path.join(state_path, "_done", f"round={r}")
-        if _exists(spark, marker):
+        if path_exists(spark, marker):
             continue
         fresh = entries.where(F.col("round") == r)
         numbered = enc.number_rows_by_group(
@@ -161,15 +161,9 @@ def _batch_terms(rows: DataFrame, arrival) -> DataFrame:
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _finished_maxima(spark: SparkSession, entries_path: str, before_round: int) -> DataFrame | None:
     """Per dictionary, the largest id over the rounds finished before ``before_round``."""
-    if before_round == 0 or not _exists(spark, entries_path):
+    if before_round == 0 or not path_exists(spark, entries_path):
         return None
     saved = spark.read.parquet(entries_path).where(F.col("round") < before_round)
     return saved.groupBy("dict").agg(F.max("id").alias("start"))

@@ -78,6 +78,24 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "quadframe-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _file_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    fs, p = _file_status(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_status(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the session's task slots when the input has
     fewer partitions than slots (a few large files or row groups), so per-row

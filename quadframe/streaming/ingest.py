@@ -21,18 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import tables
 from ..operators.validate import violations_column
+from ..session import is_folder
 from ..terms import QUAD_COLUMNS
 
 REJECTED_SCHEMA = "batch_id long, rules array<string>, epoch long"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over a Parquet feed: a folder that receives files,
     or a single file (streamed from its folder through a file-name filter)."""
@@ -40,7 +34,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .operators.setops import present_in_store, require_valid
 from .operators.validate import store_of, violations_column
-from .session import checkpoint_dir
+from .session import checkpoint_dir, path_exists
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA
 
 SORT_KEY = ["p", "s", "o"]
@@ -71,7 +71,7 @@ def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location
     ``refresh_statistics`` is off (for callers that only append)."""
     location = location or table_location(spark, name)
     if not table_exists(spark, name):
-        if not _has_files(spark, location):
+        if not path_exists(spark, location):
             save_quads(store_of(dump), location, mode="errorifexists")
         register_table(spark, name, location)
     if refresh_statistics:
@@ -79,13 +79,6 @@ def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location
     return spark.table(name)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def load_quads(spark: SparkSession, name: str, create_from: DataFrame | None = None) -> DataFrame:
     """Read a saved store, seeing rows appended by other sessions or streams.
     With ``create_from``, a missing table is first created from that dump."""

@@ -10,7 +10,6 @@ from datetime import date
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from quadframe.plans import encoded as en
 from quadframe.plans import graph_patterns as gp
