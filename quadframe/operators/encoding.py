@@ -21,6 +21,19 @@ from ..terms import QUAD_COLUMNS, null_safe_key
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
+# Largest lookup table (in rows) that is broadcast to every task; predicate,
+# datatype and graph dictionaries are far smaller in practice, but their size
+# is measured rather than assumed.
+BROADCAST_LOOKUP_ROWS = 1_000_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """``df`` checkpointed and marked for broadcast when it has at most
+    ``max_rows`` rows; otherwise returned as is for a shuffled join."""
+    checkpoint_dir(df.sparkSession)
+    small = df.checkpoint()
+    return F.broadcast(small) if small.count() <= max_rows else small
+
 
 def number_rows(df: DataFrame, order: list[Column | str], start: Column | int = 0, name: str = "id") -> DataFrame:
     """Dense ids ``start + 1 ..`` in ``order``, computed in parallel.
@@ -165,16 +178,18 @@ def extend_dictionaries(q: DataFrame, existing: Encoded | None = None) -> dict[s
 def encode_quads(q: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
     """Each quad with s_id, p_id, o_id and g_id (NULL in the default graph).
 
-    Predicates and datatypes are few, so their part of the resource
-    dictionary is cut down by a semi-join before the lookup and AQE can
-    broadcast it; subjects and objects are shuffled joins on the term."""
+    Predicates and graphs are few: the resource dictionary is cut down to the
+    predicates in use by a semi-join, and that table and the graph dictionary
+    are broadcast when a size check allows, so a hot predicate or graph never
+    becomes one shuffle key. Subjects and objects are shuffled joins on the
+    term (AQE splits a hot subject)."""
     res, bn, lit, ctx = (dictionaries[k] for k in ("resources", "bnodes", "literals", "contexts"))
     subj = res.select(F.lit("iri").alias("s_kind"), F.col("uri").alias("s"), F.col("id").alias("s_id")).unionByName(
         bn.select(F.lit("blank").alias("s_kind"), F.col("name").alias("s"), F.col("id").alias("s_id"))
     )
-    preds = res.join(q.select(F.col("p").alias("uri")).distinct(), "uri", "left_semi").select(
+    preds = lookup_side(res.join(q.select(F.col("p").alias("uri")).distinct(), "uri", "left_semi").select(
         F.col("uri").alias("p"), F.col("id").alias("p_id")
-    )
+    ))
     obj = (
         res.select(F.lit("iri").alias("o_kind"), F.col("uri").alias("o"), F.lit(None).cast("string").alias("o_lang"),
                    F.lit(None).cast("string").alias("o_dt"), F.col("id").alias("o_id"))
@@ -185,7 +200,7 @@ def encode_quads(q: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
                                 F.col("language").alias("o_lang"), F.col("datatype_iri").alias("o_dt"),
                                 F.col("id").alias("o_id")))
     )
-    graphs = ctx.select(F.col("uri").alias("g"), F.col("id").alias("g_id"))
+    graphs = lookup_side(ctx.select(F.col("uri").alias("g"), F.col("id").alias("g_id")))
     base = q.select(*QUAD_COLUMNS)
     j = base.join(subj, ["s_kind", "s"], "left").join(preds, "p", "left")
     ok = ["o_kind", "o", "o_lang", "o_dt"]
@@ -218,20 +233,29 @@ def encoded_tables(encoded_quads: DataFrame, dictionaries: dict[str, DataFrame])
 
 
 def decode(encoded: Encoded) -> DataFrame:
-    """Integer statement rows back to quads, with ``statement_id``: one inner join
-    for the predicate and left joins for the positions that may be empty."""
+    """Integer statement rows back to quads, with ``statement_id``.
+
+    Predicates, literal datatypes and graphs are looked up in small tables
+    (the dictionary rows actually used, broadcast behind a size check);
+    subjects and objects are shuffled left joins on their ids."""
     t = encoded.triples
     r = encoded.resources
-    lits = literal_iris(encoded.literals, r)
+    pred_ids = t.select(F.col("p_uri").alias("id")).distinct()
+    preds = lookup_side(r.join(pred_ids, "id", "left_semi").select(F.col("id").alias("p_uri"), F.col("uri").alias("p")))
+    dt_ids = encoded.literals.select(F.col("datatype").alias("id")).where(F.col("id").isNotNull()).distinct()
+    datatypes = lookup_side(r.join(dt_ids, "id", "left_semi").select(F.col("id").alias("datatype"),
+                                                                      F.col("uri").alias("datatype_iri")))
+    lits = encoded.literals.join(datatypes, "datatype", "left").select("id", "val", "language", "datatype_iri")
+    graphs = lookup_side(encoded.contexts.select(F.col("id").alias("c_uri"), F.col("uri").alias("g")))
     j = (
-        t.join(r.select(F.col("id").alias("s_uri"), F.col("uri").alias("_s_iri")), "s_uri", "left")
+        t.join(preds, "p_uri", "inner")
+        .join(graphs, "c_uri", "left")
+        .join(r.select(F.col("id").alias("s_uri"), F.col("uri").alias("_s_iri")), "s_uri", "left")
         .join(encoded.bnodes.select(F.col("id").alias("s_blank"), F.col("name").alias("_s_bn")), "s_blank", "left")
-        .join(r.select(F.col("id").alias("p_uri"), F.col("uri").alias("p")), "p_uri", "inner")
         .join(r.select(F.col("id").alias("o_uri"), F.col("uri").alias("_o_iri")), "o_uri", "left")
         .join(encoded.bnodes.select(F.col("id").alias("o_blank"), F.col("name").alias("_o_bn")), "o_blank", "left")
         .join(lits.select(F.col("id").alias("o_literal"), F.col("val").alias("_o_lit"), F.col("language").alias("o_lang"),
                           F.col("datatype_iri").alias("o_dt")), "o_literal", "left")
-        .join(encoded.contexts.select(F.col("id").alias("c_uri"), F.col("uri").alias("g")), "c_uri", "left")
     )
     return j.select(
         F.col("id").alias("statement_id"),
