@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .encoding import lookup_side
+
 STATEMENTS_VIEW = "statements"
 N3_VIEW = "statements_n3"
 DETAILS_VIEW = "statement_details"
@@ -83,12 +85,17 @@ def details_view(
 ) -> DataFrame:
     """The statement-details layout over an encoded store.
 
-    Each dictionary is joined once per position it serves; the joins are on
-    unique ids, so AQE broadcasts small dictionaries and shuffles large ones.
+    Each dictionary is joined once per position it serves, on unique ids.
+    The predicates in use form a small table that is broadcast behind a size
+    check, so a hot predicate is never one shuffle key; subject and object
+    lookups are shuffled joins unless AQE finds a dictionary small.
     """
     t = triples.alias("t")
     rs = resources.select(F.col("id").alias("rs_id"), F.col("uri").alias("rs_uri"))
-    rp = resources.select(F.col("id").alias("rp_id"), F.col("uri").alias("rp_uri"))
+    pred_ids = triples.select(F.col("p_uri").alias("id")).distinct()
+    rp = lookup_side(resources.join(pred_ids, "id", "left_semi").select(
+        F.col("id").alias("rp_id"), F.col("uri").alias("rp_uri")
+    ))
     ro = resources.select(F.col("id").alias("ro_id"), F.col("uri").alias("ro_uri"))
     bs = bnodes.select(F.col("id").alias("bs_id"), F.col("name").alias("bs_name"))
     bo = bnodes.select(F.col("id").alias("bo_id"), F.col("name").alias("bo_name"))
