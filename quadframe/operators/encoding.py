@@ -17,22 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .lookup import lookup_side
 from ..terms import QUAD_COLUMNS, null_safe_key
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
-# Largest lookup table (in rows) that is broadcast to every task; predicate,
-# datatype and graph dictionaries are far smaller in practice, but their size
-# is measured rather than assumed.
-BROADCAST_LOOKUP_ROWS = 1_000_000
-
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``df`` checkpointed and marked for broadcast when it has at most
-    ``max_rows`` rows; otherwise returned as is for a shuffled join."""
-    checkpoint_dir(df.sparkSession)
-    small = df.checkpoint()
-    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def number_rows(df: DataFrame, order: list[Column | str], start: Column | int = 0, name: str = "id") -> DataFrame:

@@ -33,6 +33,7 @@ from ..terms import (
     subject_term,
     term_struct,
 )
+from .lookup import lookup_side
 from .match import graph_condition, term_condition
 
 MAYBE_UNBOUND = "quadframe.maybe_unbound"
@@ -254,8 +255,10 @@ def ask(b: DataFrame) -> DataFrame:
 
 
 def describe(q: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Statements with one of the given nodes (columns ``s_kind``, ``s``) as subject."""
-    n = nodes.select("s_kind", "s").distinct()
+    """Statements with one of the given nodes (columns ``s_kind``, ``s``) as subject.
+    The node list is broadcast when a size check allows, so a node that is the
+    subject of a large share of the store is not one shuffle key."""
+    n = lookup_side(nodes.select("s_kind", "s").distinct())
     return q.join(n, ["s_kind", "s"], "left_semi").select(*QUAD_COLUMNS)
 
 

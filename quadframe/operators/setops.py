@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS, null_safe_key
+from .lookup import lookup_side
 from .validate import is_valid, violations_column
 
 
@@ -93,7 +94,7 @@ def new_quads(q: DataFrame, new: DataFrame) -> DataFrame:
 
 def remove_quads(q: DataFrame, gone: DataFrame) -> DataFrame:
     """Set difference on exact statements; no wildcards."""
-    gone = gone.select(*QUAD_COLUMNS)
+    gone = lookup_side(gone.select(*QUAD_COLUMNS).distinct())
     return q.join(gone, null_safe_key(q, gone, QUAD_COLUMNS), "left_anti").select(*QUAD_COLUMNS)
 
 
@@ -116,10 +117,10 @@ def drop_graph(q: DataFrame, graph: str) -> DataFrame:
 def contains(q: DataFrame, probes: DataFrame, id_col: str = "probe_id") -> DataFrame:
     """For each probe row, whether the store holds exactly that quad.
 
-    The store is inner-joined with the probes (AQE broadcasts the probes when
-    they are small, so the store is only streamed), and the matching probe ids
-    are then attached back to the probe table."""
-    p = probes.select(id_col, *QUAD_COLUMNS)
+    The store is inner-joined with the probes (broadcast when a size check
+    allows, so the store is only streamed), and the matching probe ids are
+    then attached back to the probe table."""
+    p = lookup_side(probes.select(id_col, *QUAD_COLUMNS))
     store = q.select(*QUAD_COLUMNS)
     hits = store.join(p, null_safe_key(store, p, QUAD_COLUMNS), "inner").select(p[id_col]).distinct()
     flagged = hits.withColumn("_present", F.lit(True))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .encoding import lookup_side
+from .lookup import lookup_side
 
 STATEMENTS_VIEW = "statements"
 N3_VIEW = "statements_n3"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..operators import setops, views
+from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
 from ..session import work_path
 from ..terms import QUAD_COLUMNS
@@ -170,8 +171,10 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 
 
 def accepted_batch_rows(batches: DataFrame) -> DataFrame:
-    """Distinct quads of the batches that hold no invalid row."""
-    rejected = rejected_batches(batches).select("batch_id")
+    """Distinct quads of the batches that hold no invalid row. The rejected ids
+    are broadcast when a size check allows, so a batch holding a large share of
+    the feed is not one shuffle key."""
+    rejected = lookup_side(rejected_batches(batches).select("batch_id"))
     return batches.join(rejected, "batch_id", "left_anti").select(*QUAD_COLUMNS).distinct()
 
 

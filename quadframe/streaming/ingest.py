@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import tables
+from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
 from ..session import is_folder
 from ..terms import QUAD_COLUMNS
@@ -52,7 +53,7 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, tabl
         .withColumn("epoch", F.lit(epoch_id).cast("long"))
     )
     rejected_now.write.mode("append").parquet(rejected_path)
-    known = spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).select("batch_id").distinct()
+    known = lookup_side(spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).select("batch_id").distinct())
     accepted = batch.join(known, "batch_id", "left_anti").select(*QUAD_COLUMNS)
     if graph is not None:
         accepted = accepted.withColumn("g", F.lit(graph))
