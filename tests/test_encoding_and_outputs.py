@@ -273,3 +273,27 @@ def test_store_probe_limits_scan_to_batch_predicates(spark, sf0001):
     plan = _plan(present_in_store(saved, batch))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "In(p, [http://data.example.net/def#name])" in plan or "EqualTo(p,http://data.example.net/def#name)" in plan
+
+
+def test_stream_resumes_after_stop_with_new_files(spark, sf001):
+    """The feed arrives in three files; the stream stops after the first and is
+    restarted twice as the others arrive."""
+    feed_dir = os.path.join(_scratch(), "feed")
+    batches = read_table(spark, sf001, "quad_batches")
+    parts = batches.withColumn("_part", F.pmod(F.col("batch_id"), F.lit(3)))
+    staged = os.path.join(_scratch(), "staged")
+    parts.write.partitionBy("_part").parquet(staged)
+    name = "stream_resume_test"
+    tables.create_store_table(spark, name, read_table(spark, sf001, "quads"),
+                              location=os.path.join(_scratch(), "tbl"), refresh_statistics=False)
+    ck = os.path.join(_scratch(), "ck")
+    schema = batches.schema
+    for k in range(3):
+        # Copy the k-th part into the feed folder as a new file, then restart the stream.
+        spark.read.parquet(os.path.join(staged, f"_part={k}")).coalesce(1).write.mode("append").parquet(feed_dir)
+        feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed_dir)
+        ingest_batches(spark, feed, name, ck).awaitTermination()
+    added = tables.load_quads(spark, name).subtract(store(spark, sf001))
+    want = su.accepted_batch_rows(batches).subtract(store(spark, sf001))
+    assert added.count() > 0
+    assert added.exceptAll(want).count() == 0 and want.exceptAll(added).count() == 0
