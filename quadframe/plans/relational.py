@@ -40,33 +40,40 @@ def statement(s: Column, p: str, o_kind: str, o: Column, o_dt: str | None = None
     ]
 
 
-def to_quads(df: DataFrame, templates: Sequence[list[Column]]) -> DataFrame:
-    """Rows to quads, one projection per template, unioned. Statements whose
-    object is NULL are left out."""
-    parts = [df.select(*t).where(F.col("o").isNotNull()) for t in templates]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*QUAD_COLUMNS)
+def to_quads(df: DataFrame, templates: Sequence[list[Column]], prunable: bool = True) -> DataFrame:
+    """Rows to quads; statements whose object is NULL are left out.
+
+    ``prunable``: one projection per template, unioned, so filters on the
+    predicate or graph drop whole templates at planning time (best under a
+    pattern). Otherwise one pass over the table that emits every template's
+    statement with ``inline`` (best when all quads are wanted)."""
+    if prunable:
+        parts = [df.select(*t).where(F.col("o").isNotNull()) for t in templates]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.select(*QUAD_COLUMNS)
+    structs = F.array(*[F.struct(*t) for t in templates])
+    return df.select(F.inline(structs)).where(F.col("o").isNotNull()).select(*QUAD_COLUMNS)
 
 
 def _key_iri(kind: str, key: str) -> Column:
     return F.concat(F.lit(X + kind + "/"), F.col(key).cast("string"))
 
 
-def region_quads(region: DataFrame) -> DataFrame:
+def region_quads(region: DataFrame, prunable: bool = True) -> DataFrame:
     s = _key_iri("region", "r_regionkey")
     geo = G + "geo"
-    return to_quads(region, [
+    return to_quads(region, prunable=prunable, templates=[
         statement(s, RDF_TYPE, "iri", F.lit(V + "Region"), g=geo),
         statement(s, V + "name", "literal", F.col("r_name"), g=geo),
     ])
 
 
-def nation_quads(nation: DataFrame) -> DataFrame:
+def nation_quads(nation: DataFrame, prunable: bool = True) -> DataFrame:
     s = _key_iri("nation", "n_nationkey")
     geo = G + "geo"
-    return to_quads(nation, [
+    return to_quads(nation, prunable=prunable, templates=[
         statement(s, RDF_TYPE, "iri", F.lit(V + "Nation"), g=geo),
         statement(s, V + "name", "literal", F.col("n_name"), g=geo),
         statement(s, V + "inRegion", "iri", _key_iri("region", "n_regionkey"), g=geo),
@@ -78,10 +85,10 @@ def _decimal_text(c: str) -> Column:
     return F.col(c).cast("decimal(18,2)").cast("string")
 
 
-def customer_quads(customer: DataFrame) -> DataFrame:
+def customer_quads(customer: DataFrame, prunable: bool = True) -> DataFrame:
     s = _key_iri("customer", "c_custkey")
     crm = G + "crm"
-    return to_quads(customer, [
+    return to_quads(customer, prunable=prunable, templates=[
         statement(s, RDF_TYPE, "iri", F.lit(V + "Customer"), g=crm),
         statement(s, V + "name", "literal", F.col("c_name"), g=crm),
         statement(s, V + "inNation", "iri", _key_iri("nation", "c_nationkey"), g=crm),
@@ -90,10 +97,10 @@ def customer_quads(customer: DataFrame) -> DataFrame:
     ])
 
 
-def order_quads(orders: DataFrame) -> DataFrame:
+def order_quads(orders: DataFrame, prunable: bool = True) -> DataFrame:
     s = _key_iri("order", "o_orderkey")
     sales = G + "sales"
-    return to_quads(orders, [
+    return to_quads(orders, prunable=prunable, templates=[
         statement(s, RDF_TYPE, "iri", F.lit(V + "Order"), g=sales),
         statement(s, V + "placedBy", "iri", _key_iri("customer", "o_custkey"), g=sales),
         statement(s, V + "total", "literal", _decimal_text("o_totalprice"), XSD_DECIMAL, sales),
@@ -101,24 +108,25 @@ def order_quads(orders: DataFrame) -> DataFrame:
     ])
 
 
-def published_quads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four tables as quads, each distinct quad once.
+def published_quads(spark: SparkSession, data_dir: str, prunable: bool = True) -> DataFrame:
+    """All four tables as quads, each distinct quad once (see ``to_quads`` for
+    ``prunable``).
 
     Customer and order keys are unique, so their quads are distinct by
     construction; only the small region and nation tables are de-duplicated,
     which keeps the large tables free of a shuffle."""
-    small = region_quads(read_table(spark, data_dir, "region")).unionByName(
-        nation_quads(read_table(spark, data_dir, "nation"))
+    small = region_quads(read_table(spark, data_dir, "region"), prunable).unionByName(
+        nation_quads(read_table(spark, data_dir, "nation"), prunable)
     ).distinct()
-    large = customer_quads(read_table(spark, data_dir, "customer")).unionByName(
-        order_quads(read_table(spark, data_dir, "orders"))
+    large = customer_quads(read_table(spark, data_dir, "customer"), prunable).unionByName(
+        order_quads(read_table(spark, data_dir, "orders"), prunable)
     )
     return small.unionByName(large)
 
 
 def relational_to_quads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared relational tables published as distinct quads."""
-    return published_quads(spark, data_dir)
+    """The shared relational tables published as distinct quads, one pass per table."""
+    return published_quads(spark, data_dir, prunable=False)
 
 
 RELATIONAL_TO_QUADS_SQL = f"""
