@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
 from ..operators import views
-from ..session import path_exists, work_path
+from ..session import checkpoint_dir, path_exists, work_path
 from ..terms import QUAD_COLUMNS
 from .inputs import read_table, store
 from .store_updates import rejected_batches
@@ -59,14 +59,25 @@ def _flat_dictionary(e: enc.Encoded) -> DataFrame:
     )
 
 
-def encode_terms_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the existing dictionaries to saved tables, append an entry for every
-    store term they lack (ids above each dictionary's maximum), and return the
-    merged dictionaries."""
-    existing = read_encoded(spark, data_dir)
-    path = work_path(spark, "dictionaries")
-    for name in DICTIONARIES:
-        getattr(existing, name).write.parquet(os.path.join(path, name))
+def open_saved_dictionaries(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """The folder of saved dictionaries for a data folder, created from its
+    encoded tables only when missing (existing folders are never rewritten)."""
+    from .store_updates import default_store_name
+
+    path = path or os.path.join(checkpoint_dir(spark), "quadframe-dictionaries", default_store_name(data_dir))
+    if not path_exists(spark, os.path.join(path, "_created")):
+        existing = read_encoded(spark, data_dir)
+        for name in DICTIONARIES:
+            getattr(existing, name).write.mode("overwrite").parquet(os.path.join(path, name))
+        spark.createDataFrame([(1,)], "created int").write.mode("overwrite").parquet(os.path.join(path, "_created"))
+    return path
+
+
+def encode_terms_incremental(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Extend the saved dictionaries with every store term they lack (ids above
+    each dictionary's maximum, existing ids unchanged) and return the merged
+    dictionaries. Running it again appends nothing."""
+    path = open_saved_dictionaries(spark, data_dir, path)
     saved = read_encoded_folder(spark, path, with_triples=False)
     merged = enc.extend_dictionaries(store(spark, data_dir), saved)
     resources = merged["resources"].checkpoint()
