@@ -102,9 +102,14 @@ def encode_terms_over_batches(spark: SparkSession, data_dir: str, rounds: int =
     Batches are ordered by their first arrival (ties by batch id) and cut into
     ``rounds`` consecutive groups. Each round appends the terms that first
     arrive in it, numbered after the dictionary's maximum in order of first
-    arrival, then records that it finished. A rerun with the same
-    ``state_path`` resumes after the last finished round."""
-    state_path = state_path or work_path(spark, "batch_dictionaries")
+    arrival, then records that it finished. The state folder defaults to one
+    per data folder, so a rerun resumes after the last finished round (and
+    does nothing once all rounds are done)."""
+    if state_path is None:
+        from .store_updates import default_store_name
+
+        state_path = os.path.join(checkpoint_dir(spark), "quadframe-batch-dictionaries",
+                                  f"{default_store_name(data_dir)}_r{rounds}")
     batches = read_table(spark, data_dir, "quad_batches")
     rejected = rejected_batches(batches).select("batch_id")
     good = batches.join(rejected, "batch_id", "left_anti")
