@@ -91,3 +91,25 @@ def test_union_leaves_missing_variables_unbound(spark):
     rows = {(r.x.value, r.n and r.n.value, r.z and r.z.value) for r in u.collect()}
     assert rows == {("http://ex.org/a", "http://ex.org/1", None), ("http://ex.org/b", None, "http://ex.org/2")}
     assert iri("http://ex.org/a").column() is not None
+
+
+def test_optional_condition_is_part_of_the_join(spark):
+    """OPTIONAL { ... FILTER(...) }: a left row whose matches all fail the
+    condition stays once, unextended, instead of being dropped."""
+    from pyspark.sql import functions as F
+
+    from quadframe.functions import values as vf
+
+    works = _bindings(spark, ["w"], [("a",), ("b",), ("c",)])
+    xsd_int = "http://www.w3.org/2001/XMLSchema#integer"
+    schema = f"w {TERM_TYPE.simpleString()}, s {TERM_TYPE.simpleString()}"
+    # Made-up scores for the test.
+    scores = spark.createDataFrame(
+        [(_t("a"), ("literal", "5", None, xsd_int)), (_t("a"), ("literal", "1", None, xsd_int)),
+         (_t("b"), ("literal", "2", None, xsd_int))],
+        schema,
+    )
+    cond = F.coalesce(vf.numeric_compare(F.col("_r.s"), ">", 3), F.lit(False))
+    out = pt.optional(works, scores, cond)
+    got = Counter((r.w.value.rsplit("/", 1)[1], r.s.value if r.s else None) for r in out.collect())
+    assert got == Counter({("a", "5"): 1, ("b", None): 1, ("c", None): 1})
