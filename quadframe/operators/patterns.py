@@ -314,13 +314,18 @@ def kind_rank(t: Column) -> Column:
 
 
 def order_keys(t: Column, ascending: bool = True) -> list[Column]:
-    """Sort keys for one term: kind, then numeric value, then lexical form."""
-    from ..functions.values import numeric_value
+    """Sort keys for one term: kind (unbound, blank, IRI, literal), then among
+    literals numbers by value, then date-times by instant, then the rest by
+    lexical form, language and datatype. Descending is the exact reverse."""
+    from ..functions.values import numeric_value, time_value
 
-    keys = [kind_rank(t), numeric_value(t), t.getField("value"), t.getField("lang"), t.getField("datatype")]
+    valued = [numeric_value(t), time_value(t)]
+    lexical = [t.getField("value"), t.getField("lang"), t.getField("datatype")]
     if ascending:
-        return [k.asc_nulls_first() for k in keys]
-    return [k.desc_nulls_last() for k in keys]
+        return ([kind_rank(t).asc()] + [k.asc_nulls_last() for k in valued]
+                + [k.asc_nulls_first() for k in lexical])
+    return ([kind_rank(t).desc()] + [k.desc_nulls_first() for k in valued]
+            + [k.desc_nulls_last() for k in lexical])
 
 
 def order_bindings(b: DataFrame, keys: Sequence[tuple[str, bool]], limit: int | None = None, offset: int = 0) -> DataFrame:

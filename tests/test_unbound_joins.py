@@ -113,3 +113,22 @@ def test_optional_condition_is_part_of_the_join(spark):
     out = pt.optional(works, scores, cond)
     got = Counter((r.w.value.rsplit("/", 1)[1], r.s.value if r.s else None) for r in out.collect())
     assert got == Counter({("a", "5"): 1, ("b", None): 1, ("c", None): 1})
+
+
+def test_order_bindings_kinds_numbers_and_times(spark):
+    xsd = "http://www.w3.org/2001/XMLSchema#"
+    # Made-up terms for the test: kinds, numbers by value, times across zones.
+    terms = [
+        ("literal", "10", None, xsd + "integer"),
+        ("literal", "9.5", None, xsd + "decimal"),
+        ("iri", "http://ex.org/z", None, None),
+        ("blank", "b", None, None),
+        None,
+        ("literal", "2020-01-01T12:00:00+02:00", None, xsd + "dateTime"),
+        ("literal", "2020-01-01T11:00:00Z", None, xsd + "dateTime"),
+    ]
+    df = spark.createDataFrame([(t,) for t in terms], f"x {TERM_TYPE.simpleString()}")
+    got = [r.x.value if r.x else None for r in pt.order_bindings(df, [("x", True)]).collect()]
+    assert got == [None, "b", "http://ex.org/z", "9.5", "10", "2020-01-01T12:00:00+02:00", "2020-01-01T11:00:00Z"]
+    top = [r.x.value for r in pt.order_bindings(df, [("x", False)], limit=2).collect()]
+    assert top == ["2020-01-01T11:00:00Z", "2020-01-01T12:00:00+02:00"]
