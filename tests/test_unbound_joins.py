@@ -132,3 +132,25 @@ def test_order_bindings_kinds_numbers_and_times(spark):
     assert got == [None, "b", "http://ex.org/z", "9.5", "10", "2020-01-01T12:00:00+02:00", "2020-01-01T11:00:00Z"]
     top = [r.x.value for r in pt.order_bindings(df, [("x", False)], limit=2).collect()]
     assert top == ["2020-01-01T11:00:00Z", "2020-01-01T12:00:00+02:00"]
+
+
+def test_string_helpers_against_python(spark):
+    import hashlib
+    from urllib.parse import quote
+
+    from pyspark.sql import functions as F
+
+    from quadframe.functions import strings as sf
+
+    # Made-up texts for the test, with reserved, unreserved and non-ASCII characters.
+    texts = ["a b~*", "Los Angeles", "café/ü?x=1&y=+", "", "100% ✓"]
+    df = spark.createDataFrame([(("literal", t, None, None),) for t in texts], f"t {TERM_TYPE.simpleString()}")
+    t = F.col("t")
+    rows = df.select(sf.encode_for_uri(t).alias("e"), sf.md5(t).alias("m"), sf.sha256(t).alias("h"),
+                     sf.strbefore(t, "/").alias("before"), sf.strafter(t, "/").alias("after")).collect()
+    for text, r in zip(texts, rows):
+        assert r.e == quote(text, safe="-._~")
+        assert r.m == hashlib.md5(text.encode()).hexdigest()
+        assert r.h == hashlib.sha256(text.encode()).hexdigest()
+        assert r.before == (text.split("/", 1)[0] if "/" in text else "")
+        assert r.after == (text.split("/", 1)[1] if "/" in text else "")
