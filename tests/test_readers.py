@@ -188,3 +188,23 @@ def test_documents_job_rejects_bad_and_unknown(spark):
     assert errors == {"/x/c.XML", "/x/d.txt"}
     blanks = {r.s for r in parsed.where("s_kind = 'blank'").collect()}
     assert all(b.startswith("f") for b in blanks)
+
+
+def test_turtle_grammar_corners():
+    # Made-up document for the test.
+    doc = """@prefix ex: <http://ex.org/> .
+[ ex:p ex:o ] .
+ex:s ex:n 1.
+ex:s ex:list ( ( 1 2 ) [ ex:q "x" ] ) ;; ex:t "t" ; .
+@prefix ex: <http://other.org/> .
+ex:a ex:b ex:c\\-d , 'single' .
+"""
+    got = parse_turtle(doc, "file:///c.ttl")
+    t = {(s[1], p[1], o[1]) for s, p, o in got}
+    assert any(p == "http://ex.org/p" and o == "http://ex.org/o" for _, p, o in t)
+    assert ("http://ex.org/s", "http://ex.org/n", "1") in t
+    assert ("http://ex.org/s", "http://ex.org/t", "t") in t
+    assert ("http://other.org/a", "http://other.org/b", "http://other.org/c-d") in t
+    assert ("http://other.org/a", "http://other.org/b", "single") in t
+    firsts = sorted(o for _, p, o in t if p == RDF_FIRST and not o.startswith("-"))
+    assert firsts == ["1", "2"]
