@@ -208,3 +208,31 @@ ex:a ex:b ex:c\\-d , 'single' .
     assert ("http://other.org/a", "http://other.org/b", "single") in t
     firsts = sorted(o for _, p, o in t if p == RDF_FIRST and not o.startswith("-"))
     assert firsts == ["1", "2"]
+
+
+def test_rdfxml_corners():
+    # Made-up document for the test.
+    doc = """<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:ex="http://ex.org/"
+         xml:base="http://ex.org/base/" xml:lang="fr">
+  <rdf:Seq rdf:about="seq"><rdf:li>one</rdf:li><rdf:li rdf:resource="two"/></rdf:Seq>
+  <rdf:Description rdf:about="s">
+    <ex:items rdf:parseType="Collection"><rdf:Description rdf:about="x"/><rdf:Description rdf:about="y"/></ex:items>
+    <ex:said rdf:ID="stmt" xml:lang="">plain</ex:said>
+    <ex:named>nom</ex:named>
+    <ex:link ex:label="lbl"/>
+  </rdf:Description>
+</rdf:RDF>"""
+    got = parse_rdfxml(doc, "file:///c.rdf")
+    t = {(s[1], p[1], o[1], o[2]) for s, p, o in got}
+    rdf = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+    seq = "http://ex.org/base/seq"
+    assert (seq, rdf + "_1", "one", "fr") in t
+    assert (seq, rdf + "_2", "http://ex.org/base/two", None) in t
+    assert (seq, rdf + "type", rdf + "Seq", None) in t
+    firsts = sorted(o for _, p, o, _ in t if p == RDF_FIRST)
+    assert firsts == ["http://ex.org/base/x", "http://ex.org/base/y"]
+    assert ("http://ex.org/base/s", "http://ex.org/said", "plain", None) in t
+    assert ("http://ex.org/base/#stmt", rdf + "object", "plain", None) in t
+    assert ("http://ex.org/base/s", "http://ex.org/named", "nom", "fr") in t
+    link = [o for s, p, o, _ in t if p == "http://ex.org/link"]
+    assert len(link) == 1 and any(s == link[0] and o == "lbl" for s, _, o, _ in t)
