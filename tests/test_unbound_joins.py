@@ -154,3 +154,20 @@ def test_string_helpers_against_python(spark):
         assert r.h == hashlib.sha256(text.encode()).hexdigest()
         assert r.before == (text.split("/", 1)[0] if "/" in text else "")
         assert r.after == (text.split("/", 1)[1] if "/" in text else "")
+
+
+def test_construct_drops_bad_templates_and_makes_fresh_blanks(spark):
+    from quadframe.terms import blank, var
+
+    # Made-up solutions for the test: one with a literal where a subject goes, one unbound.
+    schema = f"a {TERM_TYPE.simpleString()}, b {TERM_TYPE.simpleString()}"
+    rows = [(_t("x"), ("literal", "v", None, None)), (None, _t("y")), (_t("z"), _t("w"))]
+    b = spark.createDataFrame(rows, schema)
+    p = iri("http://ex.org/p")
+    out = pt.construct(b, [(var("a"), p, var("b")), (var("b"), p, var("a")), (blank("n"), p, var("a"))]).collect()
+    triples = {(r.s_kind, r.s, r.o) for r in out}
+    assert ("iri", "http://ex.org/x", "v") in triples
+    assert ("iri", "http://ex.org/w", "http://ex.org/z") in triples
+    assert not any(r.s == "v" for r in out)
+    fresh = {r.s for r in out if r.s_kind == "blank"}
+    assert len(fresh) == 2  # one new node for each solution with ?a bound
