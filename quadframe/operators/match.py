@@ -1,9 +1,11 @@
 """Statement patterns over a quad DataFrame.
 
 A pattern binds any of subject, predicate and object to a constant term and
-optionally names a graph. It becomes one Boolean ``Column``, so a lookup is a
-filtered Parquet scan with no join and no shuffle: equality and ``IS NULL``
-predicates are pushed into the scan.
+optionally names a graph. It becomes one Boolean ``Column``, so on a saved
+store a lookup is a filtered Parquet scan with no join and no shuffle:
+equality and ``IS NULL`` predicates are pushed into the scan. On a store
+derived from a raw dump the filter is pushed below the de-duplication, so
+only matching rows are shuffled.
 """
 
 from __future__ import annotations
