@@ -109,3 +109,34 @@ def spread(df: DataFrame) -> DataFrame:
 
 def fresh_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable in Spark's Python workers, once per context.
+
+    Jobs that run Python in tasks (document parsing, result framing) need the
+    package on the executors. When it is not installed there, it is zipped
+    into the shared checkpoint folder and added with ``addPyFile``, the same
+    as passing it to ``--py-files``."""
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_dir(spark), "quadframe-lib", uuid.uuid4().hex[:12], "quadframe.zip")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("pass the package to the cluster with --py-files")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as z:
+        for root, _, files in os.walk(package):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(local)
+    _SHIPPED.add(id(sc))
