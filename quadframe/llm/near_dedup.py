@@ -1,13 +1,14 @@
 """Near-duplicate texts by MinHash bands, odd sketches and full comparison.
 
 A text is the set of its word shingles. Texts whose MinHash samples agree in
-one band share a bucket. An odd sketch folds a text's samples into a short
+one band share a bucket. An odd sketch folds more such samples into a short
 bitmap of parities; the bits in which two sketches differ estimate the
 similarity, most precisely when it is high. Pairs whose sketches rule a link
 out are dropped, and the full sets decide about the others.
 
 Buckets never list all their pairs. Each member is first compared with the
-bucket's leader. Only members left outside the largest cluster of their bucket
+bucket's leader, the one that meets most others in its buckets: the text that
+the others were copied from, if it is there. Only members left outside the largest cluster of their bucket
 are then compared with the other clusters there.
 """
 
@@ -30,7 +31,9 @@ LEAST_PERCENT = 80
 #: A pair at 80% shares no band with probability 0.59 ** 20 = 0.00003.
 BANDS, BAND_ROWS = 20, 4
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_WORDS = 4
+#: Samples of the sketch: the smallest fingerprint in each of so many ranges.
+SKETCH_RANGES = 512
+SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 BLOCK_BYTES = 1 << 20
 
@@ -73,8 +76,9 @@ def shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: list[bytes], words: int) -> dict[str, list]:
-    """Per text: ``n_shingles``; ``set_key``, equal for equal sets; ``sketch``;
-    ``bands``, a bucket for each band. The last three are None without words."""
+    """Per text: ``n_shingles``; ``set_key``, equal for equal sets; ``sketch``,
+    the bitmap; ``bands``, a bucket for each
+    band. The last three are None without words."""
     owner, prints = shingles(texts, words)
     n = np.bincount(owner, minlength=len(texts))
     filled = np.flatnonzero(n)
@@ -85,10 +89,13 @@ def signatures(texts: list[bytes], words: int) -> dict[str, list]:
     samples = np.stack([np.minimum.reduceat(prints * s, at) for s in _SAMPLERS], axis=1)
     keys = np.stack([np.add.reduceat(prints, at), np.add.reduceat(mix(prints + np.uint64(1)), at)], axis=1)
 
-    bit = (mix(samples + _SAMPLERS) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    parity = np.zeros((len(filled), SKETCH_BITS), dtype=np.uint8)
-    np.bitwise_xor.at(parity, (np.arange(len(filled))[:, None], bit), 1)
-    sketch = np.packbits(parity, axis=1).view(np.int64)
+    # Shingles are sorted, so each range's smallest comes first.
+    range_ = owner * SKETCH_RANGES + (prints >> np.uint64(64 - SKETCH_RANGES.bit_length() + 1)).astype(np.int64)
+    lowest = np.ones(len(range_), dtype=bool)
+    lowest[1:] = range_[1:] != range_[:-1]
+    bit = owner[lowest] * SKETCH_BITS + (mix(prints[lowest]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    parity = np.bincount(bit, minlength=len(texts) * SKETCH_BITS).reshape(len(texts), SKETCH_BITS)[filled] & 1
+    sketch = np.packbits(parity.astype(np.uint8), axis=1).view(np.int64)
 
     rows = samples.reshape(len(filled), BANDS, BAND_ROWS)
     bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(filled), 1))
@@ -100,41 +107,48 @@ def signatures(texts: list[bytes], words: int) -> dict[str, list]:
     return out
 
 
-def _may_link(a: Column, b: Column, least_percent: int) -> Column:
-    """Whether two sketches allow the similarity.
+def _most_toggled(least_percent: int) -> np.ndarray:
+    """Bits in which the sketches of two linked texts differ at most, by the sum
+    of their shingles, up to the sum from which it hardly changes.
 
-    Two sets of SAMPLES samples of which ``d`` differ toggle ``2 * d`` bits.
-    The bound takes the mean for the least similarity and six deviations of
-    the samples, so that it drops fewer than one link in a hundred million."""
-    share = 1 - least_percent / 100
-    differ = min(1.0, share + 6 * (share * (1 - share) / SAMPLES) ** 0.5)
-    most = SKETCH_BITS / 2 * (1 - float(np.exp(-4 * SAMPLES * differ / SKETCH_BITS))) + 3 * SKETCH_BITS**0.5 / 2
-    return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)) <= int(most)
+    ``filled`` ranges hold shingles of either set. At the least similarity, a
+    share ``apart`` of them has different samples, which toggle two bits, or one
+    where a set has no shingle; some toggles cancel out. Samples that cover most
+    of a small set vary less. The bound lies five standard deviations above the
+    mean, so that one link in three million that just qualifies is dropped."""
+    apart = 1 - least_percent / 100
+    union = np.maximum(np.arange(32 * SKETCH_RANGES), 1) / (2 - apart)
+    load = union / SKETCH_RANGES
+    some = 1 - np.exp(-load)
+    filled = SKETCH_RANGES * some
+    one_sided = (np.exp(load * (apart / 2 - 1)) - np.exp(-load)) / (apart / 2 * some)
+    toggles = apart * filled * (2 - np.minimum(one_sided, 1))
+    stay = np.exp(-2 * toggles / SKETCH_BITS)
+    sampling = toggles**2 * (1 - apart) / (apart * filled) * np.maximum(1 - filled / union, 0)
+    folding = SKETCH_BITS / 4 * (1 - stay**2) - toggles * stay**2
+    return SKETCH_BITS / 2 * (1 - stay) + 5 * np.sqrt(stay**2 * sampling + np.maximum(folding, 0)) + 1
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, least_percent: int) -> DataFrame:
-    """The pairs (``node``, ``other``) whose full sets are similar enough."""
+def _sketch_columns(prefix: str) -> list[Column]:
+    return [F.col("n_shingles").alias(f"{prefix}size"), *[F.col("sketch")[i].alias(f"{prefix}{i}") for i in range(SKETCH_WORDS)]]
 
-    def similar(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            left, right = list(part["text"]), list(part["other_text"])
-            for block in blocks([len(a) + len(b) for a, b in zip(left, right)], BLOCK_BYTES):
-                a, x = shingles(left[block], words)
-                b, y = shingles(right[block], words)
-                owner, prints = np.concatenate([a, b]), np.concatenate([x, y])
-                order = np.lexsort((prints, owner))
-                owner, prints = owner[order], prints[order]
-                n = len(left[block])
-                shared = np.bincount(owner[1:][(owner[1:] == owner[:-1]) & (prints[1:] == prints[:-1])], minlength=n)
-                union = np.bincount(owner, minlength=n) - shared
-                yield part.iloc[block][["node", "other"]][100 * shared >= least_percent * union]
-
-    return (
-        pairs.join(texts, "node")
-        .join(texts.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
-        .select("node", "other", "text", "other_text")
-        .mapInPandas(similar, "node binary, other binary")
-    )
+
+def _may_link(least_percent: int) -> Column:
+    """Whether the sketches in columns ``a...`` and ``b...`` allow the similarity."""
+    bounds = ",".join(str(int(x)) for x in _most_toggled(least_percent))
+    table = F.split(F.lit(bounds), ",").cast("array<int>")
+    a, b = F.col("asize"), F.col("bsize")
+    toggled = sum(F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_WORDS))
+    return (100 * F.least(a, b) >= least_percent * F.greatest(a, b)) & (
+        toggled <= F.get(table, F.least(a + b, F.lit(32 * SKETCH_RANGES - 1)).cast("int")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (``node``, ``other``) whose full sets are similar enough."""
+    other = sets.select(F.col("node").alias("other"), F.col("prints").alias("other_prints"))
+    shared = F.size(F.array_intersect("prints", "other_prints"))
+    union = F.size("prints") + F.size("other_prints") - shared
+    return pairs.join(sets, "node").join(other, "other").where(100 * shared >= least_percent * union).select("node", "other")
 
 
 def link_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -161,6 +175,14 @@ def link_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, least_percent:
                                     **{k: pd.Series(v, index=rows.index, dtype="object" if k != "n_shingles" else None)
                                        for k, v in signatures(texts[block], words).items()}})
 
+    def whole_sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            texts = encoded(part["text"])
+            for block in blocks([len(t) for t in texts], BLOCK_BYTES):
+                owner, prints = shingles(texts[block], words)
+                ends = np.cumsum(np.bincount(owner, minlength=len(texts[block])))[:-1]
+                yield pd.DataFrame({"node": part["node"].iloc[block].to_numpy(), "prints": np.split(prints.view(np.int64), ends)})
+
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(
@@ -170,29 +192,32 @@ def link_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, least_percent:
     # One node for each distinct set; copies of it join the node's component.
     nodes = stored(
         signed.where("n_shingles > 0").groupBy(F.col("set_key").alias("node"))
-        .agg(F.min("text_key").alias("text_key"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
+        .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")),
         "distinct-sets",
     )
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(leaders, "bucket"), "bucket-members")
-
-    sketches = nodes.select("node", "sketch")
-    others = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket"), "bucket-members")
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    leaders = members.join(met, "node").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), F.col("node")))["node"].alias("leader"))
+    members = stored(members.join(leaders, "bucket").drop("n"), "led-members")
+
+    sketches = nodes.select("node", *_sketch_columns("a"))
+    others = nodes.select(F.col("node").alias("other"), *_sketch_columns("b"))
+    may_link = _may_link(least_percent)
     first = stored(
         members.where("node != leader").select("node", F.col("leader").alias("other")).distinct()
-        .join(sketches, "node").join(others, "other")
-        .where(_may_link(F.col("sketch"), F.col("other_sketch"), least_percent))
+        .join(sketches, "node").join(others, "other").where(may_link)
         .select("node", "other"),
         "candidates",
     )
     shared = members.select("node").distinct().join(nodes.select("node", "text_key"), "node")
-    texts = stored(
-        keyed.select("text_key", F.encode(F.col("text"), "UTF-8").alias("text"))
-        .join(shared, "text_key").dropDuplicates(["node"]).select("node", "text"),
-        "bucket-texts",
+    sets = stored(
+        keyed.select("text_key", "text").join(shared, "text_key").dropDuplicates(["node"])
+        .select("node", "text").mapInPandas(whole_sets, "node binary, prints array<long>"),
+        "whole-sets",
     )
-    links = stored(_confirmed(first, texts, words, least_percent), "near-links")
+    links = stored(_confirmed(first, sets, least_percent), "near-links")
     clusters = connected_components(links)
 
     placed = stored(
@@ -204,19 +229,21 @@ def link_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, least_percent:
         placed.groupBy("bucket", "cluster").count().groupBy("bucket")
         .agg(F.max_by("cluster", "count").alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    placed = placed.join(mixed, "bucket").join(sketches, "node")
-    outside = placed.where("cluster != largest").select(
-        "bucket", F.col("node").alias("other"), F.col("cluster").alias("other_cluster"), F.col("sketch").alias("other_sketch"))
+    placed = placed.join(mixed, "bucket")
+    outside = (
+        placed.where("cluster != largest")
+        .select("bucket", F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
+        .join(others, "other")
+    )
     second = (
-        placed.join(outside, "bucket")
+        placed.join(sketches, "node").join(outside, "bucket")
         .where((F.col("cluster") != F.col("other_cluster"))
-               & ((F.col("cluster") == F.col("largest")) | (F.col("node") < F.col("other")))
-               & _may_link(F.col("sketch"), F.col("other_sketch"), least_percent))
+               & ((F.col("cluster") == F.col("largest")) | (F.col("node") < F.col("other"))) & may_link)
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
         .join(first, ["node", "other"], "left_anti")
     )
-    more = stored(_confirmed(stored(second, "candidates"), texts, words, least_percent), "near-links")
+    more = stored(_confirmed(stored(second, "candidates"), sets, least_percent), "near-links")
     groups = connected_components(clusters.select("node", F.col("component").alias("other")).unionByName(more))
 
     grouped = signed.select("doc_id", "n_shingles", F.col("set_key").alias("node")).join(groups, "node", "left").select(
