@@ -10,7 +10,7 @@ language is the one with the highest mean.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -214,13 +214,14 @@ def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
-def predict_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
+def predict_languages(docs: DataFrame, tagger: WordTagger | None, carried: Sequence[str] = ()) -> DataFrame:
     """The language of each whole text of ``docs`` (``doc_id``, ``text``).
 
     Returns one row per row: ``doc_id``; ``lang_pred``; ``score``, the mean
     probability of that language over all words; and ``lang_words``, the number
     of words in each language. A text without letters, a NULL, and every text
-    if nothing was learned, gets ``und`` and score 0. Other columns are ignored.
+    if nothing was learned, gets ``und`` and score 0. Other columns are ignored,
+    except those named in ``carried``, which the result has too.
     """
 
     def predict(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,8 +241,10 @@ def predict_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
                         best = int(mean[i].argmax())
                         found[i], score[i] = tagger.languages[best], min(1.0, mean[i, best])
                         words_in[i] = {tagger.languages[c]: int(tags[i, c]) for c in np.flatnonzero(tags[i])}
-                yield pd.DataFrame({"doc_id": part["doc_id"].iloc[block], "lang_pred": found, "score": score, "lang_words": words_in})
+                rows = part.iloc[block]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], **{c: rows[c] for c in carried},
+                                    "lang_pred": found, "score": score, "lang_words": words_in})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        predict, f"doc_id {id_type}, lang_pred string, score double, lang_words map<string,long>")
+    types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *carried))
+    return docs.select(*dict.fromkeys(("doc_id", "text", *carried))).mapInPandas(
+        predict, f"{types}, lang_pred string, score double, lang_words map<string,long>")
