@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quadframe.llm import exact_dedup, language, mixing, near_dedup, pieces
 from quadframe.llm.common import stored, table
 from quadframe.llm.queries import PIECE_MODEL
+from quadframe.session import configure
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -25,6 +26,7 @@ def _row_key() -> Column:
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words in any language; label those without a label."""
+    configure(spark)
     tagger = language.fit_word_tagger(*language.labelled_sample(docs))
     tagged = language.predict_languages(docs, tagger, carried=["lang", "source", "n_chars", "text"])
     known = F.col("lang_pred") != language.UNKNOWN if tagger else F.col("text").rlike(r"\p{L}")

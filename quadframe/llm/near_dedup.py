@@ -32,10 +32,12 @@ LEAST_PERCENT = 80
 BANDS, BAND_ROWS = 20, 4
 SAMPLES = BANDS * BAND_ROWS
 #: Samples of the sketch: the smallest fingerprint in each of so many ranges.
-SKETCH_RANGES = 512
+SKETCH_RANGES = 1024
 SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
-BLOCK_BYTES = 1 << 20
+#: Sum of two sets' shingles from which every range of the sketch is filled.
+LARGE = 8 * SKETCH_RANGES
+BLOCK_BYTES = 1 << 18
 
 _SAMPLERS = np.random.default_rng(2).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -117,7 +119,7 @@ def _most_toggled(least_percent: int) -> np.ndarray:
     of a small set vary less. The bound lies five standard deviations above the
     mean, so that one link in three million that just qualifies is dropped."""
     apart = 1 - least_percent / 100
-    union = np.maximum(np.arange(32 * SKETCH_RANGES), 1) / (2 - apart)
+    union = np.maximum(np.arange(LARGE), 1) / (2 - apart)
     load = union / SKETCH_RANGES
     some = 1 - np.exp(-load)
     filled = SKETCH_RANGES * some
@@ -140,7 +142,7 @@ def _may_link(least_percent: int) -> Column:
     a, b = F.col("asize"), F.col("bsize")
     toggled = sum(F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_WORDS))
     return (100 * F.least(a, b) >= least_percent * F.greatest(a, b)) & (
-        toggled <= F.get(table, F.least(a + b, F.lit(32 * SKETCH_RANGES - 1)).cast("int")))
+        toggled <= F.get(table, F.least(a + b, F.lit(LARGE - 1)).cast("int")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -233,12 +235,14 @@ def link_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, least_percent:
     outside = (
         placed.where("cluster != largest")
         .select("bucket", F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
-        .join(others, "other")
+        .join(nodes.select(F.col("node").alias("other"), F.col("bands").alias("other_bands"), *_sketch_columns("b")), "other")
     )
     second = (
-        placed.join(sketches, "node").join(outside, "bucket")
+        placed.join(nodes.select("node", "bands", *_sketch_columns("a")), "node").join(outside, "bucket")
         .where((F.col("cluster") != F.col("other_cluster"))
-               & ((F.col("cluster") == F.col("largest")) | (F.col("node") < F.col("other"))) & may_link)
+               & ((F.col("cluster") == F.col("largest")) | (F.col("node") < F.col("other"))) & may_link
+               # Of the buckets that both are in, the first one reports the pair.
+               & (F.array_intersect("bands", "other_bands")[0] == F.col("bucket")))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
         .join(first, ["node", "other"], "left_anti")

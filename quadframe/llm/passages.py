@@ -30,7 +30,7 @@ from quadframe.llm.fingerprints import FACTOR, Fingerprints, mix
 PASSAGE = 400
 HEAD = 32
 #: Bytes of text that a task fingerprints at once; longer texts go alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Contexts compared in one step of a task, on average.
 COMPARED_TOGETHER = 4096
 #: Heads with more than this fraction of all open contexts are dealt out by window.
