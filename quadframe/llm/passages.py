@@ -32,9 +32,7 @@ HEAD = 32
 #: Bytes of text that a task fingerprints at once; longer texts go alone.
 BLOCK_BYTES = 1 << 18
 #: Contexts compared in one step of a task, on average.
-COMPARED_TOGETHER = 4096
-#: Heads with more than this fraction of all open contexts are dealt out by window.
-SPREAD_ABOVE = 1 / 256
+COMPARED_TOGETHER = 1024
 
 _PLACE_BITS = np.uint64(24)
 
@@ -155,72 +153,87 @@ def _window_prints(texts: list[bytes], passage: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(prints), np.concatenate(owner), np.concatenate(start)
 
 
-def _runs(owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, first and last start of each run of neighbouring windows."""
+SPANS = "doc_key long, text_key long, starts array<int>, ends array<int>"
+
+
+def _repeats(rows: pd.DataFrame, prints: np.ndarray, owner: np.ndarray, start: np.ndarray, passage: int) -> pd.DataFrame:
+    """Spans of the windows whose fingerprints occur twice, a row per context.
+
+    ``owner`` is a window's place in ``rows`` and ``start`` its place in the text."""
+    _, kind, n = np.unique(prints, return_inverse=True, return_counts=True)
+    twice = n[kind] > 1
+    owner, start = owner[twice], start[twice]
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
-    at = np.flatnonzero(new)
-    last = np.append(at[1:], len(owner)) - 1
-    return owner[at], start[at], start[last]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(owner))[: len(first)] - 1
+    found, at = np.unique(owner[first], return_index=True)
+    keys = rows.iloc[found]
+
+    def split(places: np.ndarray) -> pd.Series:
+        return pd.Series(np.split(places.astype(np.int32), at[1:]) if len(at) else [], dtype="object")
+
+    return pd.DataFrame({"doc_key": keys["doc_key"].to_numpy(), "text_key": keys["text_key"].to_numpy(),
+                         "starts": split(start[first]), "ends": split(start[last] + passage)})
 
 
 def _open_spans(docs: DataFrame, open_entries: DataFrame, passage: int) -> DataFrame:
-    """Spans of repeated windows in contexts that share only their heads."""
-    n_open = open_entries.count()
-    spread_above = max(COMPARED_TOGETHER / 4, n_open * SPREAD_ABOVE)
+    """Spans of repeated windows in contexts that share only their heads.
+
+    Contexts of one head are compared in one task. If a head has very many,
+    their windows are dealt out by fingerprint, so that each share stays small."""
+    shares = F.ceil(F.col("n_contexts") / COMPARED_TOGETHER).cast("int")
     wanted = open_entries.groupBy("doc_key", "text_key").agg(
-        F.collect_list(F.struct("head", "start", "n_windows", (F.col("n_contexts") > spread_above).alias("spread"))).alias("wanted"))
+        F.collect_list(F.struct("head", "start", "n_windows", shares.alias("shares"))).alias("wanted"))
+    columns = ["doc_key", "text_key", "start", "head", "shares", "context"]
 
     def contexts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = []
             for text, doc_key, text_key, entries in zip(encoded(part["text"]), part["doc_key"], part["text_key"], part["wanted"]):
                 for e in entries:
-                    rows.append((doc_key, text_key, e["start"], e["head"], bool(e["spread"]),
+                    rows.append((doc_key, text_key, e["start"], e["head"], e["shares"],
                                  text[e["start"] : e["start"] + e["n_windows"] + passage - 1]))
                 if len(rows) >= COMPARED_TOGETHER:
-                    yield pd.DataFrame(rows, columns=["doc_key", "text_key", "start", "head", "spread", "context"])
+                    yield pd.DataFrame(rows, columns=columns)
                     rows = []
-            yield pd.DataFrame(rows, columns=["doc_key", "text_key", "start", "head", "spread", "context"])
+            yield pd.DataFrame(rows, columns=columns)
 
     # Repeated rows have the same keys; one of them speaks for all.
     texts = stored(
         docs.join(wanted, ["doc_key", "text_key"])
-        .mapInPandas(contexts, "doc_key long, text_key long, start int, head long, spread boolean, context binary")
+        .mapInPandas(contexts, "doc_key long, text_key long, start int, head long, shares int, context binary")
         .dropDuplicates(["doc_key", "text_key", "start"]),
         "contexts",
     )
-    spans = "doc_key long, text_key long, start int, end int"
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         prints, owner, start = _window_prints(list(group["context"]), passage)
-        _, kind, n = np.unique(prints, return_inverse=True, return_counts=True)
-        twice = n[kind] > 1
-        owner, first, last = _runs(owner[twice], start[twice])
-        of = group.iloc[owner]
-        base = of["start"].to_numpy()
-        return pd.DataFrame({"doc_key": of["doc_key"].to_numpy(), "text_key": of["text_key"].to_numpy(),
-                             "start": base + first, "end": base + last + passage})
-
-    together = max(1, n_open // COMPARED_TOGETHER)
-    near = (
-        texts.where(~F.col("spread"))
-        .groupBy(F.pmod("head", F.lit(together)).alias("group"))
-        .applyInPandas(compare, spans)
-    )
+        return _repeats(group, prints, owner, group["start"].to_numpy()[owner] + start, passage)
+
+    together = max(1, open_entries.count() // COMPARED_TOGETHER)
+    near = texts.where("shares = 1").groupBy(F.pmod("head", F.lit(together)).alias("group")).applyInPandas(compare, SPANS)
 
-    def each_window(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for block in blocks([len(c) for c in part["context"]], BLOCK_BYTES):
-                rows = part.iloc[block]
-                prints, owner, start = _window_prints(list(rows["context"]), passage)
-                of = rows.iloc[owner]
-                yield pd.DataFrame({"doc_key": of["doc_key"].to_numpy(), "text_key": of["text_key"].to_numpy(),
-                                    "start": of["start"].to_numpy() + start, "window": prints.astype(np.int64)})
-
-    windows = texts.where("spread").mapInPandas(each_window, "doc_key long, text_key long, start int, window long")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    far = windows.join(twice, "window").select("doc_key", "text_key", "start", (F.col("start") + passage).alias("end"))
+            rows = []
+            for r in part.itertuples(index=False):
+                prints, _, start = _window_prints([r.context], passage)
+                share = prints % np.uint64(r.shares)
+                for i in np.unique(share):
+                    rows.append((r.doc_key, r.text_key, r.head, int(i), prints[share == i].tobytes(), (start[share == i] + r.start).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_key", "text_key", "head", "share", "prints", "places"])
+
+    def compare_dealt(group: pd.DataFrame) -> pd.DataFrame:
+        owner = np.repeat(np.arange(len(group)), [len(p) // 8 for p in group["prints"]])
+        return _repeats(group, np.frombuffer(b"".join(group["prints"]), dtype=np.uint64), owner,
+                        np.frombuffer(b"".join(group["places"]), dtype=np.int64), passage)
+
+    far = (
+        texts.where("shares > 1")
+        .mapInPandas(deal, "doc_key long, text_key long, head long, share int, prints binary, places binary")
+        .groupBy("head", "share").applyInPandas(compare_dealt, SPANS)
+    )
     return near.unionByName(far)
 
 
@@ -251,7 +264,9 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, batches: int = 2) ->
         family.add(entries.where(F.col("batch") == batch))
 
     repeated = stored(entries.drop("batch").join(family.repeated(), ["head", "context"]), "repeated-entries")
-    settled = repeated.where("n > 1").select("doc_key", "text_key", "start", (F.col("start") + F.col("n_windows") + passage - 1).alias("end"))
+    settled = repeated.where("n > 1").select(
+        "doc_key", "text_key", F.array("start").alias("starts"),
+        F.array(F.col("start") + F.col("n_windows") + passage - 1).alias("ends"))
     one_each = (
         repeated.where("n_contexts IS NOT NULL")
         .groupBy("head", "context")
@@ -260,14 +275,14 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, batches: int = 2) ->
     )
     text_rows = keyed.select("doc_key", "text_key", "text")
     spans = settled.unionByName(_open_spans(text_rows, stored(one_each, "open-entries"), passage))
-    per_text = spans.groupBy("doc_key", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    per_text = spans.groupBy("doc_key", "text_key").agg(F.flatten(F.collect_set(F.arrays_zip("starts", "ends"))).alias("found"))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             texts, merged, kept = encoded(part["text"]), [], []
             for text, found in zip(texts, part["found"]):
                 runs: list[list[int]] = []
-                for s, e in sorted((f["start"], f["end"]) for f in (found if found is not None else ())):
+                for s, e in sorted((f["starts"], f["ends"]) for f in (found if found is not None else ())):
                     if runs and s <= runs[-1][1]:
                         runs[-1][1] = max(runs[-1][1], e)
                     else:
