@@ -25,6 +25,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Characters that the models know, from '+' to 'z'.
 FIRST_CHAR, N_CHARS = ord("+"), ord("z") - ord("+") + 1
+#: Pairs' worth of weight that the second character's own frequency has.
+LEANING = 10
 #: A token counts as random if the ratio of likelihoods exceeds this.
 LEAST_ODDS = 1e8
 #: Documents whose words serve as samples of ordinary identifiers.
@@ -97,16 +99,20 @@ def likelihood_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each pair of characters.
 
     ``samples`` has ``token`` and ``is_random``. Spark counts the pairs; what
-    comes back has at most ``N_CHARS`` squared rows. Each pair counts once more
+    comes back has at most ``N_CHARS`` squared rows. Rare pairs lean on how often
+    their second character occurs at all, and each character counts once more
     than seen, so a kind without samples gives an even distribution."""
     clean = samples.where(F.col("token").rlike(r"^[A-Za-z0-9+/_=.-]{2,}$"))
-    counts = {True: [1.0] * N_CHARS**2, False: [1.0] * N_CHARS**2}
+    counts = {True: [0] * N_CHARS**2, False: [0] * N_CHARS**2}
     for r in clean.select("is_random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("is_random", "pair").count().collect():
-        counts[r["is_random"]][r["pair"]] += r["count"]
+        counts[r["is_random"]][r["pair"]] = r["count"]
     logs = {}
     for kind, cells in counts.items():
-        rows = [math.log(sum(cells[a : a + N_CHARS])) for a in range(0, N_CHARS**2, N_CHARS)]
-        logs[kind] = [math.log(c) - rows[i // N_CHARS] for i, c in enumerate(cells)]
+        after = [sum(cells[b::N_CHARS]) + 1 for b in range(N_CHARS)]
+        before = [sum(cells[a * N_CHARS : (a + 1) * N_CHARS]) for a in range(N_CHARS)]
+        total = sum(after)
+        logs[kind] = [
+            math.log((n + LEANING * after[i % N_CHARS] / total) / (before[i // N_CHARS] + LEANING)) for i, n in enumerate(cells)]
     return [r - o for r, o in zip(logs[True], logs[False])]
 
 
