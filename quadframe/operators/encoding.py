@@ -100,7 +100,8 @@ def term_sets(q: DataFrame) -> dict[str, DataFrame]:
 
 def literal_table(literals_by_iri: DataFrame, resources: DataFrame) -> DataFrame:
     """Literals with their datatype IRI replaced by the resource id."""
-    r = resources.select(F.col("uri").alias("datatype_iri"), F.col("id").alias("datatype"))
+    # Merged loads may hold an IRI twice; its smallest id stands for it.
+    r = resources.groupBy(F.col("uri").alias("datatype_iri")).agg(F.min("id").alias("datatype"))
     return literals_by_iri.join(r, "datatype_iri", "left").select("id", "val", "language", "datatype")
 
 
@@ -221,43 +222,51 @@ def encoded_tables(encoded_quads: DataFrame, dictionaries: dict[str, DataFrame])
     )
 
 
+def term_dictionary(encoded: Encoded) -> DataFrame:
+    """All terms in one table: ``kind`` and ``id``, and ``term`` with text, language and datatype id."""
+    def entries(kind: str, d: DataFrame, text: str, lang: str = "NULL", datatype: str = "NULL") -> DataFrame:
+        return d.selectExpr(f"'{kind}' AS kind", "id", f"struct({text} AS text, CAST({lang} AS string) AS lang, CAST({datatype} AS long) AS datatype) AS term")
+
+    return (
+        entries("iri", encoded.resources, "uri")
+        .unionByName(entries("blank", encoded.bnodes, "name"))
+        .unionByName(entries("literal", encoded.literals, "val", "language", "datatype"))
+    )
+
+
+def with_terms(encoded: Encoded) -> DataFrame:
+    """The statement rows with ``s_kind``, ``o_kind`` and the terms ``s_term``, ``p_term`` and ``o_term``.
+
+    Every statement has one subject and one object, so their (kind, id) is never
+    NULL and spreads over the tasks. The few predicates in use are looked up in a
+    small table."""
+    terms = term_dictionary(encoded)
+    t = encoded.triples
+    kind = {"s": F.when(t.s_uri.isNotNull(), "iri").otherwise("blank"),
+            "o": F.when(t.o_uri.isNotNull(), "iri").when(t.o_blank.isNotNull(), "blank").otherwise("literal")}
+    t = t.withColumns({"s_kind": kind["s"], "s_id": F.coalesce("s_uri", "s_blank"),
+                       "o_kind": kind["o"], "o_id": F.coalesce("o_uri", "o_blank", "o_literal")})
+    for side in "so":
+        t = t.join(terms.select(F.col("kind").alias(f"{side}_kind"), F.col("id").alias(f"{side}_id"), F.col("term").alias(f"{side}_term")),
+                   [f"{side}_kind", f"{side}_id"], "left")
+    used = encoded.triples.select(F.col("p_uri").alias("id")).distinct()
+    predicates = terms.where("kind = 'iri'").join(used, "id", "left_semi").select(F.col("id").alias("p_uri"), F.col("term").alias("p_term"))
+    return t.join(lookup_side(predicates), "p_uri", "left")
+
+
 def decode(encoded: Encoded) -> DataFrame:
     """Integer statement rows back to quads, with ``statement_id``.
 
-    Predicates, literal datatypes and graphs are looked up in small tables
-    (the dictionary rows actually used, broadcast behind a size check);
-    subjects and objects are shuffled left joins on their ids."""
-    t = encoded.triples
-    r = encoded.resources
-    pred_ids = t.select(F.col("p_uri").alias("id")).distinct()
-    preds = lookup_side(r.join(pred_ids, "id", "left_semi").select(F.col("id").alias("p_uri"), F.col("uri").alias("p")))
-    dt_ids = encoded.literals.select(F.col("datatype").alias("id")).where(F.col("id").isNotNull()).distinct()
-    datatypes = lookup_side(r.join(dt_ids, "id", "left_semi").select(F.col("id").alias("datatype"),
-                                                                      F.col("uri").alias("datatype_iri")))
-    lits = encoded.literals.join(datatypes, "datatype", "left").select("id", "val", "language", "datatype_iri")
-    graphs = lookup_side(encoded.contexts.select(F.col("id").alias("c_uri"), F.col("uri").alias("g")))
-    j = (
-        t.join(preds, "p_uri", "inner")
-        .join(graphs, "c_uri", "left")
-        .join(r.select(F.col("id").alias("s_uri"), F.col("uri").alias("_s_iri")), "s_uri", "left")
-        .join(encoded.bnodes.select(F.col("id").alias("s_blank"), F.col("name").alias("_s_bn")), "s_blank", "left")
-        .join(r.select(F.col("id").alias("o_uri"), F.col("uri").alias("_o_iri")), "o_uri", "left")
-        .join(encoded.bnodes.select(F.col("id").alias("o_blank"), F.col("name").alias("_o_bn")), "o_blank", "left")
-        .join(lits.select(F.col("id").alias("o_literal"), F.col("val").alias("_o_lit"), F.col("language").alias("o_lang"),
-                          F.col("datatype_iri").alias("o_dt")), "o_literal", "left")
-    )
-    return j.select(
-        F.col("id").alias("statement_id"),
-        F.when(F.col("s_uri").isNotNull(), F.lit("iri")).otherwise(F.lit("blank")).alias("s_kind"),
-        F.coalesce(F.col("_s_iri"), F.col("_s_bn")).alias("s"),
-        "p",
-        F.when(F.col("o_uri").isNotNull(), F.lit("iri")).when(F.col("o_blank").isNotNull(), F.lit("blank"))
-        .otherwise(F.lit("literal")).alias("o_kind"),
-        F.when(F.col("o_uri").isNotNull(), F.col("_o_iri")).when(F.col("o_blank").isNotNull(), F.col("_o_bn"))
-        .otherwise(F.col("_o_lit")).alias("o"),
-        F.when(F.col("o_literal").isNotNull(), F.col("o_lang")).alias("o_lang"),
-        F.when(F.col("o_literal").isNotNull(), F.col("o_dt")).alias("o_dt"),
-        "g",
+    Datatypes and graphs in use are few and looked up in small tables."""
+    used = encoded.literals.select(F.col("datatype").alias("id")).where("id IS NOT NULL").distinct()
+    datatypes = encoded.resources.join(used, "id", "left_semi").select(F.col("id").alias("dt_id"), F.col("uri").alias("o_dt"))
+    graphs = encoded.contexts.select(F.col("id").alias("c_uri"), F.col("uri").alias("g"))
+    return (
+        with_terms(encoded).withColumn("dt_id", F.col("o_term.datatype"))
+        .join(lookup_side(datatypes), "dt_id", "left")
+        .join(lookup_side(graphs), "c_uri", "left")
+        .select(F.col("id").alias("statement_id"), "s_kind", F.col("s_term.text").alias("s"), F.col("p_term.text").alias("p"),
+                "o_kind", F.col("o_term.text").alias("o"), F.col("o_term.lang").alias("o_lang"), "o_dt", "g")
     )
 
 
@@ -271,5 +280,12 @@ def encode_terms(q: DataFrame, existing: Encoded | None = None) -> tuple[DataFra
     reads them again."""
     checkpoint_dir(q.sparkSession)
     dictionaries = {k: v.checkpoint() for k, v in extend_dictionaries(q, existing).items()}
-    encoded_quads = encode_quads(q, dictionaries)
+    if existing is None:
+        encoded_quads = encode_quads(q, dictionaries)
+    else:
+        # Merged loads may hold a term twice; its smallest id stands for it.
+        single = {k: d.groupBy(*[c for c in d.columns if c != "id"]).agg(F.min("id").alias("id")) for k, d in dictionaries.items()}
+        encoded_quads = encode_quads(q, single)
+    # The layout below reads these ids too, so the joins run once.
+    encoded_quads = encoded_quads.checkpoint()
     return encoded_quads, encoded_tables(encoded_quads, dictionaries)

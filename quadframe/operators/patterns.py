@@ -151,7 +151,8 @@ def _split_join(a: DataFrame, b: DataFrame, v: str, how: str, condition: Column
     if how == "left_anti":
         # A left row survives when it meets no compatible right row.
         s11 = _join(firm(a1), firm(b1), "left_anti", condition)
-        s1 = _join(s11, drop_v(b0), "left_anti", condition) if b0.columns != [v] else s11
+        # An unbound right row without other variables is compatible with every left row.
+        s1 = _join(s11, drop_v(b0 if condition is not None or b0.columns != [v] else b0.limit(1)), "left_anti", condition)
         s0 = _join(a0, drop_v(b), "left_anti", condition)
         return s1.unionByName(s0.select(*a.columns))
     inner = "inner"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .lookup import lookup_side
+from .encoding import Encoded, with_terms
 
 STATEMENTS_VIEW = "statements"
 N3_VIEW = "statements_n3"
@@ -72,65 +72,25 @@ def n3_view(q: DataFrame, register: bool = True) -> DataFrame:
     return out
 
 
-def _id_text(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("N"))
-
-
-def details_view(
-    triples: DataFrame,
-    resources: DataFrame,
-    bnodes: DataFrame,
-    literals: DataFrame,
-    register: bool = True,
-) -> DataFrame:
-    """The statement-details layout over an encoded store.
-
-    Each dictionary is joined once per position it serves, on unique ids.
-    The predicates in use form a small table that is broadcast behind a size
-    check, so a hot predicate is never one shuffle key; subject and object
-    lookups are shuffled joins unless AQE finds a dictionary small.
-    """
-    t = triples.alias("t")
-    rs = resources.select(F.col("id").alias("rs_id"), F.col("uri").alias("rs_uri"))
-    pred_ids = triples.select(F.col("p_uri").alias("id")).distinct()
-    rp = lookup_side(resources.join(pred_ids, "id", "left_semi").select(
-        F.col("id").alias("rp_id"), F.col("uri").alias("rp_uri")
-    ))
-    ro = resources.select(F.col("id").alias("ro_id"), F.col("uri").alias("ro_uri"))
-    bs = bnodes.select(F.col("id").alias("bs_id"), F.col("name").alias("bs_name"))
-    bo = bnodes.select(F.col("id").alias("bo_id"), F.col("name").alias("bo_name"))
-    lo = literals.select(
-        F.col("id").alias("lo_id"), F.col("val").alias("lo_val"), F.col("language").alias("lo_lang"),
-        F.col("datatype").alias("lo_dt"),
-    )
-    j = (
-        t.join(rs, F.col("t.s_uri") == rs.rs_id, "left")
-        .join(bs, F.col("t.s_blank") == bs.bs_id, "left")
-        .join(rp, F.col("t.p_uri") == rp.rp_id, "left")
-        .join(ro, F.col("t.o_uri") == ro.ro_id, "left")
-        .join(bo, F.col("t.o_blank") == bo.bo_id, "left")
-        .join(lo, F.col("t.o_literal") == lo.lo_id, "left")
-    )
-    lit_text = F.concat(
-        F.col("lo_val"),
-        F.when(F.col("lo_lang").isNotNull(), F.concat(F.lit("@"), F.col("lo_lang")))
-        .when(F.col("lo_dt").isNotNull(), F.concat(F.lit("^"), F.col("lo_dt").cast("string")))
-        .otherwise(F.lit("")),
-    )
-    out = j.select(
-        F.col("t.id").cast("long").alias("stid"),
-        F.concat_ws(",", _id_text(F.col("t.s_uri")), _id_text(F.col("t.s_blank"))).alias("sid"),
-        F.col("t.p_uri").cast("long").alias("pid"),
-        F.concat_ws(",", _id_text(F.col("t.o_uri")), _id_text(F.col("t.o_blank")), _id_text(F.col("t.o_literal"))).alias(
-            "oid"
-        ),
-        F.col("t.c_uri").cast("long").alias("cid"),
-        F.coalesce(F.col("rs_uri"), F.col("bs_name")).alias("subj"),
-        F.col("rp_uri").alias("pred"),
-        F.when(F.col("t.o_uri").isNotNull(), F.col("ro_uri"))
-        .when(F.col("t.o_blank").isNotNull(), F.col("bo_name"))
-        .otherwise(lit_text)
-        .alias("obj"),
+def details_view(encoded: Encoded, register: bool = True) -> DataFrame:
+    """An encoded store with its ids next to the decoded text, one row per statement.
+
+    Ids of one position are listed by kind, with ``N`` for the kinds that do not
+    apply. A literal's text is followed by ``@`` and its language, or by ``^`` and
+    the id of its datatype."""
+    def ids(columns: list[str]) -> Column:
+        return F.array_join(F.array(*[F.col(c).cast("string") for c in columns]), ",", "N")
+
+    note = F.coalesce(F.concat(F.lit("@"), "o_term.lang"), F.concat(F.lit("^"), F.col("o_term.datatype").cast("string")), F.lit(""))
+    out = with_terms(encoded).select(
+        F.col("id").cast("long").alias("stid"),
+        ids(["s_uri", "s_blank"]).alias("sid"),
+        F.col("p_uri").cast("long").alias("pid"),
+        ids(["o_uri", "o_blank", "o_literal"]).alias("oid"),
+        F.col("c_uri").cast("long").alias("cid"),
+        F.col("s_term.text").alias("subj"),
+        F.col("p_term.text").alias("pred"),
+        F.concat("o_term.text", note).alias("obj"),
     )
     if register:
         out.createOrReplaceTempView(DETAILS_VIEW)

@@ -37,21 +37,23 @@ def org_work_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     named = orgs.join(names, "o").groupBy("o").agg(F.count_distinct("name").cast("long").alias("name_count"))
     members = _pairs(q, DEF + "memberOf", "a", "o")
-    authored = _pairs(q, DEF + "authoredBy", "w", "a")
+    # A work is an IRI or a blank node, so its kind belongs to its name.
+    work = F.struct("s_kind", "s").alias("w")
+    authored = q.where((F.col("p") == DEF + "authoredBy") & (F.col("o_kind") == IRI)).select(work, F.col("o").alias("a"))
     org_works = members.join(authored, "a").select("o", "w").distinct()
     page = F.struct(F.lit("literal").alias("kind"), F.col("o").alias("value"), F.col("o_lang").alias("lang"),
                     F.col("o_dt").alias("datatype"))
     pages = (
-        q.where((F.col("p") == DEF + "pages") & (F.col("s_kind") == IRI) & (F.col("o_kind") == "literal"))
-        .select(F.col("s").alias("w"), F.col("o"), F.col("o_lang"), F.col("o_dt"))
+        q.where((F.col("p") == DEF + "pages") & (F.col("o_kind") == "literal"))
+        .select(work, F.col("o"), F.col("o_lang"), F.col("o_dt"))
         .where(vf.valid_integer(page))
         .select("w", "o", "o_dt")
         .distinct()
         .groupBy("w")
-        .agg(F.sum(F.col("o").cast("long")).alias("work_pages"))
+        .agg(F.sum(F.col("o").try_cast("decimal(28,0)")).alias("work_pages"))
     )
     per_org = org_works.join(pages, "w", "left").groupBy("o").agg(
-        F.count(F.lit(1)).cast("long").alias("works"), F.sum("work_pages").cast("long").alias("pages")
+        F.count(F.lit(1)).cast("long").alias("works"), F.sum("work_pages").try_cast("long").alias("pages")
     )
     return named.join(per_org, "o", "left").select(
         "o", "name_count", F.coalesce(F.col("works"), F.lit(0).cast("long")).alias("works"), "pages"
@@ -63,11 +65,11 @@ ORG_WORK_COUNTS_SQL = with_store(f"""
            AND o = '{DEF}Organization'),
 named AS (SELECT orgs.o, count(DISTINCT (st.o_kind, st.o, st.o_lang, st.o_dt)) AS name_count
           FROM orgs JOIN store st ON st.s = orgs.o AND st.s_kind = 'iri' AND st.p = '{DEF}name' GROUP BY orgs.o),
-org_works AS (SELECT DISTINCT m.o AS o, a.s AS w FROM store m JOIN store a ON a.o = m.s
+org_works AS (SELECT DISTINCT m.o AS o, (a.s_kind, a.s) AS w FROM store m JOIN store a ON a.o = m.s
               WHERE m.p = '{DEF}memberOf' AND m.s_kind = 'iri' AND m.o_kind = 'iri'
-                AND a.p = '{DEF}authoredBy' AND a.s_kind = 'iri' AND a.o_kind = 'iri'),
-pages AS (SELECT w, sum(CAST(v AS BIGINT)) AS work_pages FROM (
-            SELECT DISTINCT s AS w, o AS v FROM store WHERE p = '{DEF}pages' AND s_kind = 'iri'
+                AND a.p = '{DEF}authoredBy' AND a.o_kind = 'iri'),
+pages AS (SELECT w, sum(TRY_CAST(v AS DECIMAL(28,0))) AS work_pages FROM (
+            SELECT DISTINCT (s_kind, s) AS w, o AS v FROM store WHERE p = '{DEF}pages'
               AND o_kind = 'literal' AND o_dt = 'http://www.w3.org/2001/XMLSchema#integer'
               AND regexp_matches(o, '^[+-]?[0-9]+$')) GROUP BY w),
 per_org AS (SELECT ow.o, count(*) AS works, sum(work_pages) AS pages FROM org_works ow

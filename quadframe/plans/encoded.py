@@ -38,7 +38,6 @@ def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the store: write the five encoded tables, return each quad with its ids."""
     q = store(spark, data_dir).checkpoint()
     encoded_quads, tables_ = enc.encode_terms(q)
-    encoded_quads = encoded_quads.checkpoint()
     write_encoded(tables_, work_path(spark, "encoded"))
     return encoded_quads
 
@@ -64,7 +63,7 @@ def open_saved_dictionaries(spark: SparkSession, data_dir: str, path: str | None
     encoded tables only when missing (existing folders are never rewritten)."""
     from .store_updates import default_store_name
 
-    path = path or os.path.join(checkpoint_dir(spark), "quadframe-dictionaries", default_store_name(data_dir))
+    path = path or os.path.join(checkpoint_dir(spark), "quadframe-dictionaries", default_store_name(spark, data_dir))
     if not path_exists(spark, os.path.join(path, "_created")):
         existing = read_encoded(spark, data_dir)
         for name in DICTIONARIES:
@@ -109,7 +108,7 @@ def encode_terms_over_batches(spark: SparkSession, data_dir: str, rounds: int =
         from .store_updates import default_store_name
 
         state_path = os.path.join(checkpoint_dir(spark), "quadframe-batch-dictionaries",
-                                  f"{default_store_name(data_dir)}_r{rounds}")
+                                  f"{default_store_name(spark, data_dir)}_r{rounds}")
     batches = read_table(spark, data_dir, "quad_batches")
     rejected = rejected_batches(batches).select("batch_id")
     good = batches.join(rejected, "batch_id", "left_anti")
@@ -190,36 +189,7 @@ def decode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.decode(read_encoded(spark, data_dir))
 
 
-DECODE_TERMS_SQL = """
-SELECT t.id AS statement_id, CASE WHEN t.s_uri IS NOT NULL THEN 'iri' ELSE 'blank' END AS s_kind,
-       coalesce(rs.uri, bs.name) AS s, rp.uri AS p,
-       CASE WHEN t.o_uri IS NOT NULL THEN 'iri' WHEN t.o_blank IS NOT NULL THEN 'blank' ELSE 'literal' END AS o_kind,
-       CASE WHEN t.o_uri IS NOT NULL THEN ro.uri WHEN t.o_blank IS NOT NULL THEN bo.name ELSE l.val END AS o,
-       l.language AS o_lang, rd.uri AS o_dt, c.uri AS g
-FROM enc_triples t
-LEFT JOIN enc_resources rs ON rs.id = t.s_uri LEFT JOIN enc_bnodes bs ON bs.id = t.s_blank
-JOIN enc_resources rp ON rp.id = t.p_uri
-LEFT JOIN enc_resources ro ON ro.id = t.o_uri LEFT JOIN enc_bnodes bo ON bo.id = t.o_blank
-LEFT JOIN enc_literals l ON l.id = t.o_literal LEFT JOIN enc_resources rd ON rd.id = l.datatype
-LEFT JOIN enc_contexts c ON c.id = t.c_uri"""
-
-
 def details_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement-details layout of the encoded store, registered as view ``statement_details``."""
     e = read_encoded(spark, data_dir)
-    return views.details_view(e.triples, e.resources, e.bnodes, e.literals)
-
-
-DETAILS_VIEW_SQL = """
-SELECT t.id AS stid, coalesce(CAST(t.s_uri AS VARCHAR), 'N') || ',' || coalesce(CAST(t.s_blank AS VARCHAR), 'N') AS sid,
-       t.p_uri AS pid,
-       coalesce(CAST(t.o_uri AS VARCHAR), 'N') || ',' || coalesce(CAST(t.o_blank AS VARCHAR), 'N') || ','
-         || coalesce(CAST(t.o_literal AS VARCHAR), 'N') AS oid,
-       t.c_uri AS cid, coalesce(rs.uri, bs.name) AS subj, rp.uri AS pred,
-       CASE WHEN t.o_uri IS NOT NULL THEN ro.uri WHEN t.o_blank IS NOT NULL THEN bo.name
-            ELSE l.val || coalesce('@' || l.language, '^' || CAST(l.datatype AS VARCHAR), '') END AS obj
-FROM enc_triples t
-LEFT JOIN enc_resources rs ON rs.id = t.s_uri LEFT JOIN enc_bnodes bs ON bs.id = t.s_blank
-LEFT JOIN enc_resources rp ON rp.id = t.p_uri
-LEFT JOIN enc_resources ro ON ro.id = t.o_uri LEFT JOIN enc_bnodes bo ON bo.id = t.o_blank
-LEFT JOIN enc_literals l ON l.id = t.o_literal"""
+    return views.details_view(e)

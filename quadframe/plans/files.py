@@ -131,8 +131,10 @@ def _export_results(spark: SparkSession, data_dir: str, fmt: str, line_sep: str
 def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star-pattern bindings as SPARQL CSV (bare values, CRLF lines, header per file);
     returns the records without the header lines."""
-    records, _ = _export_results(spark, data_dir, "csv", "\r\n")
-    return records.where(F.col("record") != F.lit("w,title,date"))
+    b = join_star_pattern(spark, data_dir)
+    rs.write_results(b, work_path(spark, "results_csv"), "csv")
+    # A quoted field may hold line ends, so lines read back would not be records.
+    return rs.csv_records(b)
 
 
 def export_results_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,9 +243,9 @@ def numeric_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
         "w",
         "s",
         vf.sparql_abs(v).try_cast(out).alias("abs_v"),
-        vf.sparql_ceil(v).try_cast(out).alias("ceil_v"),
-        vf.sparql_floor(v).try_cast(out).alias("floor_v"),
-        vf.sparql_round(v).try_cast(out).alias("round_v"),
+        vf.sparql_ceil(F.col("s")).try_cast(out).alias("ceil_v"),
+        vf.sparql_floor(F.col("s")).try_cast(out).alias("floor_v"),
+        vf.sparql_round(F.col("s")).try_cast(out).alias("round_v"),
     )
 
 

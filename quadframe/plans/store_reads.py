@@ -125,13 +125,15 @@ SIZE_PER_GRAPH_SQL = with_store("SELECT g, count(*) AS quads FROM store GROUP BY
 def _saved_store(spark: SparkSession, data_dir: str, name: str | None) -> DataFrame:
     from .store_updates import default_store_name
 
-    return _create_table(spark, name or default_store_name(data_dir), read_table(spark, data_dir, "quads"))
+    return _create_table(spark, name or default_store_name(spark, data_dir), read_table(spark, data_dir, "quads"))
 
 
 def position_stats(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rows and exact distinct terms per indexed position, after refreshing the
-    saved store table's column statistics (created from the dump if missing)."""
-    return stats.position_stats(_saved_store(spark, data_dir, table))
+    saved store table's column statistics (created from the dump if missing).
+    The counts come from the dump as it is now."""
+    _saved_store(spark, data_dir, table)
+    return stats.position_stats(store(spark, data_dir))
 
 
 POSITION_STATS_SQL = with_store("""

@@ -19,7 +19,7 @@ from .. import tables
 from ..operators import setops, views
 from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
-from ..session import work_path
+from ..session import qualified, work_path
 from ..terms import QUAD_COLUMNS
 from .inputs import read_table, store, with_store
 
@@ -28,9 +28,9 @@ PEOPLE_GRAPH = "http://data.example.net/graph/people"
 CATALOG_GRAPH = "http://data.example.net/graph/catalog"
 
 
-def default_store_name(data_dir: str) -> str:
+def default_store_name(spark: SparkSession, data_dir: str) -> str:
     """A stable table name for the store made from one data folder."""
-    return "quad_store_" + hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return "quad_store_" + hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
 
 
 def live_store(spark: SparkSession, data_dir: str, purpose: str) -> str:
@@ -38,7 +38,7 @@ def live_store(spark: SparkSession, data_dir: str, purpose: str) -> str:
     dump on first use and reused afterwards (appends are idempotent, so rerunning
     a job adds nothing). Each purpose has its own table, so feeds, file imports
     and streams do not change what the others report."""
-    name = f"{default_store_name(data_dir)}_{purpose}"
+    name = f"{default_store_name(spark, data_dir)}_{purpose}"
     tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
     return name
 
@@ -121,7 +121,7 @@ DROP_GRAPH_SQL = with_store(f"SELECT * FROM store WHERE g IS NULL OR g <> '{CATA
 
 def create_store_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Open the saved store, creating it from the dump only when it is missing."""
-    return tables.create_store_table(spark, name or default_store_name(data_dir), read_table(spark, data_dir, "quads"))
+    return tables.create_store_table(spark, name or default_store_name(spark, data_dir), read_table(spark, data_dir, "quads"))
 
 
 CREATE_STORE_TABLE_SQL = with_store("SELECT * FROM store")

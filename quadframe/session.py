@@ -92,6 +92,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, the same wherever the driver was started."""
+    fs, p = _file_status(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``, by name; none if it is missing."""
+    fs, p = _file_status(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(f.getPath().toString() for f in found if f.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """An empty file."""
+    fs, p = _file_status(spark, path)
+    fs.create(p, True).close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, p = _file_status(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
@@ -119,25 +138,23 @@ def ship_to_executors(spark: SparkSession) -> None:
     """Make this package importable in Spark's Python workers, once per context.
 
     Jobs that run Python in tasks (document parsing, result framing) need the
-    package on the executors. When it is not installed there, it is zipped
-    into the shared checkpoint folder and added with ``addPyFile``, the same
-    as passing it to ``--py-files``."""
+    package on the executors. Where it is not installed, the driver zips it
+    and ``addPyFile`` sends it, the same as passing it to ``--py-files``."""
+    import importlib.util
     import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), "quadframe-lib", uuid.uuid4().hex[:12], "quadframe.zip")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("pass the package to the cluster with --py-files")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as z:
-        for root, _, files in os.walk(package):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(local)
+    name = os.path.basename(package)
+    if not sc.parallelize([name], 1).map(lambda n: importlib.util.find_spec(n) is not None).first():
+        archive = os.path.join(tempfile.mkdtemp(prefix="quadframe-lib-"), "quadframe.zip")
+        with zipfile.ZipFile(archive, "w") as z:
+            for root, _, files in os.walk(package):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(root, f)
+                        z.write(full, os.path.relpath(full, os.path.dirname(package)))
+        sc.addPyFile(archive)
     _SHIPPED.add(id(sc))

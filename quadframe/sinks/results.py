@@ -157,20 +157,22 @@ def write_framed(records: DataFrame, path: str, header: str, footer: str = "", s
 
     def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = True
+        yield pd.DataFrame({"record": [header]})
         for pdf in batches:
-            if first and len(pdf):
-                out = pdf["record"].copy()
-                if separator:
-                    out.iloc[1:] = separator + out.iloc[1:]
-                yield pd.DataFrame({"record": [header]})
-                yield pd.DataFrame({"record": out})
-                first = False
-            elif len(pdf):
-                yield pd.DataFrame({"record": (separator + pdf["record"]) if separator else pdf["record"]})
-        if not first and footer:
+            out = pdf["record"].copy()
+            if separator:
+                out.iloc[int(first):] = separator + out.iloc[int(first):]
+            first = first and not len(pdf)
+            yield pd.DataFrame({"record": out})
+        if footer:
             yield pd.DataFrame({"record": [footer]})
 
-    framed = records.select("record").mapInPandas(frame, "record string")
+    if records.isEmpty():
+        # No rows may mean no partitions; one file still has to be a document.
+        lines = [(line,) for line in (header, footer) if line]
+        framed = records.sparkSession.createDataFrame(lines, "record string").coalesce(1)
+    else:
+        framed = records.select("record").mapInPandas(frame, "record string")
     framed.write.mode(mode).option("lineSep", line_sep).text(path)
 
 

@@ -26,6 +26,9 @@ PARSED_SCHEMA = (
     "o_lang string, o_dt string, g string"
 )
 
+#: Rows after which a task passes on what it has parsed.
+ROWS_AT_ONCE = 10_000
+
 # File extensions (lower case) of each syntax.
 SYNTAX_BY_EXTENSION = {".ttl": "turtle", ".rdf": "rdfxml", ".xml": "rdfxml", ".nt": "ntriples", ".nq": "nquads"}
 
@@ -63,7 +66,7 @@ def _parse_one(path: str, content: str, syntax: str | None, base: str | None) ->
         else:
             raise ValueError(f"no document syntax for {path!r}")
     except (ValueError, RecursionError) as exc:
-        return [(path, str(exc)[:500] or type(exc).__name__) + (None,) * 8]
+        return [(path, str(exc) or type(exc).__name__) + (None,) * 8]
     return [
         (path, None, s[0], s[1], p[1], o[0], o[1], o[2], o[3], None)
         for s, p, o in triples
@@ -86,6 +89,9 @@ def parse_documents(docs: DataFrame, path_col: str = "path", content_col: str =
             rows: list[tuple] = []
             for path, content, syntax in zip(pdf["path"], pdf["content"], pdf["syntax"]):
                 rows.extend(_parse_one(path, content, syntax, base))
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=cols)
+                    rows = []
             yield pd.DataFrame(rows, columns=cols)
 
     return staged.mapInPandas(run, PARSED_SCHEMA)

@@ -23,9 +23,19 @@ from ..terms import QUAD_COLUMNS
 # Term grammars of N-Triples 1.1 / N-Quads 1.1, written as Java regular
 # expressions. Possessive quantifiers keep very long literals from
 # exhausting the regex engine's stack.
-_UCHAR = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
+# Escapes name characters only: no surrogates, nothing above U+10FFFF.
+_UCHAR = (
+    r"\\u(?![Dd][89A-Fa-f])[0-9A-Fa-f]{4}"
+    r"|\\U(?:0000(?![Dd][89A-Fa-f])|000[1-9A-Fa-f]|0010)[0-9A-Fa-f]{4}"
+)
+# The grammar's character classes for labels.
+_LABEL_START = (
+    r"A-Za-z_:\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
+    r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}0-9"
+)
+_LABEL = _LABEL_START + r"\-\u00B7\u0300-\u036F\u203F\u2040"
 IRIREF = r"<(?:[^\x00-\x20<>\"{}|^`\\]++|" + _UCHAR + r")*+>"
-BLANK_LABEL = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_\-.·]*[\p{L}\p{N}_\-·])?"
+BLANK_LABEL = f"_:[{_LABEL_START}](?:[{_LABEL}.]*[{_LABEL}])?"
 STRING = r"\"(?:[^\"\\\n\r]++|\\[tbnrf\"'\\]|" + _UCHAR + r")*+\""
 LANGTAG = r"@[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
 LITERAL = STRING + r"(?:" + LANGTAG + r"|\^\^" + IRIREF + r")?"
@@ -39,11 +49,11 @@ def statement_pattern(with_graph: bool) -> str:
     """A whole statement line; groups 1-3 (and 4 for N-Quads) are the terms."""
     graph = f"(?:({IRIREF}){_WS}*+)?" if with_graph else ""
     return (
-        f"^{_WS}*+({SUBJECT}){_WS}*+({IRIREF}){_WS}*+({OBJECT}){_WS}*+{graph}\\.{_WS}*+(?:#.*)?$"
+        f"^{_WS}*+({SUBJECT}){_WS}*+({IRIREF}){_WS}*+({OBJECT}){_WS}*+{graph}\\.{_WS}*+(?:#[^\r\n]*+)?\\z"
     )
 
 
-IGNORABLE = r"^[ \t]*(?:#.*)?$"
+IGNORABLE = r"^[ \t]*+(?:#[^\r\n]*+)?\z"
 
 
 _ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|(.))", re.S)
@@ -138,7 +148,7 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
     if syntax is not None and syntax not in forced:
         raise ValueError(f"not a line syntax: {syntax!r}")
     ext = F.lit(forced[syntax]) if syntax else F.lower(F.regexp_extract(file, r"(\.[^./]*)$", 1))
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     nt = statement_pattern(False)
     nq = statement_pattern(True)
     staged = lines.select(

@@ -10,8 +10,10 @@ reification by ``rdf:ID`` on a property. Ill-formed XML or RDF raises
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from collections.abc import Callable
+from xml.sax.saxutils import escape
 
 from ..terms import RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE
 from .iri import resolve
@@ -24,6 +26,11 @@ XML_LITERAL = RDF + "XMLLiteral"
 
 # Attributes with a syntactic meaning in RDF/XML, never property attributes.
 _SYNTAX_ATTRS = {RDF + n for n in ("about", "ID", "nodeID", "resource", "datatype", "parseType", "bagID", "aboutEach")}
+# Names that node elements and property elements may not have.
+_NOT_PROPERTIES = {RDF + n for n in ("Description", "RDF", "ID", "about", "parseType", "resource", "nodeID", "datatype",
+                                     "bagID", "aboutEach", "aboutEachPrefix")}
+_NOT_NODES = (_NOT_PROPERTIES - {RDF + "Description"}) | {RDF + "li"}
+_NCNAME = re.compile(r"[^\W\d][\w.\-\u00b7]*\Z")
 
 
 def _name(tag: str) -> str:
@@ -38,12 +45,36 @@ class _Reader:
         self.blank = blank
         self.fresh = 0
         self.out: list[Triple] = []
+        self.ids: set[str] = set()
         self.doc_base = base
 
     def new_blank(self) -> Term:
         self.fresh += 1
         return ("blank", self.blank(f"-{self.fresh}"), None, None)
 
+    def attributes(self, e: ET.Element) -> dict[str, str]:
+        """Attributes by full name; raises for those that RDF/XML forbids."""
+        a = {_name(k): v for k, v in e.attrib.items() if not k.startswith(f"{{{XML_NS}}}")}
+        if a.keys() & {RDF + n for n in ("aboutEach", "aboutEachPrefix", "bagID", "li", "Description", "RDF")}:
+            raise ValueError("an attribute that RDF/XML does not allow")
+        for name in ("ID", "nodeID"):
+            if RDF + name in a and not _NCNAME.match(a[RDF + name]):
+                raise ValueError(f"rdf:{name} {a[RDF + name]!r} is no name")
+        return a
+
+    def named(self, base: str, name: str) -> Term:
+        """The IRI of an rdf:ID, which a document may use once."""
+        iri = resolve(base, "#" + name)
+        if iri in self.ids:
+            raise ValueError(f"rdf:ID {name!r} occurs twice")
+        self.ids.add(iri)
+        return ("iri", iri, None, None)
+
+    @staticmethod
+    def no_text(e: ET.Element) -> None:
+        if (e.text or "").strip() or any((c.tail or "").strip() for c in e):
+            raise ValueError(f"text between the elements of {e.tag}")
+
     def emit(self, s: Term, p: str, o: Term) -> None:
         self.out.append((s, ("iri", p, None, None), o))
 
@@ -56,16 +87,23 @@ class _Reader:
 
     def node(self, e: ET.Element, base: str, lang: str | None) -> Term:
         base, lang = self.scope(e, base, lang)
-        a = {_name(k): v for k, v in e.attrib.items() if not k.startswith(f"{{{XML_NS}}}")}
+        a = self.attributes(e)
+        if sum(RDF + n in a for n in ("about", "ID", "nodeID")) > 1:
+            raise ValueError("a node element takes one of rdf:about, rdf:ID and rdf:nodeID")
+        if a.keys() & {RDF + n for n in ("resource", "datatype", "parseType")}:
+            raise ValueError("a node element takes no property syntax")
+        self.no_text(e)
         if RDF + "about" in a:
             subject: Term = ("iri", resolve(base, a[RDF + "about"]), None, None)
         elif RDF + "ID" in a:
-            subject = ("iri", resolve(base, "#" + a[RDF + "ID"]), None, None)
+            subject = self.named(base, a[RDF + "ID"])
         elif RDF + "nodeID" in a:
             subject = ("blank", self.blank(a[RDF + "nodeID"]), None, None)
         else:
             subject = self.new_blank()
         tag = _name(e.tag)
+        if tag in _NOT_NODES:
+            raise ValueError(f"{tag} is no node element")
         if tag != RDF + "Description":
             self.emit(subject, RDF_TYPE, ("iri", tag, None, None))
         self.property_attributes(subject, a, base, lang)
@@ -86,21 +124,26 @@ class _Reader:
     def property(self, subject: Term, e: ET.Element, base: str, lang: str | None, li: int) -> int:
         base, lang = self.scope(e, base, lang)
         pred = _name(e.tag)
+        if pred in _NOT_PROPERTIES:
+            raise ValueError(f"{pred} is no property element")
         if pred == RDF + "li":
             li += 1
             pred = f"{RDF}_{li}"
-        a = {_name(k): v for k, v in e.attrib.items() if not k.startswith(f"{{{XML_NS}}}")}
+        a = self.attributes(e)
         parse_type = a.get(RDF + "parseType")
         children = list(e)
         if parse_type == "Resource":
+            self.no_text(e)
             obj = self.new_blank()
             inner = 0
             for c in children:
                 inner = self.property(obj, c, base, lang, inner)
-        elif parse_type == "Literal":
-            text = (e.text or "") + "".join(ET.tostring(c, encoding="unicode") for c in children)
+        elif parse_type is not None and parse_type != "Collection":
+            # Any other parseType counts as Literal.
+            text = escape(e.text or "") + "".join(ET.tostring(c, encoding="unicode") for c in children)
             obj = ("literal", text, None, XML_LITERAL)
         elif parse_type == "Collection":
+            self.no_text(e)
             items = [self.node(c, base, lang) for c in children]
             obj = ("iri", RDF_NIL, None, None)
             for item in reversed(items):
@@ -108,10 +151,9 @@ class _Reader:
                 self.emit(cell, RDF_FIRST, item)
                 self.emit(cell, RDF_REST, obj)
                 obj = cell
-        elif parse_type is not None:
-            raise ValueError(f"unsupported parseType {parse_type!r}")
         elif children:
-            if len(children) != 1 or (e.text or "").strip():
+            self.no_text(e)
+            if len(children) != 1:
                 raise ValueError(f"property {pred} must hold exactly one node element")
             obj = self.node(children[0], base, lang)
         elif RDF + "resource" in a or RDF + "nodeID" in a or self._has_property_attrs(a):
@@ -128,7 +170,7 @@ class _Reader:
             obj = ("literal", e.text or "", lang, None)
         self.emit(subject, pred, obj)
         if RDF + "ID" in a:
-            stmt: Term = ("iri", resolve(base, "#" + a[RDF + "ID"]), None, None)
+            stmt = self.named(base, a[RDF + "ID"])
             self.emit(stmt, RDF_TYPE, ("iri", RDF + "Statement", None, None))
             self.emit(stmt, RDF + "subject", subject)
             self.emit(stmt, RDF + "predicate", ("iri", pred, None, None))
@@ -151,6 +193,7 @@ def parse_rdfxml(text: str, base: str, blank: Callable[[str], str] = lambda labe
     reader = _Reader(base, blank)
     base, lang = reader.scope(root, base, None)
     if _name(root.tag) == RDF + "RDF":
+        reader.no_text(root)
         for child in root:
             reader.node(child, base, lang)
     else:

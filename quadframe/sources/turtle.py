@@ -56,7 +56,10 @@ _ECHARS = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'":
 def _unescape(text: str) -> str:
     def one(m: re.Match) -> str:
         if m.group(1) or m.group(2):
-            return chr(int(m.group(1) or m.group(2), 16))
+            code = int(m.group(1) or m.group(2), 16)
+            if 0xD800 <= code <= 0xDFFF or code > 0x10FFFF:
+                raise ValueError(f"escape {m.group()} names no character")
+            return chr(code)
         if m.group(3) in _ECHARS:
             return _ECHARS[m.group(3)]
         raise ValueError(f"bad escape \\{m.group(3)}")

@@ -14,16 +14,19 @@ with millions of members, is still split across many files.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.setops import present_in_store, require_valid
 from .operators.validate import store_of, violations_column
-from .session import checkpoint_dir, path_exists
+from .session import checkpoint_dir, folders_in, path_exists, write_marker
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA
 
 SORT_KEY = ["p", "s", "o"]
+#: Marks the folder of a store that was dropped.
+DROPPED = "_DROPPED"
 
 # Largest de-duplicated batch (in rows) that ``append_new`` broadcasts to probe
 # the store without shuffling it; larger batches use a shuffled anti-join.
@@ -65,20 +68,31 @@ def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location
                        refresh_statistics: bool = True) -> DataFrame:
     """Open the store ``name``, creating it from a quad dump only when it is missing.
 
-    When created, it holds the distinct valid rows of the dump. An existing
-    table (in the catalog, or files already at ``location``) is never
-    written or removed. Statistics are refreshed either way unless
+    When created, it holds the distinct valid rows of the dump, in a new folder
+    under ``location``. An existing table (in the catalog, or a finished folder
+    there) is never written or removed; what a failed write or a dropped table
+    left behind does not count. Statistics are refreshed either way unless
     ``refresh_statistics`` is off (for callers that only append)."""
     location = location or table_location(spark, name)
     if not table_exists(spark, name):
-        if not path_exists(spark, location):
-            save_quads(store_of(dump), location, mode="errorifexists")
-        register_table(spark, name, location)
+        folder = _current_folder(spark, location)
+        if folder is None:
+            folder = os.path.join(location, f"store-{uuid.uuid4().hex[:12]}")
+            save_quads(store_of(dump), folder)
+        register_table(spark, name, folder)
     if refresh_statistics:
         analyze(spark, name)
     return spark.table(name)
 
 
+def _current_folder(spark: SparkSession, location: str) -> str | None:
+    """The folder of a finished store that was not dropped."""
+    for folder in folders_in(spark, location):
+        if path_exists(spark, os.path.join(folder, "_SUCCESS")) and not path_exists(spark, os.path.join(folder, DROPPED)):
+            return folder
+    return None
+
+
 def load_quads(spark: SparkSession, name: str, create_from: DataFrame | None = None) -> DataFrame:
     """Read a saved store, seeing rows appended by other sessions or streams.
     With ``create_from``, a missing table is first created from that dump."""
@@ -122,7 +136,12 @@ def clear_store(spark: SparkSession, name: str, drop: bool = False, views: tuple
         for v in views:
             spark.catalog.dropTempView(v)
             spark.sql(f"DROP VIEW IF EXISTS {v}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if table_exists(spark, name):
+            # Dropping an external table keeps its files, so they are emptied and marked first.
+            folder = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+            clear_store(spark, name)
+            write_marker(spark, os.path.join(folder, DROPPED))
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
         return
     empty = spark.createDataFrame([], QUAD_SCHEMA)
     empty.write.insertInto(name, overwrite=True)
