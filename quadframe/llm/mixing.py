@@ -159,6 +159,8 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = WEIGHTS, mix_size
     rated = (
         rows.drop("source").join(targets.join(tilts, "source_key", "left"), "source_key")
         .withColumns({"rate": rate.cast("long"), "part": F.pmod(F.xxhash64("doc_id", "size"), parts)})
+        # Dealt by part as well, or a large source would be rounded by one task.
+        .repartition("source_key", "part")
     )
     # Rounding the running sum of rates, longest documents first, keeps the
     # error of a part below the length of its longest document.
