@@ -28,6 +28,8 @@ LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.2
 #: A block that more than this share of a host's pages repeat is removed.
 MOST_REPEATED = 0.5
+#: Tasks that share the pages of one host.
+HOST_SHARES = 64
 BLOCK_CHARS = 1 << 22
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -201,5 +203,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return keyed.join(style_tree(keyed), "host", "left").select("page_id", "url", "html", "nodes", "contents").mapInPandas(
+    # A host may have a large part of all pages, so each of its shares gets a copy of the host's few low nodes.
+    shared = keyed.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    tree = style_tree(keyed).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    return shared.join(tree, ["host", "share"], "left").select("page_id", "url", "html", "nodes", "contents").mapInPandas(
         extract, f"page_id {id_type}, url string, text string")
