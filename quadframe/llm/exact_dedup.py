@@ -49,11 +49,14 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     dealt = (
         rows.join(F.broadcast(frequent), "digest", "left")
         .withColumn("share", F.coalesce(F.pmod(F.xxhash64("doc_id", "n_chars"), "shares"), F.lit(0)))
-        .repartitionByRange("body", "share")
+        # Spark sends samples of the range keys to the driver, so these are short;
+        # the window below compares the whole texts.
+        .withColumn("head", F.substring("body", 1, 64))
+        .repartitionByRange("head", "digest", "share")
     )
 
     order = [F.desc("n_chars"), F.asc_nulls_last("doc_id")]
-    neighbours = Window.partitionBy("body", "share").orderBy(*order)
+    neighbours = Window.partitionBy("head", "digest", "share", "body").orderBy(*order)
     whole = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sorted_rows = dealt.select(
         "doc_id",
