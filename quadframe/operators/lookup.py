@@ -1,27 +1,20 @@
-"""Broadcasting a lookup table only behind a size check.
+"""Small tables that the store is joined with.
 
-A join between the store and a small table (probes, a node list, rejected
-batch ids, the predicates in use) would otherwise be planned from static
-size estimates; when it is shuffled, a value holding a large share of the
-store (a hot subject, predicate or batch) lands on one task. Here the small
-side is materialised once, its rows counted, and it is broadcast only under
-a fixed bound; above it the join stays a shuffled join.
+Spark broadcasts a side of a join whose size it knows to be below
+``spark.sql.autoBroadcastJoinThreshold``. The size of a filtered or grouped
+table is only guessed, so the small side is written first: its files tell the
+size. A larger side is shuffled, and AQE splits its hot keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import work_path
 
-# Largest table (in rows) that is broadcast to every task.
-BROADCAST_LOOKUP_ROWS = 1_000_000
 
-
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``df`` checkpointed and marked for broadcast when it has at most
-    ``max_rows`` rows; otherwise returned as is for a shuffled join."""
-    checkpoint_dir(df.sparkSession)
-    small = df.checkpoint()
-    return F.broadcast(small) if small.count() <= max_rows else small
+def lookup_side(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet and read back, so that its size is known."""
+    path = work_path(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

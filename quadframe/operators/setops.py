@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS, null_safe_key
 from .lookup import lookup_side
 from .validate import is_valid, violations_column
@@ -43,42 +42,13 @@ def add_quads(q: DataFrame, new: DataFrame, validate: bool = True) -> DataFrame:
     return q.select(*QUAD_COLUMNS).unionByName(new).distinct()
 
 
-# Most distinct predicates of a probed batch that are pushed into the store scan.
-PRUNE_PREDICATES = 64
-
-
 def present_in_store(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of a small, de-duplicated ``batch`` that ``store`` already holds.
+    """Rows of ``batch`` that ``store`` already holds.
 
-    The batch is broadcast and the store streamed past it in a semi-join, so
-    the store is never shuffled. When the batch uses at most
-    ``PRUNE_PREDICATES`` predicates, the store scan is first limited to them;
-    on a store sorted by predicate this skips most row groups."""
+    A small batch whose size Spark knows is broadcast and the store streamed
+    past it, so the store is not shuffled."""
     store = store.select(*QUAD_COLUMNS)
-    preds = [r.p for r in batch.select("p").distinct().limit(PRUNE_PREDICATES + 1).collect()]
-    if len(preds) <= PRUNE_PREDICATES:
-        store = store.where(F.col("p").isin(preds))
-    return store.join(F.broadcast(batch), null_safe_key(store, batch, QUAD_COLUMNS), "left_semi")
-
-
-def add_small_batch(q: DataFrame, new: DataFrame, broadcast_rows: int, validate: bool = True) -> DataFrame:
-    """``add_quads`` for a store that is already a set, without shuffling it
-    when the batch is small.
-
-    The batch is validated, de-duplicated and checkpointed, and its size is
-    measured. At most ``broadcast_rows`` rows: the batch is broadcast, the
-    store streamed past it in a semi-join to find the rows it already holds,
-    and only the missing rows are appended to the store. Larger batches fall
-    back to ``add_quads``."""
-    new = new.select(*QUAD_COLUMNS)
-    if validate:
-        require_valid(new)
-    checkpoint_dir(new.sparkSession)
-    batch = new.distinct().checkpoint()
-    if batch.count() > broadcast_rows:
-        return add_quads(q, batch, validate=False)
-    store = q.select(*QUAD_COLUMNS)
-    return store.unionByName(batch.subtract(present_in_store(store, batch)))
+    return store.join(batch, null_safe_key(store, batch, QUAD_COLUMNS), "left_semi")
 
 
 def add_to_graph(q: DataFrame, new: DataFrame, graph: str, validate: bool = True) -> DataFrame:
@@ -89,7 +59,8 @@ def add_to_graph(q: DataFrame, new: DataFrame, graph: str, validate: bool = True
 
 def new_quads(q: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows of ``new`` not yet in ``q`` (exact, NULL-safe)."""
-    return new.select(*QUAD_COLUMNS).subtract(q.select(*QUAD_COLUMNS))
+    batch = lookup_side(new.select(*QUAD_COLUMNS).distinct())
+    return batch.subtract(present_in_store(q, batch))
 
 
 def remove_quads(q: DataFrame, gone: DataFrame) -> DataFrame:
@@ -100,7 +71,9 @@ def remove_quads(q: DataFrame, gone: DataFrame) -> DataFrame:
 
 def absent_statements(q: DataFrame, probes: DataFrame) -> DataFrame:
     """Rows of ``probes`` that the store does not hold."""
-    return probes.join(q.select(*QUAD_COLUMNS), null_safe_key(probes, q, QUAD_COLUMNS), "left_anti")
+    asked = lookup_side(probes)
+    found = present_in_store(q, asked).distinct()
+    return asked.join(found, null_safe_key(asked, found, QUAD_COLUMNS), "left_anti")
 
 
 def remove_from_graph(q: DataFrame, gone: DataFrame, graph: str) -> DataFrame:
@@ -117,9 +90,8 @@ def drop_graph(q: DataFrame, graph: str) -> DataFrame:
 def contains(q: DataFrame, probes: DataFrame, id_col: str = "probe_id") -> DataFrame:
     """For each probe row, whether the store holds exactly that quad.
 
-    The store is inner-joined with the probes (broadcast when a size check
-    allows, so the store is only streamed), and the matching probe ids are
-    then attached back to the probe table."""
+    The store is joined with the probes, which Spark broadcasts when they are
+    small, and the matching probe ids are then attached back to the probe table."""
     p = lookup_side(probes.select(id_col, *QUAD_COLUMNS))
     store = q.select(*QUAD_COLUMNS)
     hits = store.join(p, null_safe_key(store, p, QUAD_COLUMNS), "inner").select(p[id_col]).distinct()

@@ -4,14 +4,16 @@ dictionaries, encode a feed batch by batch, decode, and the details view."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
 from ..operators import views
-from ..session import checkpoint_dir, path_exists, work_path
-from ..terms import QUAD_COLUMNS
+from ..operators.lookup import lookup_side
+from ..session import checkpoint_dir, folders_in, path_exists, save_as
+from ..terms import QUAD_COLUMNS, null_safe_key
 from .inputs import read_table, store
 from .store_updates import rejected_batches
 
@@ -23,9 +25,10 @@ def read_encoded(spark: SparkSession, data_dir: str) -> enc.Encoded:
     return enc.Encoded(t["triples"], t["resources"], t["bnodes"], t["literals"], t["contexts"])
 
 
-def write_encoded(e: enc.Encoded, path: str) -> None:
+def save_encoded(e: enc.Encoded, prefix: str) -> None:
+    """Save the five tables as views ``prefix`` + '_triples', '_resources' and so on."""
     for name in ["triples"] + DICTIONARIES:
-        getattr(e, name).write.parquet(os.path.join(path, name))
+        save_as(getattr(e, name), f"{prefix}_{name}")
 
 
 def read_encoded_folder(spark: SparkSession, path: str, with_triples: bool = True) -> enc.Encoded:
@@ -34,11 +37,11 @@ def read_encoded_folder(spark: SparkSession, path: str, with_triples: bool = Tru
     return enc.Encoded(t.get("triples"), t["resources"], t["bnodes"], t["literals"], t["contexts"])
 
 
-def encode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the store: write the five encoded tables, return each quad with its ids."""
+def encode_terms(spark: SparkSession, data_dir: str, prefix: str = "encoded") -> DataFrame:
+    """Encode the store: save the five encoded tables, return each quad with its ids."""
     q = store(spark, data_dir).checkpoint()
     encoded_quads, tables_ = enc.encode_terms(q)
-    write_encoded(tables_, work_path(spark, "encoded"))
+    save_encoded(tables_, prefix)
     return encoded_quads
 
 
@@ -94,58 +97,42 @@ def encode_terms_incremental(spark: SparkSession, data_dir: str, path: str | Non
     return _flat_dictionary(read_encoded_folder(spark, path, with_triples=False))
 
 
-def encode_terms_over_batches(spark: SparkSession, data_dir: str, rounds: int = 4,
-                              state_path: str | None = None) -> DataFrame:
-    """Encode the accepted feed batches round by round in arrival order.
+def encode_terms_over_batches(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Encode the terms of the accepted feed batches in the order they arrived.
 
-    Batches are ordered by their first arrival (ties by batch id) and cut into
-    ``rounds`` consecutive groups. Each round appends the terms that first
-    arrive in it, numbered after the dictionary's maximum in order of first
-    arrival, then records that it finished. The state folder defaults to one
-    per data folder, so a rerun resumes after the last finished round (and
-    does nothing once all rounds are done)."""
+    Each call is one round: it takes all batches that are there, and appends the
+    terms that no earlier round has, numbered after each dictionary's maximum by
+    their first arrival (ties by batch id). A batch that arrives later, or a late
+    part of one, is encoded by the next call. A round counts once its folder is
+    complete, so a call that was stopped is simply repeated. Rounds are kept in
+    one folder per data folder unless ``state_path`` names another."""
     if state_path is None:
         from .store_updates import default_store_name
 
-        state_path = os.path.join(checkpoint_dir(spark), "quadframe-batch-dictionaries",
-                                  f"{default_store_name(spark, data_dir)}_r{rounds}")
+        state_path = os.path.join(checkpoint_dir(spark), "quadframe-batch-dictionaries", default_store_name(spark, data_dir))
     batches = read_table(spark, data_dir, "quad_batches")
-    rejected = rejected_batches(batches).select("batch_id")
+    rejected = lookup_side(rejected_batches(batches).select("batch_id"))
     good = batches.join(rejected, "batch_id", "left_anti")
-    order = good.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
+    order = lookup_side(good.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival")))
     # A term's first batch is the earliest (arrival, batch id) among the batches holding it.
-    rows = good.select("batch_id", *QUAD_COLUMNS).distinct().join(order, "batch_id")
-    arrival = F.struct("first_arrival", "batch_id")
-    entries = _batch_terms(rows, arrival).groupBy("dict", "value", "language", "datatype").agg(
-        F.min("arrival").alias("arrival")
-    ).checkpoint()
-    seconds_of = F.col("first_arrival").cast("double")
-    bounds = order.agg(F.min(seconds_of), F.max(seconds_of)).first()
-    lo, hi = bounds[0], bounds[1]
-    entries_path = os.path.join(state_path, "entries")
-    if lo is None:
-        return spark.createDataFrame([], "dict string, value string, language string, datatype string, "
-                                         "id long, first_batch_id long")
-    width = max(hi - lo, 1e-6) / rounds
-    seconds = F.col("arrival.first_arrival").cast("double") - F.lit(lo)
-    entries = entries.withColumn("round", F.least(F.floor(seconds / F.lit(width)), F.lit(rounds - 1)).cast("int"))
-    for r in range(rounds):
-        marker = os.path.join(state_path, "_done", f"round={r}")
-        if path_exists(spark, marker):
-            continue
-        fresh = entries.where(F.col("round") == r)
-        numbered = enc.number_rows_by_group(
-            fresh,
-            "dict",
-            [F.col("arrival").asc(), "value", F.col("language").asc_nulls_first(), F.col("datatype").asc_nulls_first()],
-            _finished_maxima(spark, entries_path, r),
-        )
-        out = numbered.select("dict", "value", "language", "datatype", "id",
-                              F.col("arrival.batch_id").alias("first_batch_id"))
-        # A round rewrites only its own folder, so a retry after a stop never duplicates.
-        out.write.mode("overwrite").parquet(os.path.join(entries_path, f"round={r}"))
-        spark.createDataFrame([(r,)], "round int").write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(entries_path).select("dict", "value", "language", "datatype", "id", "first_batch_id")
+    rows = good.select("batch_id", *QUAD_COLUMNS).join(order, "batch_id")
+    key = ["dict", "value", "language", "datatype"]
+    terms = _batch_terms(rows, F.struct("first_arrival", "batch_id")).groupBy(*key).agg(F.min("arrival").alias("arrival"))
+
+    starts = None
+    finished = [f for f in folders_in(spark, state_path) if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+    if finished:
+        known = spark.read.parquet(*finished)
+        terms = terms.join(known, null_safe_key(terms, known, key), "left_anti")
+        starts = known.groupBy("dict").agg(F.max("id").alias("start"))
+    numbered = enc.number_rows_by_group(
+        terms, "dict",
+        [F.col("arrival").asc(), "value", F.col("language").asc_nulls_first(), F.col("datatype").asc_nulls_first()],
+        starts,
+    )
+    folder = os.path.join(state_path, f"round-{len(finished)}-{uuid.uuid4().hex[:12]}")
+    numbered.select(*key, "id", F.col("arrival.batch_id").alias("first_batch_id")).write.parquet(folder)
+    return spark.read.parquet(*finished, folder)
 
 
 def _batch_terms(rows: DataFrame, arrival) -> DataFrame:
@@ -176,14 +163,6 @@ def _batch_terms(rows: DataFrame, arrival) -> DataFrame:
     return out
 
 
-def _finished_maxima(spark: SparkSession, entries_path: str, before_round: int) -> DataFrame | None:
-    """Per dictionary, the largest id over the rounds finished before ``before_round``."""
-    if before_round == 0 or not path_exists(spark, entries_path):
-        return None
-    saved = spark.read.parquet(entries_path).where(F.col("round") < before_round)
-    return saved.groupBy("dict").agg(F.max("id").alias("start"))
-
-
 def decode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded store back to quads with full term text, one row per statement row."""
     return enc.decode(read_encoded(spark, data_dir))

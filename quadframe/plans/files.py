@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables
-from ..session import work_path
+from ..session import save_as, work_path
 from ..sinks import ntriples as nt
 from ..sinks import results as rs
 from ..sources import lines as line_reader
@@ -43,55 +43,54 @@ def malformed_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_into_store(spark: SparkSession, data_dir: str, result: ImportResult, name: str | None = None,
-                    strict: bool = False) -> DataFrame:
+                    strict: bool = False, rejected: str = "rejected_files") -> DataFrame:
     """Add an import's accepted quads to a saved store table (by default the data
-    folder's file-import store, created from the dump on first use), record its
-    rejected files, and return the accepted quads.
+    folder's live store, created from the dump on first use), report its
+    rejected files in view ``rejected``, and return the accepted quads.
     With ``strict`` the call raises after loading when any file was rejected."""
-    name = name or live_store(spark, data_dir, "files")
+    name = name or live_store(spark, data_dir)
     accepted = result.quads
-    report_path = work_path(spark, "rejected_files")
-    result.rejected.write.parquet(report_path)
+    report = save_as(result.rejected, rejected)
     tables.append_new(spark, name, accepted, validate=False)
     if strict:
-        bad = spark.read.parquet(report_path).limit(5).collect()
+        bad = report.limit(5).collect()
         if bad:
             raise RejectedFiles(f"rejected files, first: {[r.asDict() for r in bad]}")
     return accepted
 
 
-def import_ntriples_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_ntriples_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every .nt file of the line table into the default graph, file by file all-or-nothing."""
-    return load_into_store(spark, data_dir, import_corpus(lines=_lines(spark, data_dir, ".nt")))
+    return load_into_store(spark, data_dir, import_corpus(lines=_lines(spark, data_dir, ".nt")), strict=strict)
 
 
-def import_nquads_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_nquads_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every .nq file of the line table, keeping each line's graph."""
-    return load_into_store(spark, data_dir, import_corpus(lines=_lines(spark, data_dir, ".nq")))
+    return load_into_store(spark, data_dir, import_corpus(lines=_lines(spark, data_dir, ".nq")), strict=strict)
 
 
-def import_turtle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_turtle_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every .ttl document into the default graph; a document that does not parse adds nothing."""
-    return load_into_store(spark, data_dir, import_corpus(documents=_documents(spark, data_dir, ".ttl")))
+    return load_into_store(spark, data_dir, import_corpus(documents=_documents(spark, data_dir, ".ttl")), strict=strict)
 
 
-def import_rdfxml_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_rdfxml_documents(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every .rdf and .xml document into the default graph."""
     docs = _documents(spark, data_dir, ".rdf", ".xml")
-    return load_into_store(spark, data_dir, import_corpus(documents=docs))
+    return load_into_store(spark, data_dir, import_corpus(documents=docs), strict=strict)
 
 
-def import_files_by_extension(spark: SparkSession, data_dir: str, graph: str = SRC00_GRAPH) -> DataFrame:
+def import_files_by_extension(spark: SparkSession, data_dir: str, graph: str = SRC00_GRAPH, strict: bool = False) -> DataFrame:
     """All line files and documents, syntax by extension, into one target graph.
     Files with an unknown extension are reported as rejected."""
     result = import_corpus(lines=_lines(spark, data_dir), documents=_documents(spark, data_dir), graph=graph)
-    return load_into_store(spark, data_dir, result)
+    return load_into_store(spark, data_dir, result, strict=strict)
 
 
-def import_into_file_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_into_file_graphs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """All files, each into the graph named by its own 'file://' URI."""
     result = import_corpus(lines=_lines(spark, data_dir), documents=_documents(spark, data_dir), graph=FILE_GRAPH)
-    return load_into_store(spark, data_dir, result)
+    return load_into_store(spark, data_dir, result, strict=strict)
 
 
 # Exports ------------------------------------------------------------------

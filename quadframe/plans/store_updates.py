@@ -1,9 +1,10 @@
 """Update jobs: add, remove and drop statements, saved store tables, validated
 batch loads and the compaction of a dump into a clean store.
 
-Results that replace the store are written under a fresh path in the
-session's shared checkpoint folder and read back, so the returned DataFrame
-is the saved table, not a recomputation.
+Results that replace the store are written to a new folder in the session's
+shared checkpoint folder and read back, so the returned DataFrame is the saved
+table, not a recomputation. Results and reports are opened as saved views,
+whose names the jobs' parameters give.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from .. import tables
 from ..operators import setops, views
 from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
-from ..session import qualified, work_path
+from ..session import open_as, qualified, save_as, work_path
 from ..terms import QUAD_COLUMNS
 from .inputs import read_table, store, with_store
 
@@ -33,16 +34,20 @@ def default_store_name(spark: SparkSession, data_dir: str) -> str:
     return "quad_store_" + hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
 
 
-def live_store(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """The saved store that one kind of job keeps appending to, created from the
-    dump on first use and reused afterwards (appends are idempotent, so rerunning
-    a job adds nothing). Each purpose has its own table, so feeds, file imports
-    and streams do not change what the others report."""
-    name = f"{default_store_name(spark, data_dir)}_{purpose}"
+def live_store(spark: SparkSession, data_dir: str) -> str:
+    """The saved store that feeds and file imports append to, created from the
+    dump on first use. Appends are idempotent, so rerunning a job adds nothing."""
+    name = f"{default_store_name(spark, data_dir)}_live"
     tables.create_store_table(spark, name, read_table(spark, data_dir, "quads"), refresh_statistics=False)
     return name
 
 
+def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the dump, repeats included: enough to look statements up
+    in or to add others to, without a shuffle of its own."""
+    return setops.only_valid(read_table(spark, data_dir, "quads").select(*QUAD_COLUMNS))
+
+
 def _fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -50,18 +55,18 @@ def _fresh_name(prefix: str) -> str:
 def _save_and_read(spark: SparkSession, q: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     tables.save_quads(q, path)
-    return spark.read.parquet(path)
+    return open_as(spark, path, name)
 
 
 def _probe_quads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quad_probes").select(*QUAD_COLUMNS)
 
 
-def add_quads(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_quads(spark: SparkSession, data_dir: str, name: str = "store_with_additions") -> DataFrame:
     """The store after adding the probe statements with set semantics; an invalid
     statement fails the whole call before anything is written."""
-    result = setops.add_small_batch(store(spark, data_dir), _probe_quads(spark, data_dir), tables.BROADCAST_BATCH_ROWS)
-    return _save_and_read(spark, result, "add_quads")
+    result = setops.add_quads(dump_rows(spark, data_dir), _probe_quads(spark, data_dir))
+    return _save_and_read(spark, result, name)
 
 
 ADD_QUADS_SQL = with_store(
@@ -69,11 +74,10 @@ ADD_QUADS_SQL = with_store(
 )
 
 
-def add_to_graph(spark: SparkSession, data_dir: str, graph: str = SRC00_GRAPH) -> DataFrame:
+def add_to_graph(spark: SparkSession, data_dir: str, graph: str = SRC00_GRAPH, name: str = "store_with_graph_additions") -> DataFrame:
     """The store after adding the probes' triples into one named graph."""
-    placed = _probe_quads(spark, data_dir).select(*QUAD_COLUMNS[:-1], F.lit(graph).alias("g"))
-    result = setops.add_small_batch(store(spark, data_dir), placed, tables.BROADCAST_BATCH_ROWS)
-    return _save_and_read(spark, result, "add_to_graph")
+    result = setops.add_to_graph(dump_rows(spark, data_dir), _probe_quads(spark, data_dir), graph)
+    return _save_and_read(spark, result, name)
 
 
 ADD_TO_GRAPH_SQL = with_store(
@@ -81,13 +85,13 @@ ADD_TO_GRAPH_SQL = with_store(
 )
 
 
-def remove_quads(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_quads(spark: SparkSession, data_dir: str, name: str = "store_without_removals",
+                 absent: str = "absent_statements") -> DataFrame:
     """The store without the exact probe statements. Probes the store lacked are
-    written to a report folder next to the result; nothing is ever inserted."""
-    st = store(spark, data_dir)
+    reported in view ``absent``; nothing is ever inserted."""
     probes = read_table(spark, data_dir, "quad_probes")
-    setops.absent_statements(st, probes).write.parquet(work_path(spark, "remove_quads_absent"))
-    return _save_and_read(spark, setops.remove_quads(st, probes), "remove_quads")
+    save_as(setops.absent_statements(dump_rows(spark, data_dir), probes), absent)
+    return _save_and_read(spark, setops.remove_quads(store(spark, data_dir), probes), name)
 
 
 _NULL_SAFE_PROBE = " AND ".join(f"q.{c} IS NOT DISTINCT FROM r.{c}" for c in QUAD_COLUMNS[:-1])
@@ -98,10 +102,10 @@ REMOVE_QUADS_SQL = with_store(
 )
 
 
-def remove_from_graph(spark: SparkSession, data_dir: str, graph: str = PEOPLE_GRAPH) -> DataFrame:
+def remove_from_graph(spark: SparkSession, data_dir: str, graph: str = PEOPLE_GRAPH, name: str = "store_without_graph_removals") -> DataFrame:
     """The store without the probes' triples in one named graph; other copies stay."""
     result = setops.remove_from_graph(store(spark, data_dir), _probe_quads(spark, data_dir), graph)
-    return _save_and_read(spark, result, "remove_from_graph")
+    return _save_and_read(spark, result, name)
 
 
 REMOVE_FROM_GRAPH_SQL = with_store(
@@ -110,10 +114,10 @@ REMOVE_FROM_GRAPH_SQL = with_store(
 )
 
 
-def drop_graph(spark: SparkSession, data_dir: str, graph: str = CATALOG_GRAPH) -> DataFrame:
+def drop_graph(spark: SparkSession, data_dir: str, graph: str = CATALOG_GRAPH, name: str = "store_without_graph") -> DataFrame:
     """The store without one named graph."""
     result = setops.drop_graph(store(spark, data_dir), graph)
-    return _save_and_read(spark, result, "drop_graph")
+    return _save_and_read(spark, result, name)
 
 
 DROP_GRAPH_SQL = with_store(f"SELECT * FROM store WHERE g IS NULL OR g <> '{CATALOG_GRAPH}'")
@@ -140,14 +144,13 @@ def clear_store(spark: SparkSession, data_dir: str, drop: bool = False, name: st
     return tables.load_quads(spark, name)
 
 
-def compact_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_and_quarantine(spark: SparkSession, data_dir: str, name: str = "compacted_store",
+                           quarantine: str = "quarantined_rows") -> DataFrame:
     """Rewrite the dump as a clean store sorted by predicate then subject, and
-    move invalid rows with their rule names to a quarantine folder."""
+    move invalid rows with their rule names to view ``quarantine``."""
     good, bad = tables.quarantine_split(read_table(spark, data_dir, "quads"))
-    bad.write.parquet(work_path(spark, "quarantine"))
-    path = work_path(spark, "compacted")
-    good.orderBy(*tables.SORT_KEY).write.parquet(path)
-    return spark.read.parquet(path)
+    save_as(bad, quarantine)
+    return save_as(good.orderBy(*tables.SORT_KEY), name)
 
 
 COMPACT_AND_QUARANTINE_SQL = with_store("SELECT * FROM store")
@@ -171,9 +174,8 @@ def rejected_batches(batches: DataFrame) -> DataFrame:
 
 
 def accepted_batch_rows(batches: DataFrame) -> DataFrame:
-    """Distinct quads of the batches that hold no invalid row. The rejected ids
-    are broadcast when a size check allows, so a batch holding a large share of
-    the feed is not one shuffle key."""
+    """Distinct quads of the batches that hold no invalid row. Rejected ids are
+    few, so Spark broadcasts them and a large batch is not one shuffle key."""
     rejected = lookup_side(rejected_batches(batches).select("batch_id"))
     return batches.join(rejected, "batch_id", "left_anti").select(*QUAD_COLUMNS).distinct()
 
@@ -183,17 +185,18 @@ def rejected_batches_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_batches(read_table(spark, data_dir, "quad_batches"))
 
 
-def append_validated_batches(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def append_validated_batches(spark: SparkSession, data_dir: str, name: str | None = None,
+                             rejected: str = "rejected_batches") -> DataFrame:
     """Apply every feed batch to a saved store all-or-nothing. Rejected batch ids
-    and their rules are recorded; accepted rows not yet stored are appended
-    (a rerun appends nothing). Returns the accepted quads that the dump's store
-    did not hold, which is what the feed adds to it."""
-    name = name or live_store(spark, data_dir, "feed")
+    and the rules they break are reported in view ``rejected``; accepted rows not
+    yet stored are appended (a rerun appends nothing). Returns the accepted quads
+    that the dump does not hold, which is what the feed adds to it."""
+    name = name or live_store(spark, data_dir)
     batches = read_table(spark, data_dir, "quad_batches")
-    rejected_batches(batches).write.parquet(work_path(spark, "rejected_batches"))
-    accepted = accepted_batch_rows(batches).checkpoint()
+    save_as(rejected_batches(batches), rejected)
+    accepted = lookup_side(accepted_batch_rows(batches))
     tables.append_new(spark, name, accepted, validate=False)
-    return accepted.subtract(store(spark, data_dir))
+    return setops.new_quads(dump_rows(spark, data_dir), accepted)
 
 
 _BATCH_RULES_SQL = """

@@ -6,25 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import tables
-from ..session import checkpoint_dir, work_path
-from ..streaming.ingest import feed_stream, ingest_batches
-from .inputs import store
-from .store_updates import live_store
+from ..operators.setops import new_quads
+from ..session import checkpoint_dir
+from ..streaming.ingest import accepted_arrivals, feed_stream, ingest_batches
+from .store_updates import dump_rows, live_store
 
 
-def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_location: str | None = None,
-                          name: str | None = None) -> DataFrame:
-    """Stream every feed batch into a saved store, then return the quads the
-    stream added to the dump's store. By default the store is the data folder's
-    stream store and the checkpoint sits next to it, so running the job again
-    resumes from the checkpoint and adds nothing twice."""
-    if name is None:
-        name = live_store(spark, data_dir, "stream")
-        checkpoint_location = checkpoint_location or os.path.join(
-            checkpoint_dir(spark), "quadframe-streams", name
-        )
-    checkpoint_location = checkpoint_location or work_path(spark, "stream_ingest")
+def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_location: str | None = None) -> DataFrame:
+    """Stream every feed batch into the data folder's live store, and return the
+    quads that the feed adds to the dump. The live store with the stream's
+    batches is the view named like its table, ending in ``_streamed``. Running the
+    job again resumes from the checkpoint and adds nothing twice."""
+    name = live_store(spark, data_dir)
+    progress = checkpoint_location or os.path.join(checkpoint_dir(spark), "quadframe-streams", name)
     feed = feed_stream(spark, os.path.join(data_dir, "quad_batches.parquet"), max_files_per_trigger=1)
-    ingest_batches(spark, feed, name, checkpoint_location).awaitTermination()
-    return tables.load_quads(spark, name).subtract(store(spark, data_dir))
+    ingest_batches(spark, feed, name, f"{name}_streamed", progress).awaitTermination()
+    return new_quads(dump_rows(spark, data_dir), accepted_arrivals(spark, progress))

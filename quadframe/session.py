@@ -79,6 +79,22 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "quadframe-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def save_as(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and open it as the saved view ``name``.
+
+    The view always shows the latest output; the folders of earlier ones stay."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return open_as(spark, path, name)
+
+
+def open_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open a Parquet folder as the saved view ``name``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
+
+
 def _file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -87,20 +87,18 @@ def write_nquads(q: DataFrame, path: str, with_graph: bool = True, mode: str = "
 GRAPH_FOLDER_COLUMN = "graph"
 
 
-def write_graph_files(q: DataFrame, path: str, mode: str = "errorifexists", files_per_graph: int = 256) -> None:
+def write_graph_files(q: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One folder of N-Triples files per graph, the default graph included.
 
     Folders are Spark partition folders ``graph=<escaped IRI>``; Spark's path
     escaping is reversible, and the default graph is the NULL partition,
-    which reads back as NULL. Rows are clustered by graph and a spread key,
-    so each graph gets at most ``files_per_graph`` files and a graph holding
-    a large share of the store is written by that many tasks; AQE merges the
-    partitions of small graphs, so they do not make many tiny files.
+    which reads back as NULL. Rows are dealt out in ranges of equal size by
+    graph and a hash of the line, so a graph gets as many tasks and files as
+    its share of the store, and small graphs share a task.
     """
     out = q.select(F.col("g").alias(GRAPH_FOLDER_COLUMN), triple_line().alias("line"))
-    spread = F.pmod(F.xxhash64("line"), F.lit(files_per_graph))
     (
-        out.repartition(GRAPH_FOLDER_COLUMN, spread)
+        out.repartitionByRange(GRAPH_FOLDER_COLUMN, F.xxhash64("line"))
         .write.mode(mode)
         .partitionBy(GRAPH_FOLDER_COLUMN)
         .text(path)

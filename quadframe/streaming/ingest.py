@@ -1,14 +1,17 @@
 """Keeping a saved store up to date from a feed of statement batches, with
 Structured Streaming.
 
-Each micro-batch is validated per feed batch (all rows sharing a
-``batch_id``): a batch with an invalid row is rejected whole and its id is
-recorded; the other rows are appended to the saved store with set
-semantics, so replays and repeated deliveries add nothing. The store table
-itself is the de-duplication state, so no watermark or state store is
-needed and late rows count like any other. Progress lives in the query's
-checkpoint folder: after a stop, the query resumes with the first
-unprocessed input, and a replayed micro-batch appends nothing new.
+A feed batch (all rows sharing a ``batch_id``) counts as a whole or not at all,
+but its rows may arrive in several micro-batches, and an invalid one last. So
+rows are not added to the store table itself. Each micro-batch appends its rows
+to a table of arrivals and the ids of batches with an invalid row to a table of
+rejections. The live store is a view: the store table and the arrivals of every
+batch that is not rejected. Rejecting a batch thereby costs one row, however
+large the store or the batch is, and takes effect for rows that came earlier.
+
+The view has set semantics, so replays, repeated deliveries and micro-batches
+that run again after a stop change nothing, and late rows count like any other.
+Progress lives in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .. import tables
-from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
 from ..session import is_folder
 from ..terms import QUAD_COLUMNS
 
-REJECTED_SCHEMA = "batch_id long, rules array<string>, epoch long"
+ARRIVALS_SCHEMA = "batch_id long, " + ", ".join(f"{c} string" for c in QUAD_COLUMNS)
+REJECTED_SCHEMA = "batch_id long, rules array<string>"
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,44 +43,60 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, table: str, rejected_path: str,
-                      graph: str | None = None) -> None:
-    """Validate one micro-batch per feed batch, record rejects, append the rest
-    (all into ``graph`` when one is given)."""
-    checked = batch.select("batch_id", *QUAD_COLUMNS, violations_column().alias("violations"))
-    rejected_now = (
-        checked.where(F.size("violations") > 0)
-        .groupBy("batch_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("violations")))).alias("rules"))
-        .withColumn("epoch", F.lit(epoch_id).cast("long"))
-    )
-    rejected_now.write.mode("append").parquet(rejected_path)
-    known = lookup_side(spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).select("batch_id").distinct())
-    accepted = batch.join(known, "batch_id", "left_anti").select(*QUAD_COLUMNS)
-    if graph is not None:
-        accepted = accepted.withColumn("g", F.lit(graph))
-    tables.append_new(spark, table, accepted, validate=False)
+def _folders(state: str) -> tuple[str, str]:
+    return os.path.join(state, "arrivals"), os.path.join(state, "rejected")
+
+
+def apply_micro_batch(batch: DataFrame, state: str, graph: str | None = None) -> None:
+    """Record the rejections of one micro-batch, then its rows (all in ``graph``
+    when one is given)."""
+    arrivals, rejected = _folders(state)
+    checked = batch.select("batch_id", violations_column().alias("violations")).where(F.size("violations") > 0)
+    rules = F.array_sort(F.array_distinct(F.flatten(F.collect_set("violations"))))
+    checked.groupBy("batch_id").agg(rules.alias("rules")).write.mode("append").parquet(rejected)
+    rows = batch if graph is None else batch.withColumn("g", F.lit(graph))
+    rows.select("batch_id", *QUAD_COLUMNS).distinct().write.mode("append").parquet(arrivals)
 
 
-def ingest_batches(spark: SparkSession, feed: DataFrame, table: str, checkpoint_location: str,
-                   rejected_path: str | None = None, available_now: bool = True,
-                   graph: str | None = None) -> StreamingQuery:
-    """Start the ingest of a feed stream into saved store ``table``.
+def ingest_batches(spark: SparkSession, feed: DataFrame, table: str, live: str, checkpoint_location: str,
+                   available_now: bool = True, graph: str | None = None) -> StreamingQuery:
+    """Start the ingest of a feed stream; view ``live`` shows store table ``table``
+    with all accepted batches. Arrivals and rejections are kept next to the
+    stream's progress in ``checkpoint_location``.
 
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps running on a processing-time trigger."""
-    rejected_path = rejected_path or os.path.join(checkpoint_location, "rejected_batches")
-
-    def run(df: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(df.sparkSession, df, epoch_id, table, rejected_path, graph)
+    state = os.path.join(checkpoint_location, "batches")
+    for folder, schema in zip(_folders(state), (ARRIVALS_SCHEMA, REJECTED_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    columns = ", ".join(QUAD_COLUMNS)
+    arrivals, rejected = _folders(state)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {live} AS
+        SELECT {columns} FROM {table}
+        UNION
+        SELECT {columns} FROM parquet.`{arrivals}` a
+        LEFT ANTI JOIN parquet.`{rejected}` r ON a.batch_id <=> r.batch_id""")
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        apply_micro_batch(batch, state, graph)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def rejected_feed_batches(spark: SparkSession, rejected_path: str) -> DataFrame:
-    """Recorded rejected batch ids with the rules broken."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected_path).groupBy("batch_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("rules")))).alias("rules")
+def accepted_arrivals(spark: SparkSession, checkpoint_location: str) -> DataFrame:
+    """Distinct quads of the batches that arrived without an invalid row."""
+    arrivals, _ = _folders(os.path.join(checkpoint_location, "batches"))
+    rejected = rejected_feed_batches(spark, checkpoint_location)
+    rows = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals)
+    return rows.join(rejected, rows.batch_id.eqNullSafe(rejected.batch_id), "left_anti").select(*QUAD_COLUMNS).distinct()
+
+
+def rejected_feed_batches(spark: SparkSession, checkpoint_location: str) -> DataFrame:
+    """Rejected batch ids with the rules broken."""
+    _, rejected = _folders(os.path.join(checkpoint_location, "batches"))
+    return spark.read.schema(REJECTED_SCHEMA).parquet(rejected).groupBy("batch_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules")))).alias("rules")
     )

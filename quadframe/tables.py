@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.setops import present_in_store, require_valid
+from .operators.lookup import lookup_side
+from .operators.setops import new_quads, require_valid
 from .operators.validate import store_of, violations_column
 from .session import checkpoint_dir, folders_in, path_exists, write_marker
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA
@@ -28,10 +29,6 @@ SORT_KEY = ["p", "s", "o"]
 #: Marks the folder of a store that was dropped.
 DROPPED = "_DROPPED"
 
-# Largest de-duplicated batch (in rows) that ``append_new`` broadcasts to probe
-# the store without shuffling it; larger batches use a shuffled anti-join.
-BROADCAST_BATCH_ROWS = 200_000
-
 
 def table_location(spark: SparkSession, name: str) -> str:
     """Default folder for a saved table: under the session's shared checkpoint folder."""
@@ -102,29 +99,16 @@ def load_quads(spark: SparkSession, name: str, create_from: DataFrame | None = N
     return spark.table(name)
 
 
-def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool = True,
-               broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+def append_new(spark: SparkSession, name: str, new: DataFrame, validate: bool = True) -> DataFrame:
     """Append to table ``name`` the distinct rows of ``new`` it does not hold yet.
 
     Any invalid row fails the call before anything is written. Replaying the
     same input writes nothing, since its rows are then all present. Returns
-    the rows that were appended (from a checkpoint taken before the write, so
-    they are not recomputed against the grown table).
-
-    The batch is de-duplicated and checkpointed first and its size measured.
-    A batch of at most ``broadcast_rows`` rows is broadcast and the store is
-    streamed past it in a semi-join, so the store is read but never
-    shuffled; a larger batch is compared by a shuffled anti-join."""
+    the rows that were appended, from a copy written before the table grows."""
     new = new.select(*QUAD_COLUMNS)
     if validate:
         require_valid(new)
-    checkpoint_dir(spark)
-    batch = new.distinct().checkpoint()
-    table = load_quads(spark, name)
-    if batch.count() <= broadcast_rows:
-        added = batch.subtract(present_in_store(table, batch)).checkpoint()
-    else:
-        added = batch.subtract(table).checkpoint()
+    added = lookup_side(new_quads(load_quads(spark, name), new))
     added.write.insertInto(name)
     spark.catalog.refreshTable(name)
     return added

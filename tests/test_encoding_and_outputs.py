@@ -64,8 +64,8 @@ def test_incremental_keeps_existing_ids(spark, sf001):
 
 def test_batches_ids_follow_first_arrival_and_resume(spark, sf001):
     state = os.path.join(_scratch(), "state")
-    first = en.encode_terms_over_batches(spark, sf001, rounds=3, state_path=state).collect()
-    again = en.encode_terms_over_batches(spark, sf001, rounds=3, state_path=state).collect()
+    first = en.encode_terms_over_batches(spark, sf001, state_path=state).collect()
+    again = en.encode_terms_over_batches(spark, sf001, state_path=state).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     df = spark.createDataFrame(first)
     arrival = read_table(spark, sf001, "quad_batches").groupBy("batch_id").agg(F.min("arrived_at").alias("t"))
@@ -123,11 +123,12 @@ def test_stream_ingest_equals_batch_load_and_restart_adds_nothing(spark, sf001):
     tables.create_store_table(spark, name, read_table(spark, sf001, "quads"),
                               location=os.path.join(_scratch(), "tbl"))
     feed = feed_stream(spark, os.path.join(sf001, "quad_batches.parquet"))
-    ingest_batches(spark, feed, name, ck).awaitTermination()
-    after_first = tables.load_quads(spark, name).count()
-    ingest_batches(spark, feed_stream(spark, os.path.join(sf001, "quad_batches.parquet")), name, ck).awaitTermination()
-    assert tables.load_quads(spark, name).count() == after_first
-    added = tables.load_quads(spark, name).subtract(store(spark, sf001))
+    live = name + "_live"
+    ingest_batches(spark, feed, name, live, ck).awaitTermination()
+    after_first = tables.load_quads(spark, live).count()
+    ingest_batches(spark, feed_stream(spark, os.path.join(sf001, "quad_batches.parquet")), name, live, ck).awaitTermination()
+    assert tables.load_quads(spark, live).count() == after_first
+    added = tables.load_quads(spark, live).subtract(store(spark, sf001))
     batch = su.append_validated_batches(spark, sf001)
     assert added.exceptAll(batch).count() == 0 and batch.exceptAll(added).count() == 0
 
@@ -228,13 +229,16 @@ def test_ill_typed_literals_against_python_rules(spark, sf001):
     assert got == want
 
 
-def test_append_broadcast_probe_equals_shuffled_anti_join(spark, sf0001):
+def test_append_broadcast_equals_shuffled_join(spark, sf0001):
     rows = su.accepted_batch_rows(read_table(spark, sf0001, "quad_batches"))
     added = []
-    for name, limit in (("append_probe_small", 10**9), ("append_probe_large", 0)):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for name, threshold in (("append_probe_small", usual), ("append_probe_large", "-1")):
         tables.create_store_table(spark, name, read_table(spark, sf0001, "quads"),
                                   location=os.path.join(_scratch(), "tbl"), refresh_statistics=False)
-        added.append(tables.append_new(spark, name, rows, validate=False, broadcast_rows=limit))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        added.append(tables.append_new(spark, name, rows, validate=False))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert added[0].count() > 0
     assert added[0].exceptAll(added[1]).count() == 0 and added[1].exceptAll(added[0]).count() == 0
 
@@ -276,11 +280,11 @@ def test_store_probe_limits_scan_to_batch_predicates(spark, sf0001):
 
 
 def test_stream_resumes_after_stop_with_new_files(spark, sf001):
-    """The feed arrives in three files; the stream stops after the first and is
-    restarted twice as the others arrive."""
+    """The feed arrives in three files, each with rows of every batch; the stream
+    stops after the first and is restarted twice as the others arrive."""
     feed_dir = os.path.join(_scratch(), "feed")
     batches = read_table(spark, sf001, "quad_batches")
-    parts = batches.withColumn("_part", F.pmod(F.col("batch_id"), F.lit(3)))
+    parts = batches.withColumn("_part", F.pmod(F.col("seq"), F.lit(3)))
     staged = os.path.join(_scratch(), "staged")
     parts.write.partitionBy("_part").parquet(staged)
     name = "stream_resume_test"
@@ -292,8 +296,8 @@ def test_stream_resumes_after_stop_with_new_files(spark, sf001):
         # Copy the k-th part into the feed folder as a new file, then restart the stream.
         spark.read.parquet(os.path.join(staged, f"_part={k}")).coalesce(1).write.mode("append").parquet(feed_dir)
         feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed_dir)
-        ingest_batches(spark, feed, name, ck).awaitTermination()
-    added = tables.load_quads(spark, name).subtract(store(spark, sf001))
+        ingest_batches(spark, feed, name, name + "_live", ck).awaitTermination()
+    added = tables.load_quads(spark, name + "_live").subtract(store(spark, sf001))
     want = su.accepted_batch_rows(batches).subtract(store(spark, sf001))
     assert added.count() > 0
     assert added.exceptAll(want).count() == 0 and want.exceptAll(added).count() == 0
