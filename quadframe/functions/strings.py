@@ -114,5 +114,9 @@ def sha256(t: Column) -> Column:
     return F.sha2(literal_text(t), 256)
 
 
+def sha384(t: Column) -> Column:
+    return F.sha2(literal_text(t), 384)
+
+
 def sha512(t: Column) -> Column:
     return F.sha2(literal_text(t), 512)

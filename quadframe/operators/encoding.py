@@ -289,3 +289,77 @@ def encode_terms(q: DataFrame, existing: Encoded | None = None) -> tuple[DataFra
     # The layout below reads these ids too, so the joins run once.
     encoded_quads = encoded_quads.checkpoint()
     return encoded_quads, encoded_tables(encoded_quads, dictionaries)
+
+
+def _merged(entries: DataFrame, key: list[str]) -> DataFrame:
+    """Entries with ``keep``, the smallest id of those with the same ``key``."""
+    same = entries.groupBy(*[F.col(c).alias(f"{c}_") for c in key]).agg(F.min("id").alias("keep"))
+    equal = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in key]
+    return entries.join(same, equal).select(*entries.columns, "keep")
+
+
+def repair(encoded: Encoded) -> tuple[DataFrame, Encoded]:
+    """The broken statements with their ``reasons``, and the repaired tables.
+
+    A statement is broken without exactly one subject and one object, if an id it
+    refers to has no entry, or if its literal has a language and a datatype or a
+    datatype without entry. Entries with equal text merge into the one with the
+    smallest id, and so do statements that are then equal."""
+    res = _merged(encoded.resources.select("id", "uri").distinct(), ["uri"])
+    bn = _merged(encoded.bnodes.select("id", "name").distinct(), ["name"])
+    ctx = _merged(encoded.contexts.select("id", "uri").distinct(), ["uri"])
+    kept = lambda d, name: d.groupBy(F.col("id").alias(name)).agg(F.min("keep").alias(f"{name}_keep"))
+    lit = encoded.literals.distinct().join(kept(res, "datatype"), "datatype", "left").select(
+        "id", "val", "language", F.col("datatype_keep").alias("datatype"),
+        F.when(F.col("language").isNotNull() & F.col("datatype").isNotNull(), "lang_and_datatype")
+        .when(F.col("datatype").isNotNull() & F.col("datatype_keep").isNull(), "datatype_missing").alias("fault"))
+    lit = _merged(lit, ["val", "language", "datatype", "fault"])
+
+    none = F.lit(None).cast("string")
+    entries = (
+        res.select(F.lit("uri").alias("kind"), "id", "keep", none.alias("fault"))
+        .unionByName(bn.select(F.lit("blank").alias("kind"), "id", "keep", none.alias("fault")))
+        .unionByName(lit.select(F.lit("literal").alias("kind"), "id", "keep", "fault"))
+        .groupBy("kind", "id").agg(F.min("keep").alias("keep"), F.min("fault").alias("fault"))
+    )
+    columns = {"s": ["s_uri", "s_blank"], "o": ["o_uri", "o_blank", "o_literal"]}
+    t = encoded.triples
+    for side, names in columns.items():
+        kind = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(c[2:])) for c in names])
+        t = t.withColumns({f"{side}_kind": kind, f"{side}_id": F.coalesce(*names),
+                           f"{side}_set": sum(F.col(c).isNotNull().cast("int") for c in names)})
+        found = entries.select(F.col("kind").alias(f"{side}_kind"), F.col("id").alias(f"{side}_id"),
+                               F.col("keep").alias(f"{side}_keep"), F.col("fault").alias(f"{side}_fault"))
+        t = t.join(found, [f"{side}_kind", f"{side}_id"], "left")
+    # The predicates and graphs in use are few, so their entries are small tables.
+    used = encoded.triples.select("p_uri").distinct()
+    t = t.join(lookup_side(kept(res, "p_uri").join(used, "p_uri", "left_semi")), "p_uri", "left")
+    t = t.join(lookup_side(kept(ctx, "c_uri")), "c_uri", "left")
+    missing = (
+        (F.col("s_id").isNotNull() & F.col("s_keep").isNull()) | (F.col("o_id").isNotNull() & F.col("o_keep").isNull())
+        | F.col("p_uri_keep").isNull() | (F.col("c_uri").isNotNull() & F.col("c_uri_keep").isNull()))
+    reasons = F.array_compact(F.array(
+        F.when(F.col("s_set") != 1, "subject_count"), F.when(F.col("o_set") != 1, "object_count"),
+        F.when(missing, "entry_missing"), F.col("o_fault")))
+    checked = lookup_side(t.withColumn("reasons", reasons))
+    broken = checked.where(F.size("reasons") > 0).select(*encoded.triples.columns, "reasons")
+
+    moved = [F.when(F.col(f"{side}_kind") == c[2:], F.col(f"{side}_keep")).alias(c) for side, names in columns.items() for c in names]
+    moved[2:2] = [F.col("p_uri_keep").alias("p_uri")]
+    rows = checked.where(F.size("reasons") == 0).select("id", *moved, F.col("c_uri_keep").alias("c_uri"))
+    triples = lookup_side(rows.groupBy(*rows.columns[1:]).agg(F.min("id").alias("id")).select(*rows.columns))
+
+    def in_use(d: DataFrame, *used_by: DataFrame) -> DataFrame:
+        ids = used_by[0]
+        for more in used_by[1:]:
+            ids = ids.union(more)
+        return d.where("id = keep").join(ids.toDF("id").distinct(), "id", "left_semi")
+
+    literals = in_use(lit, triples.select("o_literal")).select("id", "val", "language", "datatype")
+    return broken, Encoded(
+        triples=triples,
+        resources=in_use(res, *[triples.select(c) for c in ("s_uri", "p_uri", "o_uri")], literals.select("datatype")).select("id", "uri"),
+        bnodes=in_use(bn, triples.select("s_blank"), triples.select("o_blank")).select("id", "name"),
+        literals=literals,
+        contexts=in_use(ctx, triples.select("c_uri")).select("id", "uri"),
+    )

@@ -172,3 +172,15 @@ def details_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement-details layout of the encoded store, registered as view ``statement_details``."""
     e = read_encoded(spark, data_dir)
     return views.details_view(e)
+
+
+def repair_encoded_store(spark: SparkSession, data_dir: str, prefix: str = "repaired") -> DataFrame:
+    """Clean the encoded store after merged loads: one entry per term (the smallest
+    id), one row per statement, broken statements set aside. No id is renumbered.
+
+    The repaired tables are saved as views ``prefix`` + '_triples', '_resources'
+    and so on, broken statements with their reasons as ``prefix`` + '_quarantine'."""
+    broken, tables_ = enc.repair(read_encoded(spark, data_dir))
+    save_as(broken, f"{prefix}_quarantine")
+    save_encoded(tables_, prefix)
+    return spark.table(f"{prefix}_triples")

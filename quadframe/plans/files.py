@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from .. import tables
 from ..session import save_as, work_path
+from ..operators import patterns as pt
+from ..operators.lookup import lookup_side
+from ..sinks import documents
 from ..sinks import ntriples as nt
 from ..sinks import results as rs
 from ..sources import lines as line_reader
 from ..sources.imports import FILE_GRAPH, ImportResult, RejectedFiles, import_corpus, with_extension
 from .graph_patterns import join_star_pattern
-from .inputs import read_table, store, with_store
+from ..terms import QUAD_COLUMNS, iri, var
+from .inputs import DEF, read_table, store, with_store
 from .store_updates import live_store
 
 SRC00_GRAPH = "http://data.example.net/graph/src/00"
@@ -93,6 +97,31 @@ def import_into_file_graphs(spark: SparkSession, data_dir: str, strict: bool = F
     return load_into_store(spark, data_dir, result, strict=strict)
 
 
+SOURCE_GRAPHS = "http://data.example.net/graph/src/"
+
+
+def refresh_source_graphs(spark: SparkSession, data_dir: str, name: str = "refreshed_store", rejected: str = "rejected_files",
+                          left_alone: str = "source_graphs_left_alone") -> DataFrame:
+    """Replace each source graph by what its newly delivered N-Quads files state, and
+    return the quads that were 'removed' and 'added'.
+
+    A graph in which a rejected file states something is left alone, since part of
+    its new content is missing; view ``left_alone`` lists these. The new store is
+    saved as view ``name``."""
+    parsed = lookup_side(line_reader.parse_lines(_lines(spark, data_dir, ".nq")))
+    bad = save_as(line_reader.rejected_files(parsed), rejected)
+    in_source = F.col("g").startswith(SOURCE_GRAPHS)
+    held = save_as(parsed.where((F.col("status") == "ok") & in_source).join(bad, "file", "left_semi").select("g").distinct(), left_alone)
+    new = line_reader.accepted_quads(parsed).where(in_source).join(held, "g", "left_anti").select(*QUAD_COLUMNS)
+    new = lookup_side(new.distinct())
+    graphs = lookup_side(new.select("g").distinct())
+    old = store(spark, data_dir)
+    replaced = lookup_side(old.where(in_source).join(graphs, "g", "left_semi").select(*QUAD_COLUMNS))
+    save_as(old.join(graphs, "g", "left_anti").select(*QUAD_COLUMNS).unionByName(new), name)
+    return replaced.subtract(new).select(F.lit("removed").alias("change"), *QUAD_COLUMNS).unionByName(
+        new.subtract(replaced).select(F.lit("added").alias("change"), *QUAD_COLUMNS))
+
+
 # Exports ------------------------------------------------------------------
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -162,6 +191,28 @@ def export_results_rdfxml(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_results(spark, data_dir, "rdfxml")[0]
 
 
+def export_construct_documents(spark: SparkSession, data_dir: str, not_in_xml: str = "statements_not_in_xml") -> DataFrame:
+    """Titles, authorship and identifiers of works, built by a query and written as
+    Turtle and as RDF/XML documents. Returns what the documents say when read back;
+    view ``not_in_xml`` lists the statements that RDF/XML cannot hold."""
+    q = store(spark, data_dir)
+    w, t, a, i, v = (var(n) for n in "wtaiv")
+    found = pt.optional(
+        pt.join_patterns(q, [(w, iri(DEF + "title"), t), (w, iri(DEF + "authoredBy"), a)]),
+        pt.join_patterns(q, [(w, iri(DEF + "identifier"), i), (i, iri(DEF + "value"), v)]),
+    )
+    built = lookup_side(pt.construct(found, [
+        (w, iri(DEF + "title"), t), (a, iri(DEF + "wrote"), w), (w, iri(DEF + "identifier"), i), (i, iri(DEF + "value"), v)]))
+    save_as(built.where(~documents.fits_rdfxml()), not_in_xml)
+    read = []
+    for syntax, rows in (("turtle", built), ("rdfxml", built.where(documents.fits_rdfxml()))):
+        path = work_path(spark, f"documents_{syntax}")
+        documents.write_documents(rows, path, syntax)
+        triples = documents.read_documents(spark, path, syntax)
+        read.append(triples.select(F.lit(syntax).alias("format"), *triples.columns))
+    return read[0].unionByName(read[1])
+
+
 def _nt_term_sql(kind: str, value: str, lang: str = "NULL", dt: str = "NULL") -> str:
     esc = (f"replace(replace(replace(replace(replace({value}, '\\', '\\\\'), '\"', '\\\"'), chr(10), '\\n'), "
            f"chr(13), '\\r'), chr(9), '\\t')")

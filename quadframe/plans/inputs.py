@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.validate import store_of
+from ..operators.validate import is_valid, store_of
+from ..terms import QUAD_COLUMNS
 
 DEF = "http://data.example.net/def#"
 
@@ -26,6 +27,12 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_of(read_table(spark, data_dir, "quads"))
 
 
+def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the dump, repeats included: enough to look statements up
+    in or to add others to, without a shuffle of its own."""
+    return read_table(spark, data_dir, "quads").select(*QUAD_COLUMNS).where(is_valid())
+
+
 # The store in SQL, for cross-checking jobs with another engine over the same
 # tables: the distinct rows of ``quads`` that break no well-formedness rule.
 STORE_SQL = """

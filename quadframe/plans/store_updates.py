@@ -22,7 +22,7 @@ from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
 from ..session import open_as, qualified, save_as, work_path
 from ..terms import QUAD_COLUMNS
-from .inputs import read_table, store, with_store
+from .inputs import dump_rows, read_table, store, with_store
 
 SRC00_GRAPH = "http://data.example.net/graph/src/00"
 PEOPLE_GRAPH = "http://data.example.net/graph/people"
@@ -42,12 +42,6 @@ def live_store(spark: SparkSession, data_dir: str) -> str:
     return name
 
 
-def dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of the dump, repeats included: enough to look statements up
-    in or to add others to, without a shuffle of its own."""
-    return setops.only_valid(read_table(spark, data_dir, "quads").select(*QUAD_COLUMNS))
-
-
 def _fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 

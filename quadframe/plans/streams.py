@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.setops import new_quads
 from ..session import checkpoint_dir
 from ..streaming.ingest import accepted_arrivals, feed_stream, ingest_batches
-from .store_updates import dump_rows, live_store
+from .inputs import dump_rows
+from .store_updates import live_store
 
 
 def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_location: str | None = None) -> DataFrame:
