@@ -295,7 +295,8 @@ def _merged(entries: DataFrame, key: list[str]) -> DataFrame:
     """Entries with ``keep``, the smallest id of those with the same ``key``."""
     same = entries.groupBy(*[F.col(c).alias(f"{c}_") for c in key]).agg(F.min("id").alias("keep"))
     equal = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in key]
-    return entries.join(same, equal).select(*entries.columns, "keep")
+    # Read several times, so it is written once.
+    return lookup_side(entries.join(same, equal).select(*entries.columns, "keep"))
 
 
 def repair(encoded: Encoded) -> tuple[DataFrame, Encoded]:
