@@ -5,8 +5,10 @@ branches with the same path of tags and classes form one node, which counts the
 pages it occurs in and the contents it has there. Contents that differ from
 page to page have high entropy and belong to articles. Contents that hardly
 change are presentation and are removed, as is a block that most pages of the
-host repeat. Elements whose tag, role or class says what they are, such as
-menus, adverts or comments, go at once.
+host repeat. Pages with the same text count once, so copies of a page do not
+make its text presentation, and what a page marks as its article is not judged.
+Elements whose tag, role or class says what they are, such as menus, adverts or
+comments, go at once.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quadframe.llm.common import blocks, stored
 
-#: A node or block is judged once so many pages of its host have it.
+#: A node or block is judged once so many different pages of its host have it.
 LEAST_PAGES = 10
 #: Least entropy of a node's contents, as a share of the highest possible.
 LEAST_IMPORTANCE = 0.2
@@ -123,12 +125,12 @@ class PageReader(HTMLParser):
             self.pieces.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
+def page_blocks(html: str) -> list[tuple[str, str | None]]:
     """Text and path of each block that may belong to the main text, in page
-    order. If the page marks an article, only its blocks may."""
+    order. If the page marks an article, only its blocks may; their path is None."""
     found = PageReader(html).found
     inside = any(main for _, _, main in found)
-    return [(text, path) for text, path, main in found if main or not inside]
+    return [(text, None if main else path) for text, path, main in found if main or not inside]
 
 
 def _print(*parts: str) -> int:
@@ -151,16 +153,18 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 for host, page in zip(part["host"].iloc[block], html[block]):
                     # A page counts once for each of its nodes and contents.
                     by_path: dict[str, list[str]] = {}
-                    for text, path in page_blocks(page):
+                    found = [(text, path) for text, path in page_blocks(page) if path is not None]
+                    for text, path in found:
                         by_path.setdefault(path, []).append(text)
+                    copy = _print(*(text for text, _ in found))
                     for path, texts in by_path.items():
-                        rows.append((host, _print(path), _print(*texts), True))
-                        rows += [(host, _print(path), c, False) for c in {_print(t) for t in texts}]
-                yield pd.DataFrame(rows, columns=["host", "node", "content", "whole"])
+                        rows.append((host, copy, _print(path), _print(*texts), True))
+                        rows += [(host, copy, _print(path), c, False) for c in {_print(t) for t in texts}]
+                yield pd.DataFrame(rows, columns=["host", "copy", "node", "content", "whole"])
 
     counts = (
-        pages.select("host", "html").mapInPandas(read, "host string, node long, content long, whole boolean")
-        .groupBy("host", "node", "content", "whole").agg(F.count("*").alias("n"))
+        pages.select("host", "html").mapInPandas(read, "host string, copy long, node long, content long, whole boolean")
+        .distinct().groupBy("host", "node", "content", "whole").agg(F.count("*").alias("n"))
     )
     counts = stored(counts, "style-tree")
     n = F.col("n")
@@ -199,7 +203,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                     repeated = set(contents) if contents is not None else ()
                     texts.append("\n\n".join(
                         text for text, path in page_blocks(page)
-                        if not (low and _print(path) in low) and not (repeated and _print(text) in repeated)))
+                        if path is None or not (low and _print(path) in low) and not (repeated and _print(text) in repeated)))
                 yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     id_type = pages.schema["page_id"].dataType.simpleString()

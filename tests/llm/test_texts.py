@@ -199,3 +199,16 @@ def test_repeated_branches_are_removed(spark):
     assert all(got[i] == f"story {i} begins\n\nstory {i} ends" for i in range(20))
     assert got[30] == got[31] == "" and got[32].startswith("Welcome")
     assert extract_main_text(df.where(F.lit(False))).collect() == []
+
+
+def test_copied_pages_and_marked_articles_keep_their_text(spark):
+    plain = "<div class=body><p>{0}</p></div>"
+    marked = "<article><h2>Ingredients</h2><p>{0}</p></article>"
+    rows = [(i, "http://copies.example/", plain.format("the same story"), "x") for i in range(30)]
+    rows += [(100 + i, "http://copies.example/", plain.format(f"story {i}"), "x") for i in range(3)]
+    rows += [(200 + i, "http://recipes.example/", marked.format("soup" if i < 20 else f"dish {i}"), "x") for i in range(24)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(df).collect()}
+    assert all(got[i] == "the same story" for i in range(30))
+    assert all(got[100 + i] == f"story {i}" for i in range(3))
+    assert all(got[200 + i] == "Ingredients\n\n" + ("soup" if i < 20 else f"dish {i}") for i in range(24))
