@@ -8,7 +8,7 @@ change are presentation and are removed, as is a block that most pages of the
 host repeat. Pages with the same text count once, so copies of a page do not
 make its text presentation, and what a page marks as its article is not judged.
 Elements whose tag, role or class says what they are, such as menus, adverts or
-comments, go at once.
+comments, go at once, unless they are or contain the page's own article.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,17 +52,47 @@ DROPPED_NAMES = set("""ad ads advert adverts advertisement advertisements advert
     cookies consent gdpr notice popup modal overlay newsletter subscribe subscription share sharing social sidebar menu nav navbar
     navigation breadcrumb breadcrumbs footer masthead comment comments disqus replies respond related recommended recommendations
     widget toolbar pagination pager login signup search hidden""".split())
-MAIN = {"article", "main"}
+#: Words that may stand beside these in a name, as in share-buttons. With any other, as in has-sidebar, a name says something else.
+NEUTRAL_NAMES = set("area bar block box button buttons container icons inner links list section site wrapper".split())
+#: An article in one of these is a teaser or is not shown; a main element there is still the page's.
+ASIDE_TAGS = DROPPED_TAGS - {"head", "form"}
+#: Elements whose content is not text.
+CODE_TAGS = {"script", "style"}
+
+
+def _names_dropped(names: str) -> bool:
+    """Whether one of the class names or ids is that of an element to drop."""
+    for name in names.lower().split():
+        parts = {part for part in re.split(r"[-_0-9]+", name) if part}
+        if parts & DROPPED_NAMES and parts <= DROPPED_NAMES | NEUTRAL_NAMES:
+            return True
+    return False
+
+
+class Place(NamedTuple):
+    """Where a block or element is: its path of tags and classes, the numbers of
+    the elements to drop around it, and whether it is in an article or main
+    element, in an article, and in an aside."""
+
+    path: str = ""
+    dropped: frozenset[int] = frozenset()
+    main: bool = False
+    article: bool = False
+    aside: bool = False
 
 
 class PageReader(HTMLParser):
-    """Blocks of a page: text, path of tags and classes, and whether inside the article."""
+    """Blocks of a page, and its main elements and outermost articles, with their places."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.found: list[tuple[str, str, bool]] = []
+        self.stack: list[tuple[str, Place]] = [("", Place())]
+        self.found: list[tuple[str, Place]] = []
+        self.mains: list[Place] = []
+        #: With whether a main element is around it.
+        self.articles: list[tuple[Place, bool]] = []
         self.pieces: list[str] = []
+        self.n_dropped = 0
         self.feed(html)
         self.close()
         self._end_block()
@@ -69,9 +100,8 @@ class PageReader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         self.pieces = []
-        _, path, dropped, main = self.stack[-1]
-        if text and not dropped:
-            self.found.append((text, path, main))
+        if text:
+            self.found.append((text, self.stack[-1][1]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for depth in range(len(self.stack) - 1, 0, -1):
@@ -88,23 +118,35 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         values = {k: v or "" for k, v in attrs}
-        names = f"{values.get('class', '')} {values.get('id', '')}"
-        _, path, dropped, main = self.stack[-1]
-        main_here = tag in MAIN or values.get("role") == "main"
-        if not dropped and tag not in ("html", "body"):
-            dropped = (
-                tag in DROPPED_TAGS
-                or (tag == "header" and not main)
-                or bool(DROPPED_ROLES & set(values.get("role", "").lower().split()))
-                or (not (tag == "main") and bool(DROPPED_NAMES & set(re.findall(r"[a-z]+", names.lower()))))
-                or "hidden" in values
-                or values.get("aria-hidden") == "true"
-                or re.search(r"display\s*:\s*none", values.get("style", "")) is not None
-            )
-        if dropped and not self.stack[-1][2]:
+        roles = set(values.get("role", "").lower().split())
+        around = self.stack[-1][1]
+        is_main = tag == "main" or "main" in roles
+        aside = tag in ASIDE_TAGS or bool(DROPPED_ROLES - {"form"} & roles)
+        dropped = tag not in ("html", "body") and (
+            aside
+            or tag in DROPPED_TAGS
+            or (tag == "header" and not around.main)
+            or "form" in roles
+            or (tag != "main" and _names_dropped(f"{values.get('class', '')} {values.get('id', '')}"))
+            or "hidden" in values
+            or values.get("aria-hidden") == "true"
+            or re.search(r"display\s*:\s*none", values.get("style", "")) is not None
+        )
+        if dropped:
             self._end_block()
-        step = tag + "".join(f".{c}" for c in sorted(values.get("class", "").split()))
-        self.stack.append((tag, f"{path}/{re.sub('[0-9]+', '0', step)}" if tag in BLOCK else path, dropped, main or main_here))
+            self.n_dropped += 1
+        path = around.path
+        if tag in BLOCK:
+            step = tag + "".join(f".{c}" for c in sorted(values.get("class", "").split()))
+            path = f"{path}/{re.sub('[0-9]+', '0', step)}"
+        place = Place(
+            path, around.dropped | {self.n_dropped} if dropped else around.dropped, around.main or is_main or tag == "article",
+            around.article or tag == "article", not is_main and (around.aside or aside))
+        if is_main:
+            self.mains.append(place)
+        elif tag == "article" and not around.article:
+            self.articles.append((place, around.main))
+        self.stack.append((tag, place))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -116,21 +158,35 @@ class PageReader(HTMLParser):
                 break
 
     def _close(self, depth: int) -> None:
-        if any(e[0] in BLOCK for e in self.stack[depth:]) or self.stack[-1][2] != self.stack[depth - 1][2]:
+        if any(e[0] in BLOCK for e in self.stack[depth:]) or self.stack[-1][1].dropped != self.stack[depth - 1][1].dropped:
             self._end_block()
         del self.stack[depth:]
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1][2]:
+        if self.stack[-1][0] not in CODE_TAGS:
             self.pieces.append(data)
 
 
 def page_blocks(html: str) -> list[tuple[str, str | None]]:
     """Text and path of each block that may belong to the main text, in page
-    order. If the page marks an article, only its blocks may; their path is None."""
-    found = PageReader(html).found
-    inside = any(main for _, _, main in found)
-    return [(text, None if main else path) for text, path, main in found if main or not inside]
+    order. If the page marks an article, only its blocks may; their path is None.
+
+    No element goes that is or contains the page's main element or its article.
+    If all articles are in elements to drop, a single one is the page's. Several
+    are comments or teasers, unless the page has no other text."""
+    page = PageReader(html)
+    kept: frozenset[int] = frozenset()
+    if all(place.dropped for place in page.mains):
+        kept = kept.union(*(place.dropped for place in page.mains))
+    inside = any(place.main and place.dropped <= kept for _, place in page.found)
+    if not any(place.dropped <= kept for place, _ in page.articles):
+        own = [place.dropped for place, in_main in page.articles if not place.aside and (in_main or not inside)]
+        if len(own) == 1 or not any(place.dropped <= kept for _, place in page.found):
+            kept = kept.union(*own)
+    return [
+        (text, None if place.main else place.path) for text, place in page.found
+        if place.dropped <= kept and (place.main or not inside)
+    ]
 
 
 def _print(*parts: str) -> int:

@@ -190,6 +190,22 @@ def test_page_blocks():
     assert [t for t, _ in page_blocks(html)] == ["T & x", "one two three", "four", "a", "b"]
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<div class="content has-sidebar"><article>story</article></div>', ["story"]),
+    ('<article class="post comments-open">story<div class="comment-list">hi</div></article>', ["story"]),
+    ('<div class="overflow-hidden">story</div><div class="site-footer">f</div>', ["story"]),
+    ('<form class="search"><nav>menu</nav><main>story<aside>more</aside></main></form>', ["story"]),
+    ('<nav>menu<main class="notice">story</main>', ["story"]),
+    ('<article class="notice">story</article><aside><article>teaser</article></aside>', ["story"]),
+    ('<main>title<div class="widget">lead<article>story</article></div></main><div class="related"><article>teaser</article></div>', ["title", "lead", "story"]),
+    ('<main>title<div class="widget">lead<article>story</article></div></main>', ["title", "lead", "story"]),
+    ('<div>story</div><div class="comments"><article>hi</article><article>ho</article></div>', ["story"]),
+    ('<div class="widget"><article>one</article><article>two</article></div>', ["one", "two"]),
+])
+def test_no_name_drops_the_article(html, want):
+    assert [t for t, _ in page_blocks(html)] == want
+
+
 def test_repeated_branches_are_removed(spark):
     page = "<div class=top>Welcome to our site</div><div class=body><p>{0}</p><p>Thanks for reading, friends</p><p>{1}</p></div>"
     rows = [(i, f"http://h.example/{i}", page.format(f"story {i} begins", f"story {i} ends"), "x") for i in range(20)]
