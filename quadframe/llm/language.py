@@ -22,10 +22,8 @@ from quadframe.llm.common import blocks
 from quadframe.llm.fingerprints import mix
 
 UNKNOWN = "und"
-#: Labelled texts that training reads of each language, on average.
+#: Different labelled texts that training reads of each language, on average.
 TEXTS_PER_LANGUAGE = 400
-#: Languages learned, the most frequent first.
-MOST_LANGUAGES = 64
 LEXICON_WORDS = 4000
 FEATURES = 1 << 16
 EPOCHS = 4
@@ -33,6 +31,9 @@ EPOCHS = 4
 SEQUENCE, STRETCH = 128, 32
 #: Words that forward and backward passes take in one step.
 SEGMENT = 64
+#: Languages up to which a segment's transfer matrix costs less than a walk through its words.
+FEW_LANGUAGES = 16
+#: Characters tagged at once; fewer with more languages, as each word has a number for each.
 BLOCK_CHARS = 1 << 19
 
 
@@ -103,7 +104,9 @@ class WordTagger:
 
         Chains are cut into segments. The first pass multiplies each segment's
         transfer matrices, the second carries states from segment to segment,
-        and the third fills in the words, so long texts cost no long loop."""
+        and the third fills in the words, so long texts cost no long loop. With
+        many languages the matrices are too large, and states are carried word
+        by word instead."""
         n_labels = emissions.shape[1]
         segments = -(-counts // SEGMENT)
         first = np.cumsum(segments) - segments
@@ -115,21 +118,31 @@ class WordTagger:
         used[row, column] = True
         move = np.exp(self.transitions - self.transitions.max())
 
-        whole = np.tile(np.eye(n_labels), (len(lit), 1, 1))
-        for t in range(SEGMENT):
-            on = used[:, t]
-            step = (whole[on] @ move) * lit[on, t, None, :]
-            whole[on] = step / step.sum(axis=(1, 2), keepdims=True)
-
         forward = np.full((len(lit), n_labels), 1.0 / n_labels)
         backward = np.full((len(lit), n_labels), 1.0 / n_labels)
+        few = n_labels <= FEW_LANGUAGES
+        if few:
+            whole = np.tile(np.eye(n_labels), (len(lit), 1, 1))
+            for t in range(SEGMENT):
+                on = used[:, t]
+                step = (whole[on] @ move) * lit[on, t, None, :]
+                whole[on] = step / step.sum(axis=(1, 2), keepdims=True)
         for k in range(1, int(segments.max(initial=0))):
-            long = first[segments > k]
-            state = np.einsum("si,sij->sj", forward[long + k - 1], whole[long + k - 1])
-            forward[long + k] = state / state.sum(axis=1, keepdims=True)
-            at = (first + segments)[segments > k] - k
-            state = np.einsum("sij,sj->si", whole[at], backward[at])
-            backward[at - 1] = state / state.sum(axis=1, keepdims=True)
+            before = first[segments > k] + k - 1
+            after = (first + segments)[segments > k] - k
+            if few:
+                ahead_state = np.einsum("si,sij->sj", forward[before], whole[before])
+                back_state = np.einsum("sij,sj->si", whole[after], backward[after])
+            else:
+                ahead_state, back_state = forward[before], backward[after]
+                for t in range(SEGMENT):
+                    ahead_state = (ahead_state @ move) * lit[before, t]
+                    ahead_state /= ahead_state.sum(axis=1, keepdims=True)
+                    back = SEGMENT - 1 - t
+                    state = (lit[after, back] * back_state) @ move.T
+                    back_state = np.where(used[after, back, None], state / np.maximum(state.sum(axis=1, keepdims=True), 1e-300), back_state)
+            forward[before + 1] = ahead_state / ahead_state.sum(axis=1, keepdims=True)
+            backward[after - 1] = back_state / back_state.sum(axis=1, keepdims=True)
 
         ahead = np.empty_like(lit)
         for t in range(SEGMENT):
@@ -181,8 +194,8 @@ def fit_word_tagger(texts: list[str], labels: list[str], seed: int = 0) -> WordT
             seen = np.zeros((k, k))
             np.add.at(seen, (label[batch][pairs - 1], label[batch][pairs]), 1)
             # Neighbours' joint chances, from the marginals and the present transitions.
-            joint = chance[pairs - 1][:, :, None] * np.exp(tagger.transitions) * chance[pairs][:, None, :]
-            expected = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            move, left, right = np.exp(tagger.transitions), chance[pairs - 1], chance[pairs]
+            expected = move * ((left / ((left @ move) * right).sum(axis=1, keepdims=True)).T @ right)
             per_letter = np.repeat(error, n_letters[batch], axis=0)
             gradient = np.zeros_like(tagger.weights)
             for c in range(k):
@@ -200,17 +213,14 @@ def fit_word_tagger(texts: list[str], labels: list[str], seed: int = 0) -> WordT
 
 
 def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """Whole texts and labels of about ``texts_per_language`` rows of ``docs``
-    (``text``, ``lang``) for each language, picked by a hash of the text."""
+    """Whole texts and labels of about ``texts_per_language`` different texts of
+    ``docs`` (``text``, ``lang``) for each language, picked by a hash of the text."""
     good = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = good.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
-        return [], []
+    print_ = F.xxhash64("text")
+    counts = good.groupBy("lang").agg(F.approx_count_distinct(print_).alias("n"))
     steps = 1 << 20
-    kept = F.lit(0)
-    for r in counts:
-        kept = F.when(F.col("lang") == r["lang"], F.lit(-(-steps * texts_per_language // r["count"]))).otherwise(kept)
-    rows = good.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < kept).orderBy("lang", "text").collect()
+    picked = F.pmod(print_, F.lit(steps)) * F.col("n") < F.lit(steps * texts_per_language)
+    rows = good.join(F.broadcast(counts), "lang").where(picked).select("text", "lang").distinct().orderBy("lang", "text").collect()
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
@@ -224,10 +234,13 @@ def predict_languages(docs: DataFrame, tagger: WordTagger | None, carried: Seque
     except those named in ``carried``, which the result has too.
     """
 
+    block_chars = BLOCK_CHARS * FEW_LANGUAGES // max(FEW_LANGUAGES, len(tagger.languages) if tagger else 0)
+
     def predict(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             texts = [t if isinstance(t, str) else "" for t in part["text"]]
-            for block in blocks([len(t) for t in texts], BLOCK_CHARS):
+            # A short text takes a whole segment too.
+            for block in blocks([max(len(t), 4 * SEGMENT) for t in texts], block_chars):
                 n = len(texts[block])
                 found, score, words_in = [UNKNOWN] * n, np.zeros(n), [{} for _ in range(n)]
                 words = read_words(texts[block])

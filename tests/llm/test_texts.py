@@ -117,17 +117,30 @@ def test_language_of_texts_without_words(spark):
     assert language.predict_languages(docs_of(spark, [(1, "text")]), None).first()["lang_pred"] == "und"
 
 
-def test_marginals_match_plain_forward_backward():
+def test_every_language_is_learned_and_copies_count_once(spark):
+    # Each made-up language has letters of its own.
+    texts = {f"l{i:02}": [f"{chr(0x4E00 + 9 * i)}{chr(0x4E01 + 9 * i + j % 7)} {chr(0x4E00 + 9 * i)}" for j in range(7)] for i in range(80)}
+    rows = [(t, k) for k, made in texts.items() for t in made] + [("copied text", "l00")] * 3000 + [("x", None), (None, "l01")]
+    found, labels = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(zip(found, labels)) == sorted(set(rows[:-2]))
+    tagger = language.fit_word_tagger(found, labels)
+    test = [(i, made[0] + " " + made[1]) for i, made in enumerate(texts.values())]
+    got = {x["doc_id"]: x["lang_pred"] for x in language.predict_languages(docs_of(spark, test), tagger).collect()}
+    assert got == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("k", [3, 20])
+def test_marginals_match_plain_forward_backward(k):
     import numpy as np
 
     r = np.random.default_rng(1)
-    tagger = language.WordTagger(["a", "b", "c"], np.zeros((1, 3)), np.zeros(1), np.zeros((2, 3)), r.normal(size=(3, 3)))
+    tagger = language.WordTagger([str(i) for i in range(k)], np.zeros((1, k)), np.zeros(1), np.zeros((2, k)), r.normal(size=(k, k)))
     counts = np.array([1, 200, 64, 65])
-    e = r.normal(size=(counts.sum(), 3)) * 2
+    e = r.normal(size=(counts.sum(), k)) * 2
     got, at = tagger.marginals(e, counts), 0
     for n in counts:
         lit, move = np.exp(e[at : at + n]), np.exp(tagger.transitions)
-        f, b = np.zeros((n, 3)), np.ones((n, 3))
+        f, b = np.zeros((n, k)), np.ones((n, k))
         f[0] = lit[0]
         for t in range(1, n):
             f[t] = (f[t - 1] @ move) * lit[t]
