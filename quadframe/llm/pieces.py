@@ -4,7 +4,7 @@ The model file is read field by field and rebuilt: the normaliser, the marker
 for spaces, the vocabulary with its scores or merges, and the bytes that stand
 for unknown characters. The tokenizers library then encodes whole batches on
 several threads. Each text's tokens are decoded again and compared with it, and
-the first texts of each task are also encoded with the original library.
+each text is also encoded with the original library.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 BLOCK_CHARS = 1 << 19
-#: Characters per task that the original library encodes too.
-COMPARED_CHARS = 1 << 18
 THREADS = 2
 
 
@@ -138,14 +136,11 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = THREADS) -> D
         with open(SparkFiles.get(name), "rb") as f:
             data = f.read()
         tokenizer, original = PieceModel.parse(data).tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=data)
-        compared = 0
         for part in parts:
             texts = [t if isinstance(t, str) else "" for t in part["text"]]
             for block in blocks([len(t) for t in texts], BLOCK_CHARS):
                 ids = [e.ids for e in tokenizer.encode_batch_fast(texts[block], add_special_tokens=False)]
-                if compared < COMPARED_CHARS:
-                    check_parity(texts[block], ids, original)
-                    compared += sum(map(len, texts[block]))
+                check_parity(texts[block], ids, original)
                 back = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pd.DataFrame({"doc_id": part["doc_id"].iloc[block], "ids": ids, "n_tokens": [len(i) for i in ids],
                                     "round_trip": [a == b for a, b in zip(texts[block], back)]})

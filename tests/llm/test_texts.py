@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quadframe.llm import language, secrets
+from quadframe.llm import language, pieces, secrets
 from quadframe.llm.html_text import extract_main_text, page_blocks
 from quadframe.llm.mixing import mix_to_weights
 from quadframe.llm.pieces import PieceModel, decode_pieces, encode_pieces
@@ -163,6 +163,18 @@ def test_pieces_round_trip(spark):
     assert sorted(r["text"] for r in decode_pieces(encoded, model).collect()) == sorted(t or "" for _, t in rows)
 
 
+@needs_tokenizers
+def test_every_text_is_compared_with_the_original_library(spark, monkeypatch):
+    def fail_on_last(texts, ids, original):
+        if "last" in texts:
+            raise ValueError("the last text was compared")
+
+    monkeypatch.setattr(pieces, "check_parity", fail_on_last)
+    docs = docs_of(spark, [(1, "Long text. " * 60000), (2, "last")]).coalesce(1)
+    with pytest.raises(Exception, match="the last text was compared"):
+        encode_pieces(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
+
+
 @needs_tokenizers
 def test_rebuilt_tokenizer_agrees_with_the_model():
     import sentencepiece
