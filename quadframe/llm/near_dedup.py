@@ -37,6 +37,8 @@ SKETCH_WORDS = 16
 SKETCH_BITS = 64 * SKETCH_WORDS
 #: Sum of two sets' shingles from which every range of the sketch is filled.
 LARGE = 8 * SKETCH_RANGES
+#: Sum of two sets' shingles below which the sketch's bits are too few to be spread normally.
+SMALL = SKETCH_RANGES // 2
 BLOCK_BYTES = 1 << 18
 
 _SAMPLERS = np.random.default_rng(2).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,7 +119,8 @@ def _most_toggled(least_percent: int) -> np.ndarray:
     share ``apart`` of them has different samples, which toggle two bits, or one
     where a set has no shingle; some toggles cancel out. Samples that cover most
     of a small set vary less. The bound lies five standard deviations above the
-    mean, so that one link in three million that just qualifies is dropped."""
+    mean, so that one link in three million that just qualifies is dropped. Small
+    sets have longer tails and may differ in two more bits."""
     apart = 1 - least_percent / 100
     union = np.maximum(np.arange(LARGE), 1) / (2 - apart)
     load = union / SKETCH_RANGES
@@ -128,7 +131,8 @@ def _most_toggled(least_percent: int) -> np.ndarray:
     stay = np.exp(-2 * toggles / SKETCH_BITS)
     sampling = toggles**2 * (1 - apart) / (apart * filled) * np.maximum(1 - filled / union, 0)
     folding = SKETCH_BITS / 4 * (1 - stay**2) - toggles * stay**2
-    return SKETCH_BITS / 2 * (1 - stay) + 5 * np.sqrt(stay**2 * sampling + np.maximum(folding, 0)) + 1
+    spread = np.sqrt(stay**2 * sampling + np.maximum(folding, 0))
+    return SKETCH_BITS / 2 * (1 - stay) + 5 * spread + np.where(np.arange(LARGE) < SMALL, 3, 1)
 
 
 def _sketch_columns(prefix: str) -> list[Column]:

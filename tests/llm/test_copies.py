@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quadframe.llm import near_dedup
 from quadframe.llm.components import connected_components
 from quadframe.llm.exact_dedup import mark_exact_copies
 from quadframe.llm.near_dedup import link_near_copies
@@ -145,3 +146,9 @@ def test_no_documents(spark, operator):
 
 def test_no_vectors(spark):
     assert link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_sketches_never_rule_out_links_of_short_texts():
+    most = near_dedup._most_toggled(80).astype(int)
+    # Of 5, 10 and 15 shingles, one in five is in one text only and toggles two bits at most.
+    assert all(most[union * 9 // 5] >= 2 * union // 5 for union in (5, 10, 15))
