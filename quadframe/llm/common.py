@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadframe.session import work_path
@@ -51,3 +51,20 @@ def blocks(sizes: Sequence[int], most: int) -> Iterator[slice]:
 def encoded(texts: pd.Series) -> list[bytes]:
     """Texts as UTF-8; NULL is empty."""
     return [t.encode() if isinstance(t, str) else b"" for t in texts]
+
+
+def placed(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """``df`` with the ``place`` of each row in its group, from 0, and the group's
+    ``size``. ``group`` holds no NULL.
+
+    Rows are sorted by range and counted run by run, so a group of any size is
+    numbered by many tasks. Rows that agree in ``group`` and ``order`` must agree
+    in all columns for the numbers to be the same after a repeated task."""
+    keys = [F.col(group), *(F.col(c).asc_nulls_first() for c in order)]
+    rows = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("spot", F.monotonically_increasing_id()), "places")
+    rows = rows.withColumn("run", F.shiftright("spot", 33))  # the task that sorted the row
+    runs = rows.groupBy(group, "run").agg(F.min("spot").alias("first"), F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy(group)
+    before = F.coalesce(F.sum("n").over(within.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = stored(runs.select(group, "run", (before - F.col("first")).alias("shift"), F.sum("n").over(within).alias("size")), "places")
+    return rows.join(starts, [group, "run"]).select(*df.columns, (F.col("spot") + F.col("shift")).alias("place"), "size")

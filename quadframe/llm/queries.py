@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadframe.llm import exact_dedup, html_text, language, mixing, near_dedup, passages, pieces, secrets, vectors
+from quadframe.llm import exact_dedup, frequent_lines, html_text, language, mixing, near_dedup, passages, pieces, secrets, vectors
 from quadframe.llm.common import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -80,3 +80,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embedding vectors that nearly coincide."""
     return vectors.link_near_vectors(table(spark, folder, "embeddings"))
+
+
+def texts_without_frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten documents or more share."""
+    cut = frequent_lines.drop_frequent_lines(table(spark, folder, "documents"), min_docs=10)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
