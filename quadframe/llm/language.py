@@ -10,20 +10,22 @@ language is the one with the highest mean.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadframe.llm.common import blocks
 from quadframe.llm.fingerprints import mix
 
 UNKNOWN = "und"
-#: Different labelled texts that training reads of each language, on average.
-TEXTS_PER_LANGUAGE = 400
+#: Characters of labelled texts that training reads of each language, on average,
+#: and of all languages together.
+CHARS_PER_LANGUAGE, CHARS_IN_ALL = 800_000, 16_000_000
 LEXICON_WORDS = 4000
 FEATURES = 1 << 16
 EPOCHS = 4
@@ -212,16 +214,27 @@ def fit_word_tagger(texts: list[str], labels: list[str], seed: int = 0) -> WordT
     return tagger
 
 
-def labelled_sample(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """Whole texts and labels of about ``texts_per_language`` different texts of
-    ``docs`` (``text``, ``lang``) for each language, picked by a hash of the text."""
-    good = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    print_ = F.xxhash64("text")
-    counts = good.groupBy("lang").agg(F.approx_count_distinct(print_).alias("n"))
+def labelled_sample(docs: DataFrame) -> DataFrame:
+    """Different whole texts of ``docs`` (``text``, ``lang``) in every language, picked
+    by a hash of the text, with about ``CHARS_PER_LANGUAGE`` characters each."""
+    good = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("print"))
+    # A text's share of the prints is about the same whatever its length, so copies count once.
+    sizes = good.groupBy("lang").agg((F.avg(F.length("text")) * F.approx_count_distinct("print")).alias("chars"))
+    share = F.lit(float(CHARS_IN_ALL)) / F.count(F.lit(1)).over(Window.partitionBy())
+    rates = sizes.select("lang", (F.least(F.lit(float(CHARS_PER_LANGUAGE)), share) / F.col("chars")).alias("rate"))
     steps = 1 << 20
-    picked = F.pmod(print_, F.lit(steps)) * F.col("n") < F.lit(steps * texts_per_language)
-    rows = good.join(F.broadcast(counts), "lang").where(picked).select("text", "lang").distinct().orderBy("lang", "text").collect()
-    return [r["text"] for r in rows], [r["lang"] for r in rows]
+    return good.join(rates, "lang").where(F.pmod("print", F.lit(steps)) < F.col("rate") * steps).select("text", "lang").distinct()
+
+
+def learn_tagger(docs: DataFrame) -> WordTagger | None:
+    """A tagger for all languages of ``docs`` (``text``, ``lang``), trained in one
+    task on a sample; only the tagger itself comes to the driver."""
+
+    def train(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame(columns=["text", "lang"]), *parts]).sort_values(["lang", "text"])
+        yield pd.DataFrame({"tagger": [pickle.dumps(fit_word_tagger(list(sample["text"]), list(sample["lang"])))]})
+
+    return pickle.loads(labelled_sample(docs).repartition(1).mapInPandas(train, "tagger binary").first()["tagger"])
 
 
 def predict_languages(docs: DataFrame, tagger: WordTagger | None, carried: Sequence[str] = ()) -> DataFrame:

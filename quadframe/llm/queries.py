@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     docs = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
-    tagger = language.fit_word_tagger(*language.labelled_sample(docs.where(~F.col("held_out"))))
+    tagger = language.learn_tagger(docs.where(~F.col("held_out")))
     return language.predict_languages(docs, tagger, carried=["held_out"]).select("doc_id", "held_out", "lang_pred", "score", "lang_words")
 
 

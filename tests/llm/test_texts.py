@@ -113,7 +113,7 @@ def test_language_of_texts_without_words(spark):
     tagger = language.fit_word_tagger(["ka to mi", "ein ung"], ["aa", "bb"])
     rows = language.predict_languages(docs_of(spark, [(1, None), (2, ""), (3, "12 !"), (4, "a")]), tagger).orderBy("doc_id").collect()
     assert [r["lang_pred"] == "und" for r in rows] == [True, True, True, False]
-    assert language.fit_word_tagger([], []) is None
+    assert language.learn_tagger(spark.createDataFrame([], "text string, lang string")) is None
     assert language.predict_languages(docs_of(spark, [(1, "text")]), None).first()["lang_pred"] == "und"
 
 
@@ -121,9 +121,9 @@ def test_every_language_is_learned_and_copies_count_once(spark):
     # Each made-up language has letters of its own.
     texts = {f"l{i:02}": [f"{chr(0x4E00 + 9 * i)}{chr(0x4E01 + 9 * i + j % 7)} {chr(0x4E00 + 9 * i)}" for j in range(7)] for i in range(80)}
     rows = [(t, k) for k, made in texts.items() for t in made] + [("copied text", "l00")] * 3000 + [("x", None), (None, "l01")]
-    found, labels = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string"))
-    assert sorted(zip(found, labels)) == sorted(set(rows[:-2]))
-    tagger = language.fit_word_tagger(found, labels)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(tuple(r) for r in language.labelled_sample(docs).collect()) == sorted(set(rows[:-2]))
+    tagger = language.learn_tagger(docs)
     test = [(i, made[0] + " " + made[1]) for i, made in enumerate(texts.values())]
     got = {x["doc_id"]: x["lang_pred"] for x in language.predict_languages(docs_of(spark, test), tagger).collect()}
     assert got == dict(enumerate(texts))
