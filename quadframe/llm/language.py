@@ -234,7 +234,8 @@ def learn_tagger(docs: DataFrame) -> WordTagger | None:
         sample = pd.concat([pd.DataFrame(columns=["text", "lang"]), *parts]).sort_values(["lang", "text"])
         yield pd.DataFrame({"tagger": [pickle.dumps(fit_word_tagger(list(sample["text"]), list(sample["lang"])))]})
 
-    return pickle.loads(labelled_sample(docs).repartition(1).mapInPandas(train, "tagger binary").first()["tagger"])
+    trained = labelled_sample(docs).repartition(1).mapInPandas(train, "tagger binary").first()
+    return pickle.loads(trained["tagger"]) if trained else None
 
 
 def predict_languages(docs: DataFrame, tagger: WordTagger | None, carried: Sequence[str] = ()) -> DataFrame:
