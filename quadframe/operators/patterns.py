@@ -318,9 +318,9 @@ def order_keys(t: Column, ascending: bool = True) -> list[Column]:
     """Sort keys for one term: kind (unbound, blank, IRI, literal), then among
     literals numbers by value, then date-times by instant, then the rest by
     lexical form, language and datatype. Descending is the exact reverse."""
-    from ..functions.values import numeric_value, time_value
+    from ..functions.values import number_order, time_value
 
-    valued = [numeric_value(t), time_value(t)]
+    valued = [number_order(t), time_value(t)]
     lexical = [t.getField("value"), t.getField("lang"), t.getField("datatype")]
     if ascending:
         return ([kind_rank(t).asc()] + [k.asc_nulls_last() for k in valued]

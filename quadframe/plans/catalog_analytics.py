@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import values as vf
+from ..operators.term_aggregates import sum_terms
 from ..terms import IRI, RDF_TYPE
 from .inputs import DEF, store, with_store
 
@@ -47,16 +48,14 @@ def org_work_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         q.where((F.col("p") == DEF + "pages") & (F.col("o_kind") == "literal"))
         .select(work, F.col("o"), F.col("o_lang"), F.col("o_dt"))
         .where(vf.valid_integer(page))
-        .select("w", "o", "o_dt")
+        .select("w", page.alias("page"))
         .distinct()
-        .groupBy("w")
-        .agg(F.sum(F.col("o").try_cast("decimal(28,0)")).alias("work_pages"))
     )
-    per_org = org_works.join(pages, "w", "left").groupBy("o").agg(
-        F.count(F.lit(1)).cast("long").alias("works"), F.sum("work_pages").try_cast("long").alias("pages")
-    )
-    return named.join(per_org, "o", "left").select(
-        "o", "name_count", F.coalesce(F.col("works"), F.lit(0).cast("long")).alias("works"), "pages"
+    works = org_works.groupBy("o").agg(F.count(F.lit(1)).cast("long").alias("works"))
+    sums = sum_terms(org_works.join(pages, "w"), ["o"], "page")
+    return named.join(works, "o", "left").join(sums, "o", "left").select(
+        "o", "name_count", F.coalesce(F.col("works"), F.lit(0).cast("long")).alias("works"),
+        F.col("total.value").try_cast("decimal(38,0)").alias("pages"),
     )
 
 
@@ -68,13 +67,13 @@ named AS (SELECT orgs.o, count(DISTINCT (st.o_kind, st.o, st.o_lang, st.o_dt)) A
 org_works AS (SELECT DISTINCT m.o AS o, (a.s_kind, a.s) AS w FROM store m JOIN store a ON a.o = m.s
               WHERE m.p = '{DEF}memberOf' AND m.s_kind = 'iri' AND m.o_kind = 'iri'
                 AND a.p = '{DEF}authoredBy' AND a.o_kind = 'iri'),
-pages AS (SELECT w, sum(TRY_CAST(v AS DECIMAL(28,0))) AS work_pages FROM (
+pages AS (SELECT w, sum(TRY_CAST(v AS DECIMAL(38,0))) AS work_pages FROM (
             SELECT DISTINCT (s_kind, s) AS w, o AS v FROM store WHERE p = '{DEF}pages'
               AND o_kind = 'literal' AND o_dt = 'http://www.w3.org/2001/XMLSchema#integer'
               AND regexp_matches(o, '^[+-]?[0-9]+$')) GROUP BY w),
 per_org AS (SELECT ow.o, count(*) AS works, sum(work_pages) AS pages FROM org_works ow
             LEFT JOIN pages ON pages.w = ow.w GROUP BY ow.o)
-SELECT named.o, named.name_count, coalesce(per_org.works, 0) AS works, CAST(per_org.pages AS BIGINT) AS pages
+SELECT named.o, named.name_count, coalesce(per_org.works, 0) AS works, CAST(per_org.pages AS DECIMAL(38,0)) AS pages
 FROM named LEFT JOIN per_org ON per_org.o = named.o""")
 
 

@@ -235,18 +235,12 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ABS, CEIL, FLOOR and ROUND (halves up) of numeric work scores, as decimal(20,4)."""
+    """ABS, CEIL, FLOOR and ROUND (halves up) of numeric work scores, as terms of the
+    score's datatype."""
     b = pt.bind_pattern(_q(spark, data_dir), var("w"), iri(DEF + "score"), var("s"))
-    v = vf.decimal_value(F.col("s"))
-    out = "decimal(20,4)"
-    return b.select(
-        "w",
-        "s",
-        vf.sparql_abs(v).try_cast(out).alias("abs_v"),
-        vf.sparql_ceil(F.col("s")).try_cast(out).alias("ceil_v"),
-        vf.sparql_floor(F.col("s")).try_cast(out).alias("floor_v"),
-        vf.sparql_round(F.col("s")).try_cast(out).alias("round_v"),
-    )
+    s = F.col("s")
+    return b.select("w", "s", vf.sparql_abs(s).alias("abs_v"), vf.sparql_ceil(s).alias("ceil_v"),
+                    vf.sparql_floor(s).alias("floor_v"), vf.sparql_round(s).alias("round_v"))
 
 
 def string_functions_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import exact
 from ..functions import values as vf
+from ..operators.lookup import lookup_side
+from ..operators.term_aggregates import sum_terms
 from ..session import save_as, work_path
-from ..terms import LITERAL, RDF_TYPE, XSD_DATE, XSD_DECIMAL, XSD_INTEGER, object_term, subject_term, term_struct
+from ..terms import LITERAL, RDF_TYPE, object_term
 from .inputs import DEF, dump_rows
 
 _WORK = ["work_kind", "work"]
@@ -69,40 +72,29 @@ def works_table(spark: SparkSession, data_dir: str, name: str = "works", left_ou
     return save_as(table.withColumns(filled).select(*_WORK, "titles", "authors", "dois", "published", "pages", "score"), name)
 
 
-def _plain_number(v: Column) -> Column:
-    """A decimal as text without needless zeros."""
-    text = F.regexp_replace(v.cast("string"), r"(\.[0-9]*?)0+\z", "$1")
-    return F.when(v == 0, F.lit("0")).otherwise(F.regexp_replace(text, r"\.\z", ""))
-
-
 def author_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's total pages, mean score, first and last publication date, as
-    terms. Facts are summed up by work first, so a busy author is one row per work.
-    Page counts beyond 38 digits count as invalid."""
+    """Each author's total pages, mean score, first and last publication date, as terms."""
     q = dump_rows(spark, data_dir)
     written = q.where(F.col("p") == DEF + "authoredBy").select(
         F.col("s_kind").alias("work_kind"), F.col("s").alias("work"), object_term().alias("a")).distinct()
     t = object_term()
-    part = lambda i: F.regexp_extract("o", vf.DATE_PATTERN, i).try_cast("decimal(38,0)")
-    dated = (F.col("fact") == "published") & vf.valid_date(t)
-    pages = F.when((F.col("fact") == "pages") & vf.valid_integer(t), F.col("o").try_cast("decimal(38,0)"))
-    score = F.when((F.col("fact") == "score") & vf.valid_decimal(t), F.col("o").try_cast("decimal(38,18)"))
-    first = F.when(dated, F.struct(part(1).alias("y"), part(2).alias("m"), part(3).alias("d"), F.col("o").alias("text")))
-    last = F.when(dated, F.struct((-part(1)).alias("y"), (-part(2)).alias("m"), (-part(3)).alias("d"), F.col("o").alias("text")))
-    by_work = _facts(q, "pages", "score", "published").groupBy(*_WORK).agg(
-        F.try_sum(pages).alias("pages"), F.try_sum(score).alias("score"), F.count(score).alias("scores"),
-        F.min(first).alias("first"), F.min(last).alias("last"))
-    by_author = written.join(by_work, _WORK, "left").groupBy("a").agg(
-        F.try_sum("pages").alias("pages"), F.try_sum("score").alias("score"), F.sum("scores").alias("scores"),
-        F.min("first").alias("first"), F.min("last").alias("last"))
-    mean = F.round(F.try_divide(F.col("score"), F.col("scores").cast("decimal(18,0)")), 10)
-
-    def term(text: Column, datatype: str) -> Column:
-        return term_struct(F.when(text.isNotNull(), F.lit(LITERAL)), text, F.lit(None), F.lit(datatype))
-
-    return by_author.select(
-        "a", term(_plain_number(F.col("pages")), XSD_INTEGER).alias("total_pages"), term(_plain_number(mean), XSD_DECIMAL).alias("mean_score"),
-        term(F.col("first.text"), XSD_DATE).alias("first_date"), term(F.col("last.text"), XSD_DATE).alias("last_date"))
+    facts = _facts(q, "pages", "score", "published").select(*_WORK, "fact", t.alias("t"), vf.valid_integer(t).alias("whole"),
+                                                            vf.valid_decimal(t).alias("decimal"), vf.valid_date(t).alias("dated"))
+    career = lookup_side(written.join(facts.where("fact = 'pages' AND whole OR fact = 'score' AND decimal OR fact = 'published' AND dated"), _WORK))
+    pages = sum_terms(career.where("fact = 'pages'"), ["a"], "t").select("a", F.col("total").alias("total_pages"))
+    scores = sum_terms(career.where("fact = 'score'"), ["a"], "t").select("a", F.col("mean").alias("mean_score"))
+
+    text = F.col("t.value")
+    part = lambda i: F.regexp_extract(text, vf.DATE_PATTERN, i)
+
+    def day(descending: bool) -> Column:
+        return F.struct(exact.sort_key(part(1), descending).alias("year"), *[exact.sort_key(part(i), descending).alias(n) for i, n in ((2, "month"), (3, "day"))],
+                        text.alias("text"), F.col("t").alias("term"))
+
+    dates = career.where("fact = 'published'").groupBy("a").agg(
+        F.min(day(False)).getField("term").alias("first_date"), F.min(day(True)).getField("term").alias("last_date"))
+    return written.select("a").distinct().join(pages, "a", "left").join(scores, "a", "left").join(dates, "a", "left").select(
+        "a", "total_pages", "mean_score", "first_date", "last_date")
 
 
 def shortest_place_path(spark: SparkSession, data_dir: str) -> DataFrame:

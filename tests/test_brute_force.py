@@ -11,6 +11,7 @@ from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 import pytest
 
+from quadframe.operators.term_aggregates import written
 from quadframe.plans import encoded as en
 from quadframe.plans import graph_patterns as gp
 from quadframe.plans import store_reads as sr
@@ -70,16 +71,13 @@ def _rounding(kind, value, dt):
     if kind != "literal" or dt not in _NUM or not re.fullmatch(_NUM[dt], value):
         return (None,) * 4
     v = Decimal(repr(float(value))) if dt == XSD + "double" else Decimal(value)
-    if not v.is_finite():
-        return (None,) * 4
-    q = Decimal("0.0001")
-    return (abs(v).quantize(q), v.to_integral_value(ROUND_CEILING).quantize(q),
-            v.to_integral_value(ROUND_FLOOR).quantize(q), (v + Decimal("0.5")).to_integral_value(ROUND_FLOOR).quantize(q))
+    rounded = (abs(v), v.to_integral_value(ROUND_CEILING), v.to_integral_value(ROUND_FLOOR), (v + Decimal("0.5")).to_integral_value(ROUND_FLOOR))
+    return tuple((written(x), dt) for x in rounded)
 
 
 def test_numeric_rounding(spark, sf001, rows):
     want = Counter((r.s, r.o, *_rounding(r.o_kind, r.o, r.o_dt)) for r in _by_p(rows, "score"))
-    got = Counter((r.w.value, r.s.value, r.abs_v, r.ceil_v, r.floor_v, r.round_v)
+    got = Counter((r.w.value, r.s.value, *(x and (x.value, x.datatype) for x in (r.abs_v, r.ceil_v, r.floor_v, r.round_v)))
                   for r in gp.numeric_rounding(spark, sf001).collect())
     assert got == want
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from quadframe.functions import values as vf
 from quadframe.operators import encoding as enc
 from quadframe.operators import patterns as pt
 from quadframe.operators import stats, views
+from quadframe.operators.term_aggregates import written
 from quadframe.session import work_path
 from quadframe.sinks import results as rs
 from quadframe.sources.lines import parse_lines
@@ -37,13 +38,47 @@ def test_comparison_is_exact(spark):
 
 
 def test_whole_numbers_follow_decimal_arithmetic(spark):
-    texts = ["2.5", "-2.5", "2.49", "-2.51", "9007199254740993", "2.00000000001", "-2.00000000001", "0", "-0.4", "+7.50", ".5"]
-    df = literals(spark, [(t, XSD_DECIMAL) for t in texts])
-    got = df.select(vf.sparql_ceil(F.col("t")), vf.sparql_floor(F.col("t")), vf.sparql_round(F.col("t"))).collect()
-    for text, row in zip(texts, got):
-        d = Decimal(text)
-        want = (d.to_integral_value(ROUND_CEILING), d.to_integral_value(ROUND_FLOOR), (d + Decimal("0.5")).to_integral_value(ROUND_FLOOR))
-        assert tuple(row) == want, text
+    texts = ["2.5", "-2.5", "2.49", "-2.51", "9007199254740993", "2.00000000001", "-2.00000000001", "0", "-0.4", "+7.50", ".5",
+             "9" * 50 + ".5", "-" + "9" * 50 + ".5"]
+    t = F.col("t")
+    for datatype in (XSD_DECIMAL, XSD_DOUBLE):
+        df = literals(spark, [(text, datatype) for text in texts])
+        got = df.select(vf.sparql_abs(t), vf.sparql_ceil(t), vf.sparql_floor(t), vf.sparql_round(t)).collect()
+        for text, row in zip(texts, got):
+            d = Decimal(repr(float(text))) if datatype == XSD_DOUBLE else Decimal(text)
+            with localcontext(prec=100):
+                want = [abs(d), d.to_integral_value(ROUND_CEILING), d.to_integral_value(ROUND_FLOOR), (d + Decimal("0.5")).to_integral_value(ROUND_FLOOR)]
+            assert [(r.value, r.datatype) for r in row] == [(written(w), datatype) for w in want], text
+
+
+def test_infinite_numbers_are_not_rounded(spark):
+    df = literals(spark, [("-INF", XSD_DOUBLE), ("NaN", XSD_DOUBLE), ("n/a", XSD_INTEGER)])
+    got = df.select(vf.sparql_abs(F.col("t")), vf.sparql_ceil(F.col("t"))).collect()
+    assert [[r and r.value for r in row] for row in got] == [["INF", "-INF"], ["NaN", "NaN"], [None, None]]
+
+
+def test_arithmetic_and_equality_of_terms_are_exact(spark):
+    number = lambda text, kind=XSD_INTEGER: ("literal", text, None, kind)
+    rows = [(number("9007199254740993"), number("9007199254740992")), (number("0.00000000001", XSD_DECIMAL), number("0")),
+            (number("9" * 29), number("1")), (number("1"), number("3")), (number("0.1", XSD_DOUBLE), number("0.2", XSD_DECIMAL)),
+            (number("NaN", XSD_DOUBLE), number("NaN", XSD_DOUBLE)), (number("1.0", XSD_DECIMAL), number("+01"))]
+    a, b = F.col("a"), F.col("b")
+    table = spark.createDataFrame(rows, f"a {TERM_TYPE.simpleString()}, b {TERM_TYPE.simpleString()}")
+    got = table.select(vf.term_equal_by_value(a, b), vf.numeric_add(a, b), vf.numeric_subtract(a, b), vf.numeric_divide(a, b)).collect()
+    assert [r[0] for r in got] == [False] * 6 + [True]
+    assert [r[1].value for r in got] == ["18014398509481985", "0.00000000001", "1" + "0" * 29, "4", "0.30000000000000004", "NaN", "2"]
+    assert [r[2].value for r in got][:3] == ["1", "0.00000000001", "9" * 28 + "8"]
+    assert got[1][3] is None and got[3][3].value.startswith("0.333333333333333333")
+
+
+def test_close_large_numbers_sort_by_value(spark):
+    rows = [("9007199254740993", XSD_INTEGER), ("9007199254740992", XSD_DECIMAL), ("9007199254740994.5", XSD_DECIMAL), ("-9007199254740993", XSD_INTEGER),
+            ("-9007199254740992", XSD_INTEGER), ("1e3", XSD_DOUBLE), ("INF", XSD_DOUBLE), ("-INF", XSD_DOUBLE), ("1" + "0" * 60, XSD_INTEGER)]
+    want = ["-INF", "-9007199254740993", "-9007199254740992", "1e3", "9007199254740992", "9007199254740993", "9007199254740994.5", "1" + "0" * 60, "INF"]
+    df = literals(spark, rows)
+    for ascending in (True, False):
+        got = [r.t.value for r in pt.order_bindings(df, [("t", ascending)]).collect()]
+        assert got == want[::1 if ascending else -1]
 
 
 def test_dates_follow_the_calendar_in_any_year(spark):
