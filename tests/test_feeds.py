@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import itertools
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -58,12 +60,40 @@ def test_split_batch_is_rejected_whole_in_any_order(spark, order):
         added = streams.stream_ingest_batches(spark, d, checkpoint_location=progress)
     want = {("http://ex.org/d", "good"), ("http://ex.org/b", "shared")}
     assert sorted((r.s, r.o) for r in added.collect()) == sorted(want)
-    live = tables.load_quads(spark, su.live_store(spark, d) + "_streamed")
+    live = tables.load_quads(spark, su.live_store(spark, d))
     assert sorted((r.s, r.o) for r in live.collect()) == sorted(want | {("http://ex.org/old", "kept")})
     assert [(r.batch_id, r.rules) for r in rejected_feed_batches(spark, progress).collect()] == [(1, ["subject_kind"])]
     assert sorted((r.s, r.o) for r in su.append_validated_batches(spark, d).collect()) == sorted(want)
 
 
+def test_a_rewritten_feed_file_is_read_again(spark):
+    d = folder(spark, [quad("http://ex.org/old", "kept")])
+    file = os.path.join(d, "quad_batches.parquet")
+    for rows in (PARTS[2], PARTS[2] + [row(5, 1, 4, quad("http://ex.org/e", "in the new file"))]):
+        staged = tempfile.mkdtemp(prefix="quadframe-feed-")
+        spark.createDataFrame(rows, BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(staged)
+        shutil.copyfile(glob.glob(f"{staged}/part-*")[0], file)
+        added = streams.stream_ingest_batches(spark, d, checkpoint_location=os.path.join(d, "progress"))
+    assert ("http://ex.org/e", "in the new file") in {(r.s, r.o) for r in added.collect()}
+    assert tables.load_quads(spark, su.live_store(spark, d)).count() == 3
+
+
+def test_batches_and_removals_touch_their_own_buckets(spark):
+    name = "bucket_store_" + uuid.uuid4().hex[:8]
+    dump = [quad(f"http://ex.org/{i}", str(i)) for i in range(400)]
+    tables.create_store_table(spark, name, spark.createDataFrame(dump, QUAD_SCHEMA), buckets=16)
+    batch = spark.createDataFrame([dump[7], quad("http://ex.org/new", "x")], QUAD_SCHEMA)
+    read = tables.buckets_with(spark, name, batch)
+    assert "PartitionFilters: [bucket#" in read._jdf.queryExecution().toString().replace("isnotnull(", "").replace("[[", "[")
+    assert 0 < read.count() < 120
+    assert [r.s for r in tables.append_new(spark, name, batch).collect()] == ["http://ex.org/new"]
+    tables.take_out(spark, name, batch)
+    left = {(r.s, r.o) for r in tables.load_quads(spark, name).collect()}
+    assert left == {(q[1], q[4]) for q in dump} - {(dump[7][1], "7")}
+    tables.take_out(spark, name, spark.createDataFrame(dump, QUAD_SCHEMA))
+    assert tables.load_quads(spark, name).count() == 0
+
+
 def test_batches_that_arrive_later_are_encoded_with_higher_ids(spark):
     d = folder(spark, [])
     state = os.path.join(d, "state")
