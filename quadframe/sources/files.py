@@ -12,27 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .documents import parse_documents, syntax_of
+from .documents import parse_documents
 from .imports import ImportResult, import_corpus
 from .lines import parse_lines
 
 
+#: File names ending in .nt or .nq in either case, and all others.
+LINE_FILES = "*.[nN][tTqQ]"
+OTHER_FILES = "{*[^tTqQ],*[^nN][tTqQ],*[^.][nN][tTqQ]}"
+
+
 def _paths(paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_lines_table(spark: SparkSession, paths) -> DataFrame:
-    """Text files as (file, line_no, line). Line numbers are not kept across
+def read_lines_table(spark: SparkSession, paths, names: str = "*") -> DataFrame:
+    """Text files whose names match, as (file, line_no, line). Line numbers are not kept across
     splits of one file, so they are NULL; parsing does not need them."""
-    return spark.read.text(_paths(paths)).select(
+    return spark.read.option("pathGlobFilter", names).text(_paths(paths)).select(
         F.col("_metadata.file_path").alias("file"), F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"),
     )
 
 
-def read_documents_table(spark: SparkSession, paths) -> DataFrame:
-    """Whole files as (path, content), one row per file."""
-    return spark.read.text(_paths(paths), wholetext=True).select(
+def read_documents_table(spark: SparkSession, paths, names: str = "*") -> DataFrame:
+    """Whole files whose names match, as (path, content), one row per file."""
+    return spark.read.option("pathGlobFilter", names).text(_paths(paths), wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )
 
@@ -70,10 +75,6 @@ def import_files(spark: SparkSession, paths, fmt: str | None = None, graph: str
         if fmt in ("turtle", "rdfxml"):
             return import_corpus(documents=read_documents_table(spark, paths), graph=graph, base=base, syntax=fmt)
         raise ValueError(f"unknown format {fmt!r}")
-    files = spark.read.format("binaryFile").load(_paths(paths)).select(F.col("path"))
-    syntax = syntax_of(F.col("path"))
-    line_paths = [r.path for r in files.where(syntax.isin("ntriples", "nquads")).collect()]
-    doc_paths = [r.path for r in files.where(~F.coalesce(syntax.isin("ntriples", "nquads"), F.lit(False))).collect()]
-    lines = read_lines_table(spark, line_paths) if line_paths else None
-    docs = read_documents_table(spark, doc_paths) if doc_paths else None
+    lines = read_lines_table(spark, paths, names=LINE_FILES)
+    docs = read_documents_table(spark, paths, names=OTHER_FILES)
     return import_corpus(lines=lines, documents=docs, graph=graph, base=base)

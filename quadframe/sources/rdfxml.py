@@ -132,6 +132,12 @@ class _Reader:
         a = self.attributes(e)
         parse_type = a.get(RDF + "parseType")
         children = list(e)
+        named = [k for k in ("resource", "nodeID", "datatype") if RDF + k in a]
+        described = self._has_property_attrs(a)
+        if len(named) > 1 or ((parse_type is not None or children) and (named or described)):
+            raise ValueError(f"property {pred} has its value in more than one way")
+        if described or named in (["resource"], ["nodeID"]):
+            self.no_text(e)
         if parse_type == "Resource":
             self.no_text(e)
             obj = self.new_blank()

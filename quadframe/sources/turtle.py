@@ -145,8 +145,10 @@ class _Parser:
     def triples(self) -> None:
         kind, v = self.peek()
         if v == "[":
+            before = len(self.out)
             subject = self.blank_property_list()
-            if self.peek()[1] != ".":
+            # Only brackets that say something may stand alone.
+            if self.peek()[1] != "." or len(self.out) == before:
                 self.predicate_object_list(subject)
         else:
             subject = self.subject()

@@ -156,12 +156,14 @@ def test_import_files_from_disk(spark):
     # Made-up files for the test.
     with open(os.path.join(d, "a.nt"), "w") as f:
         f.write('<http://ex.org/s> <http://ex.org/p> "v" .\n')
+    with open(os.path.join(d, "B.NQ"), "w") as f:
+        f.write('<http://ex.org/s> <http://ex.org/p> "w" .\n')
     with open(os.path.join(d, "b.ttl"), "w") as f:
         f.write("@prefix ex: <http://ex.org/> . ex:s ex:p ex:o .\n")
     with open(os.path.join(d, "c.txt"), "w") as f:
         f.write("nothing\n")
     result = import_files(spark, d, graph="http://ex.org/g")
-    assert result.quads.count() == 2
+    assert result.quads.count() == 3
     assert {r.g for r in result.quads.collect()} == {"http://ex.org/g"}
     assert [r.file.endswith("c.txt") for r in result.rejected.collect()] == [True]
 

@@ -136,6 +136,12 @@ def test_turtle_rejects_surrogate_escapes():
         parse_turtle(r'<http://e/s> <http://e/p> "\uD800" .', "http://e/", lambda x: x)
 
 
+def test_turtle_needs_a_predicate_after_empty_brackets():
+    with pytest.raises(ValueError):
+        parse_turtle("[] .", "http://e/")
+    assert len(parse_turtle("[ <http://e/p> 1 ] . [] <http://e/p> 2 .", "http://e/")) == 2
+
+
 RDF = 'xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:e="http://e/"'
 
 
@@ -146,6 +152,8 @@ RDF = 'xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:e="http://e
     '<rdf:Description rdf:aboutEach="a"/>',
     '<rdf:Description rdf:about="a">stray<e:p>x</e:p></rdf:Description>',
     '<rdf:li rdf:about="a"/>',
+    *[f'<rdf:Description rdf:about="a"><e:p rdf:resource="b"{more}</e:p></rdf:Description>' for more in (
+        ">text", "><rdf:Description/>", ' rdf:nodeID="n">', ' rdf:datatype="d">', ' rdf:parseType="Literal">')],
 ])
 def test_rdfxml_rejects(body):
     with pytest.raises(ValueError):
