@@ -218,12 +218,13 @@ def labelled_sample(docs: DataFrame) -> DataFrame:
     """Different whole texts of ``docs`` (``text``, ``lang``) in every language, picked
     by a hash of the text, with about ``CHARS_PER_LANGUAGE`` characters each."""
     good = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("print"))
-    # A text's share of the prints is about the same whatever its length, so copies count once.
+    # The size of a language is that of its different texts, so copies count once.
     sizes = good.groupBy("lang").agg((F.avg(F.length("text")) * F.approx_count_distinct("print")).alias("chars"))
     share = F.lit(float(CHARS_IN_ALL)) / F.count(F.lit(1)).over(Window.partitionBy())
     rates = sizes.select("lang", (F.least(F.lit(float(CHARS_PER_LANGUAGE)), share) / F.col("chars")).alias("rate"))
     steps = 1 << 20
-    return good.join(rates, "lang").where(F.pmod("print", F.lit(steps)) < F.col("rate") * steps).select("text", "lang").distinct()
+    # One short row for each language, so that texts are not shuffled by language.
+    return good.join(F.broadcast(rates), "lang").where(F.pmod("print", F.lit(steps)) < F.col("rate") * steps).select("text", "lang").distinct()
 
 
 def learn_tagger(docs: DataFrame) -> WordTagger | None:
