@@ -191,10 +191,13 @@ def export_results_rdfxml(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_results(spark, data_dir, "rdfxml")[0]
 
 
-def export_construct_documents(spark: SparkSession, data_dir: str, not_in_xml: str = "statements_not_in_xml") -> DataFrame:
+def export_construct_documents(
+    spark: SparkSession, data_dir: str, not_in_xml: str = "statements_not_in_xml", not_in_turtle: str = "statements_not_in_turtle"
+) -> DataFrame:
     """Titles, authorship and identifiers of works, built by a query and written as
     Turtle and as RDF/XML documents. Returns what the documents say when read back;
-    view ``not_in_xml`` lists the statements that RDF/XML cannot hold."""
+    views ``not_in_xml`` and ``not_in_turtle`` list the statements that RDF/XML and
+    Turtle cannot hold."""
     q = store(spark, data_dir)
     w, t, a, i, v = (var(n) for n in "wtaiv")
     found = pt.optional(
@@ -203,9 +206,12 @@ def export_construct_documents(spark: SparkSession, data_dir: str, not_in_xml: s
     )
     built = lookup_side(pt.construct(found, [
         (w, iri(DEF + "title"), t), (a, iri(DEF + "wrote"), w), (w, iri(DEF + "identifier"), i), (i, iri(DEF + "value"), v)]))
-    save_as(built.where(~documents.fits_rdfxml()), not_in_xml)
     read = []
-    for syntax, rows in (("turtle", built), ("rdfxml", built.where(documents.fits_rdfxml()))):
+    for syntax, fits, left_out in (
+        ("turtle", documents.fits_turtle(), not_in_turtle), ("rdfxml", documents.fits_rdfxml(), not_in_xml)
+    ):
+        save_as(built.where(~fits), left_out)
+        rows = built.where(fits)
         path = work_path(spark, f"documents_{syntax}")
         documents.write_documents(rows, path, syntax)
         triples = documents.read_documents(spark, path, syntax)

@@ -18,7 +18,9 @@ from quadframe.plans import files as fl
 from quadframe.plans import store_health as sh
 from quadframe.plans import works
 from quadframe.plans.inputs import DEF, store
-from quadframe.terms import QUAD_SCHEMA, RDF_TYPE, XSD
+from quadframe.session import work_path
+from quadframe.sinks import documents
+from quadframe.terms import QUAD_SCHEMA, RDF_TYPE, TRIPLE_COLUMNS, XSD
 
 E = "http://ex.org/"
 SRC = "http://data.example.net/graph/src/"
@@ -154,6 +156,27 @@ def test_documents_read_back_unchanged(spark, catalogue):
     assert nodes["turtle"] == nodes["rdfxml"] and len(nodes["turtle"]) == 4
 
 
+def test_unusual_terms_read_back_or_are_left_out(spark):
+    # Made-up terms that the store admits although no IRI or language tag looks like this.
+    iris = ["http://x/a b", "http://x/\t\n{}|^`\\\"<>", "relative", "", "?q", "//host/p", "http://x/a?b=/../c", "http://../x", "http://x/é🎉 \x85"]
+    shortened = ["http://x/a/../b", "http://x/.", "a/./b", "x:.."]
+    rows = [("iri", "http://x/s", "http://x/p", "iri", i, None, None) for i in iris + shortened]
+    rows += [("iri", i, "http://x/p", "literal", "t", None, i) for i in iris + shortened if i]
+    rows += [("iri", "http://x/s", p, "iri", "http://x/o", None, None) for p in ("http://x/a b#p", "http://x/}p", "http://x/../p", "http://x/1")]
+    rows += [("iri", "http://x/s", "http://x/p", "literal", "t", tag, None) for tag in ("en_US", "", "de-CH", "a b")]
+    triples = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TRIPLE_COLUMNS))
+    cut = {r for r in rows if r[4] in shortened or r[1] in shortened}
+    left_out = {
+        "turtle": cut | {r for r in rows if r[5] in ("en_US", "", "a b") or r[2] == "http://x/../p"},
+        "rdfxml": cut | {r for r in rows if r[5] == "" or r[2] in ("http://x/}p", "http://x/1")},
+    }
+    for syntax, fits in (("turtle", documents.fits_turtle()), ("rdfxml", documents.fits_rdfxml())):
+        path = work_path(spark, "unusual_terms")
+        documents.write_documents(triples.where(fits), path, syntax)
+        got = {tuple(r) for r in documents.read_documents(spark, path, syntax).collect()}
+        assert got == set(rows) - left_out[syntax], syntax
+
+
 def test_no_statements_still_give_documents(spark):
     d = folder(spark, quads=([], QUAD_SCHEMA))
     assert fl.export_construct_documents(spark, d, fresh("none")).count() == 0
