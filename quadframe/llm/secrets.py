@@ -9,6 +9,7 @@ log-likelihood ratio favours the random model strongly enough is a secret too.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,37 @@ FIRST_CHAR, N_CHARS = ord("+"), ord("z") - ord("+") + 1
 LEANING = 10
 #: A token counts as random if the ratio of likelihoods exceeds this.
 LEAST_ODDS = 1e8
+#: A place after the end of every text.
+NOWHERE = 2**31 - 1
 #: Documents whose words serve as samples of ordinary identifiers.
 ORDINARY_DOCS = 2000
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before_each(values: Column, join: Callable[[Column, Column], Column], start: int) -> Column:
+    """For each of ``values``, an array of ints, all those before it joined.
+
+    ``join`` is associative, such as a sum. Appending to an array copies it, so
+    short runs are joined first and then continued one by one."""
+    start = F.lit(start)
+    steps = lambda items, first: F.aggregate(
+        items, F.struct(first.alias("last"), F.array().cast("array<int>").alias("all")),
+        lambda acc, v: F.struct(join(acc["last"], v).alias("last"), F.array_append(acc["all"], acc["last"]).alias("all")),
+        lambda acc: acc["all"],
+    )
+
+    def in_runs(v: Column) -> Column:
+        width = F.ceil(F.cbrt(F.size(v) + 1)).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / width).cast("int")), lambda i: F.slice(v, i * width + 1, width))
+        return _named(runs, lambda r: F.flatten(F.zip_with(r, steps(F.transform(r, lambda x: F.aggregate(x, start, lambda a, b: join(a, b))), start), steps)))
+
+    return _named(values, in_runs)
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches from left to right as an array of (start, end, value).
 
@@ -43,21 +71,13 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         F.arrays_zip(found.alias("all"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")),
         lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit["all"]).alias("width"), hit["value"].alias("value")),
     )
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    spans = F.aggregate(
-        F.filter(steps, lambda s: s["width"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + s["width"]).alias("at"),
-            F.array_append(acc["spans"], F.struct(
-                (acc["at"] + s["gap"]).alias("start"),
-                (acc["at"] + s["gap"] + s["width"]).alias("end"),
-                s["value"].alias("value"),
-            )).alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    spans = _named(F.filter(steps, lambda s: s["width"].isNotNull()), lambda hits: F.zip_with(
+        hits,
+        _before_each(F.transform(hits, lambda s: s["gap"] + s["width"]), lambda a, b: a + b, 0),
+        lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), (at + s["gap"] + s["width"]).alias("end"), s["value"].alias("value")),
+    ))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
 def _pattern_spans(docs: DataFrame) -> DataFrame:
@@ -121,6 +141,17 @@ def _labelled(kind: str) -> Column:
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted spans without the random tokens that overlap a pattern's span."""
+    is_random = lambda s: s["kind_no"] == KINDS.index("random")
+    reached = _before_each(F.transform(spans, lambda s: F.when(is_random(s), 0).otherwise(s["end"])), F.greatest, 0)
+    starts = F.transform(spans, lambda s: F.when(is_random(s), NOWHERE).otherwise(s["start"]))
+    following = F.reverse(_before_each(F.reverse(starts), F.least, NOWHERE))
+    free = F.zip_with(spans, F.arrays_zip(reached.alias("reached"), following.alias("following")), lambda s, near: F.when(
+        ~is_random(s) | ((near["reached"] <= s["start"]) & (near["following"] >= s["end"])), s))
+    return F.array_compact(free)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], least_odds: float = LEAST_ODDS) -> DataFrame:
     """Secrets in each text of ``docs`` (``doc_id``, ``text``).
 
@@ -138,16 +169,17 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_odds: float = LEAST
     )
     labelled = {kind: _labelled(kind) for kind in KINDS}
     base = F.array_sort(F.concat(*[labelled[k] for k in KINDS[:3]]))
-    fresh = F.filter(labelled["random"], lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    spans = F.when(F.size("random") == 0, F.col("base_spans")).otherwise(
+        _named(F.array_sort(F.concat("base_spans", labelled["random"])), _without_overlaps))
     return (
         found.withColumn("base_spans", base)
-        .withColumn("random_spans", fresh)
+        .withColumn("spans", spans)
         .select(
             "doc_id",
             *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
-            F.size("random_spans").cast("long").alias("n_random"),
+            (F.size("spans") - F.size("base_spans")).cast("long").alias("n_random"),
             "base_spans",
-            F.array_sort(F.concat("base_spans", "random_spans")).alias("spans"),
+            "spans",
         )
     )
 

@@ -80,6 +80,16 @@ def test_pattern_spans(spark):
     assert [r[0] for r in got.orderBy("doc_id").select(secrets.spans_text("base_spans")).collect()] == want
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up values; with even ratios and no least odds, every long token counts as random.
+    parts = ["token=abcdefgh1 ", "x" * 25 + " ", "é " + "0a" * 16 + "+" * 9 + " ", "secret=" + "Z" * 30 + " "]
+    text = "".join(parts[i % 4] for i in range(200_000))
+    (row,) = secrets.find_secrets(docs_of(spark, [(1, text)]), [1.0] * secrets.N_CHARS**2, 1.0).collect()
+    assert (row["n_assign"], row["n_hex"], row["n_random"]) == (100_000, 50_000, 50_000)
+    want = [m.span() for m in re.finditer("token=[a-z0-9]+|x{25}|[0a]{32}|secret=Z+", text)]
+    assert [(s["start"], s["end"]) for s in row["spans"]] == want
+
+
 def test_random_tokens_stand_out(spark):
     r = random.Random(6)
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
