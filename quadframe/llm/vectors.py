@@ -3,7 +3,7 @@
 The distinct vectors are dealt into blocks, and every pair of blocks forms a
 tile that one task compares. Unit vectors are rounded to 8-bit numbers. What
 rounding takes from a vector has a known length, so the product of two rounded
-vectors bounds their cosine rigorously. Only pairs that may reach the threshold
+vectors bounds their cosine rigorously. Only pairs that the bounds leave open
 are computed again in double precision, inside the task. A tile returns counts
 and one link per vector that ties its group together, never its pairs.
 """
@@ -23,11 +23,14 @@ from quadframe.llm.components import connected_components
 
 LEAST_COSINE = 0.9
 #: At least this many blocks, so that their tiles occupy a cluster, and more
-#: once a block would exceed BLOCK_ROWS.
+#: once a block would exceed BLOCK_ROWS or BLOCK_BYTES.
 LEAST_BLOCKS = 10
 BLOCK_ROWS = 32768
+BLOCK_BYTES = 2**25
 #: Rows and columns of a product computed at once.
 TILE_ROWS, TILE_COLUMNS = 1024, 8192
+#: Rows whose certain links are listed at once.
+SURE_ROWS = 32
 #: Sums of so many products of 8-bit numbers are exact in single precision.
 EXACT_TERMS = 1024
 
@@ -47,37 +50,69 @@ def _code_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sum(terms, np.float32(0)) if len(parts) == 1 else sum((t.astype(np.float64) for t in terms), np.float64(0))
 
 
-def tile_links(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in ``a`` and ``b`` of all pairs whose cosine reaches ``least``."""
+def tile_links(a: np.ndarray, b: np.ndarray, least: float, within: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``a`` and ``b`` of all pairs whose cosine reaches ``least``.
+
+    The bounds settle most pairs either way, and the rest are computed in double
+    precision. If ``within``, ``a`` and ``b`` are the same rows, and pairs whose
+    first place is larger may be left out."""
     a, b = a.astype(np.float64), b.astype(np.float64)
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b /= np.linalg.norm(b, axis=1, keepdims=True)
     (qa, sa, ea), (qb, sb, eb) = quantised(a), quantised(b)
     for i in range(0, len(a), TILE_ROWS):
         for j in range(0, len(b), TILE_COLUMNS):
+            if within and j + TILE_COLUMNS <= i:
+                continue
             rows, cols = slice(i, i + TILE_ROWS), slice(j, j + TILE_COLUMNS)
             # |cos - sa sb (qa . qb)| <= ea + (1 + ea) eb; the bound below takes the block's largest ea.
             worst = ea[rows].max()
-            need = (least - 1e-6 - worst - (1 + worst) * eb[cols]) / sb[cols]
-            x, y = np.nonzero(_code_products(qa[rows], qb[cols]) * sa[rows, None].astype(np.float32) >= need.astype(np.float32))
+            off = 1e-6 + worst + (1 + worst) * eb[cols]
+            scaled = _code_products(qa[rows], qb[cols]) * sa[rows, None].astype(np.float32)
+            sure = scaled >= ((least + off) / sb[cols]).astype(np.float32)
+            for k in range(0, len(sure), SURE_ROWS):
+                x, y = np.nonzero(sure[k : k + SURE_ROWS])
+                yield x + i + k, y + j
+            x, y = np.nonzero((scaled >= ((least - off) / sb[cols]).astype(np.float32)) & ~sure)
             for k in range(0, len(x), TILE_COLUMNS):
                 p, q = x[k : k + TILE_COLUMNS] + i, y[k : k + TILE_COLUMNS] + j
                 close = np.einsum("ij,ij->i", a[p], b[q]) >= least
                 yield p[close], q[close]
 
 
-def _least_reached(n: int, links: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``n`` places the smallest that the links connect it with."""
-    label = np.arange(n)
-    while True:
-        before = label.copy()
-        for x, y in links:
-            least = np.minimum(label[x], label[y])
-            np.minimum.at(label, x, least)
-            np.minimum.at(label, y, least)
-        label = label[label]
-        if (label == before).all():
-            return label
+def _roots(parent: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The place that each of ``places`` leads to; later searches go there at once."""
+    at = parent[places]
+    while (parent[at] != at).any():
+        at = parent[at]
+    parent[places] = at
+    return at
+
+
+def _join(parent: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Join the groups of ``x`` and ``y`` pair by pair. A group's smallest place leads it."""
+    while len(x):
+        x, y = _roots(parent, x), _roots(parent, y)
+        apart = x != y
+        x, y = x[apart], y[apart]
+        np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
+
+
+def tile_groups(data: np.ndarray, copies: np.ndarray, left: int, start: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """How often each row of ``data`` is linked between its first ``left`` rows and
+    those from ``start`` on, and the smallest row that these links connect it with.
+
+    Links are counted and joined as they are found and never kept, so memory
+    doesn't grow with their number."""
+    n_links, parent = np.zeros(len(data), dtype=np.int64), np.arange(len(data))
+    for x, y in tile_links(data[:left], data[start:], least, within=start == 0):
+        y = y + start
+        once = x < y
+        x, y = x[once], y[once]
+        np.add.at(n_links, x, copies[y])
+        np.add.at(n_links, y, copies[x])
+        _join(parent, x, y)
+    return n_links, _roots(parent, np.arange(len(data)))
 
 
 def link_near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -109,7 +144,8 @@ def link_near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) ->
     rows = stored(vectors.select("vec_id", "embedding").mapInPandas(keyed, f"vec_id {id_type}, node binary, vector binary"), "vectors")
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = stored(nodes, "distinct-vectors")
-    n_blocks = max(LEAST_BLOCKS, -(-nodes.count() // BLOCK_ROWS))
+    n_nodes, widest = nodes.agg(F.count("*"), F.coalesce(F.max(F.length("vector")), F.lit(1))).first()
+    n_blocks = max(LEAST_BLOCKS, -(-n_nodes // min(BLOCK_ROWS, max(1, BLOCK_BYTES // widest))))
     block = F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int")
     tiles = nodes.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).select(
         "node", "vector", "copies", "block", F.length("vector").alias("width"),
@@ -121,15 +157,9 @@ def link_near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) ->
         left = int((tile["block"] == tile["tile_row"]).sum())
         same = tile["tile_row"].iat[0] == tile["tile_column"].iat[0]
         start = 0 if same else left
-        copies, n_links, links = tile["copies"].to_numpy(), np.zeros(len(tile), dtype=np.int64), []
-        if left and start < len(tile):
-            for x, y in tile_links(data[:left], data[start:], least_cosine):
-                y = y + start
-                once = x < y
-                x, y = x[once], y[once]
-                n_links += np.bincount(x, copies[y], len(tile)).astype(np.int64) + np.bincount(y, copies[x], len(tile)).astype(np.int64)
-                links.append((x.astype(np.int32), y.astype(np.int32)))
-        tied = _least_reached(len(tile), links)
+        if not left or start == len(tile):
+            return pd.DataFrame({"node": [], "n_links": [], "tied": []})
+        n_links, tied = tile_groups(data, tile["copies"].to_numpy(), left, start, least_cosine)
         found = n_links > 0
         return pd.DataFrame({"node": tile["node"][found], "n_links": n_links[found], "tied": tile["node"].to_numpy()[tied[found]]})
 

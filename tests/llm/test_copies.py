@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from quadframe.llm.components import connected_components
 from quadframe.llm.exact_dedup import mark_exact_copies
 from quadframe.llm.near_dedup import link_near_copies
 from quadframe.llm.passages import remove_repeats
-from quadframe.llm.vectors import link_near_vectors
+from quadframe.llm.vectors import link_near_vectors, tile_groups
 
 DOCS = "doc_id long, text string, body string, count long"
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "io", "u")]
@@ -132,6 +133,21 @@ def test_near_vectors(spark):
     assert Counter((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == want
 
 
+def test_links_of_a_large_group_take_no_memory():
+    r = np.random.default_rng(5)
+    peaks = []
+    for n in (3000, 9000):
+        data = r.normal(size=16) + r.normal(size=(n, 16)) * 0.01
+        data[0] = -data[0]
+        tracemalloc.start()
+        n_links, tied = tile_groups(data, np.ones(n, dtype=np.int64), n, 0, 0.9)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert n_links.tolist() == [0] + [n - 2] * (n - 1) and tied.tolist() == [0] + [1] * (n - 1)
+    # Nine times the links; only the part of the product computed at once is larger.
+    assert peaks[1] < 4 * peaks[0]
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(1).sample(range(60), 60)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(70, 71), (71, 70), (80, 80)], "a long, b long")
