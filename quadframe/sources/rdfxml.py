@@ -40,9 +40,56 @@ def _name(tag: str) -> str:
     return ns + local
 
 
+class _ScopedTree(ET.TreeBuilder):
+    """Builds the tree and notes the (prefix, namespace) pairs in force at each element."""
+
+    def __init__(self):
+        super().__init__()
+        self.scopes: dict[ET.Element, tuple] = {}
+        self.open: list[tuple] = [()]
+        self.declared: tuple = ()
+
+    def start_ns(self, prefix, uri):
+        self.declared += ((prefix, uri),)
+
+    def start(self, tag, attrs):
+        e = super().start(tag, attrs)
+        self.open.append(self.open[-1] + self.declared)
+        self.scopes[e], self.declared = self.open[-1], ()
+        return e
+
+    def end(self, tag):
+        self.open.pop()
+        return super().end(tag)
+
+
+def _text(text: str | None) -> str:
+    return escape(text or "", {"\r": "&#xD;"})
+
+
+def _canonical(e: ET.Element, scopes: dict[ET.Element, tuple]) -> str:
+    """An element as canonical XML under its own prefixes, declared where they are used."""
+    out: list[str] = []
+    target = ET.C14NWriterTarget(out.append)
+
+    def walk(x: ET.Element, known: int) -> None:
+        for prefix, uri in scopes[x][known:]:
+            target.start_ns(prefix, uri)
+        target.start(x.tag, x.attrib)
+        target.data(x.text or "")
+        for c in x:
+            walk(c, len(scopes[x]))
+            target.data(c.tail or "")
+        target.end(x.tag)
+
+    walk(e, 0)
+    return "".join(out)
+
+
 class _Reader:
-    def __init__(self, base: str, blank: Callable[[str], str]):
+    def __init__(self, base: str, blank: Callable[[str], str], scopes: dict[ET.Element, tuple]):
         self.blank = blank
+        self.scopes = scopes
         self.fresh = 0
         self.out: list[Triple] = []
         self.ids: set[str] = set()
@@ -146,7 +193,7 @@ class _Reader:
                 inner = self.property(obj, c, base, lang, inner)
         elif parse_type is not None and parse_type != "Collection":
             # Any other parseType counts as Literal.
-            text = escape(e.text or "") + "".join(ET.tostring(c, encoding="unicode") for c in children)
+            text = _text(e.text) + "".join(_canonical(c, self.scopes) + _text(c.tail) for c in children)
             obj = ("literal", text, None, XML_LITERAL)
         elif parse_type == "Collection":
             self.no_text(e)
@@ -192,11 +239,12 @@ def parse_rdfxml(text: str, base: str, blank: Callable[[str], str] = lambda labe
     """All triples of one document; generated blank labels start with '-'."""
     if text.startswith("\ufeff"):
         text = text[1:]
+    tree = _ScopedTree()
     try:
-        root = ET.fromstring(text)
+        root = ET.fromstring(text, ET.XMLParser(target=tree))
     except ET.ParseError as exc:
         raise ValueError(f"not well-formed XML: {exc}") from exc
-    reader = _Reader(base, blank)
+    reader = _Reader(base, blank, tree.scopes)
     base, lang = reader.scope(root, base, None)
     if _name(root.tag) == RDF + "RDF":
         reader.no_text(root)

@@ -17,7 +17,7 @@ from quadframe.sources.documents import parse_documents
 from quadframe.sources.imports import FILE_GRAPH, import_corpus
 from quadframe.sources.rdfxml import parse_rdfxml
 from quadframe.sources.turtle import parse_turtle
-from quadframe.terms import QUAD_COLUMNS, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE, XSD
+from quadframe.terms import QUAD_COLUMNS, RDF, RDF_FIRST, RDF_NIL, RDF_REST, RDF_TYPE, XSD
 
 EX = "http://ex.org/"
 
@@ -236,3 +236,19 @@ def test_rdfxml_corners():
     assert ("http://ex.org/base/s", "http://ex.org/named", "nom", "fr") in t
     link = [o for s, p, o, _ in t if p == "http://ex.org/link"]
     assert len(link) == 1 and any(s == link[0] and o == "lbl" for s, _, o, _ in t)
+
+
+def test_literal_xml_keeps_its_prefixes():
+    def literal(inner: str) -> str:
+        text = (f'<rdf:RDF xmlns:rdf="{RDF}" xmlns:e="http://e/" xmlns:h="http://h/" xmlns:unused="http://u/">'
+                f'<rdf:Description><e:p rdf:parseType="Literal">{inner}</e:p></rdf:Description></rdf:RDF>')
+        ((_, _, value),) = parse_rdfxml(text, "http://b/")
+        assert value[0] == "literal" and value[3] == RDF + "XMLLiteral"
+        return value[1]
+
+    assert literal("a &amp; &lt;b") == "a &amp; &lt;b"
+    assert literal('x<h:b e:k="1">y<h:i/></h:b> z<h:b/>') == (
+        'x<h:b xmlns:e="http://e/" xmlns:h="http://h/" e:k="1">y<h:i></h:i></h:b> z<h:b xmlns:h="http://h/"></h:b>')
+    assert literal('<d xmlns="http://d/"><h:c xmlns:h="http://other/"/></d>') == (
+        '<d xmlns="http://d/"><h:c xmlns:h="http://other/"></h:c></d>')
+    assert literal("<plain>t</plain>") == "<plain>t</plain>"
