@@ -20,6 +20,6 @@ def stream_ingest_batches(spark: SparkSession, data_dir: str, checkpoint_locatio
     name = live_store(spark, data_dir)
     progress = checkpoint_location or os.path.join(checkpoint_dir(spark), "quadframe-streams", name)
     feed = os.path.join(data_dir, "quad_batches.parquet")
-    ingest_batches(spark, feed_stream(spark, feed, max_files_per_trigger=1), name, progress).awaitTermination()
+    ingest_batches(spark, feed_stream(spark, feed), name, progress).awaitTermination()
     ingest_missed(spark, spark.read.parquet(feed), name, progress)
     return new_quads(dump_rows(spark, data_dir), accepted_arrivals(spark, progress))

@@ -2,7 +2,8 @@
 Structured Streaming.
 
 A feed batch (all rows sharing a ``batch_id``) counts as a whole or not at all, but
-its rows may arrive in several micro-batches, and an invalid one last. Each
+its rows may arrive in several micro-batches, and an invalid one last. A micro-batch
+takes all files that are there, since each one reads the store's buckets. Each
 micro-batch is therefore logged first: its rows as arrivals, and the ids of batches
 with an invalid row as rejections. Rows of batches that are not rejected are then
 added to the store table, and logged as brought in by the feed. When a batch turns out
@@ -25,7 +26,7 @@ from .. import tables
 from ..operators.lookup import lookup_side
 from ..operators.setops import present_in_store
 from ..operators.validate import violations_column
-from ..session import is_folder
+from ..session import is_folder, work_path
 from ..terms import QUAD_COLUMNS
 
 QUADS_SCHEMA = ", ".join(f"{c} string" for c in QUAD_COLUMNS)
@@ -53,10 +54,10 @@ def _folders(state: str) -> tuple[str, str, str]:
 
 def apply_micro_batch(batch: DataFrame, table: str, state: str, graph: str | None = None) -> None:
     """Log one micro-batch, add its accepted rows to the store ``table`` (all in
-    ``graph`` when one is given), and take out what newly rejected batches brought in."""
+    ``graph`` when one is given), and take out what newly rejected batches brought in.
+    The micro-batch is read several times, so it should be a written one."""
     spark = batch.sparkSession
     arrivals, rejected, added = _folders(state)
-    batch = lookup_side(batch)
     bad = batch.select("batch_id", violations_column().alias("violations")).where(F.size("violations") > 0)
     rules = F.array_sort(F.array_distinct(F.flatten(F.collect_set("violations"))))
     found = lookup_side(bad.groupBy("batch_id").agg(rules.alias("rules")))
@@ -98,7 +99,10 @@ def ingest_batches(spark: SparkSession, feed: DataFrame, table: str, checkpoint_
         spark.createDataFrame([], schema).write.mode("append").parquet(folder)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(batch, table, state, graph)
+        # A stream plans without adaptive execution, so only the write is left to it.
+        path = work_path(spark, "micro_batch")
+        batch.write.parquet(path)
+        apply_micro_batch(spark.read.schema(batch.schema).parquet(path), table, state, graph)
 
     writer = feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -66,6 +66,17 @@ def test_split_batch_is_rejected_whole_in_any_order(spark, order):
     assert sorted((r.s, r.o) for r in su.append_validated_batches(spark, d).collect()) == sorted(want)
 
 
+def test_waiting_files_are_applied_together(spark):
+    d = folder(spark, [quad("http://ex.org/old", "kept")])
+    progress = os.path.join(d, "progress")
+    for part in PARTS:
+        deliver(spark, d, part)
+    added = streams.stream_ingest_batches(spark, d, checkpoint_location=progress)
+    assert {(r.s, r.o) for r in added.collect()} == {("http://ex.org/d", "good"), ("http://ex.org/b", "shared")}
+    assert os.listdir(os.path.join(progress, "commits")).count("0") == 1
+    assert not os.path.exists(os.path.join(progress, "commits", "1"))
+
+
 def test_a_rewritten_feed_file_is_read_again(spark):
     d = folder(spark, [quad("http://ex.org/old", "kept")])
     file = os.path.join(d, "quad_batches.parquet")
