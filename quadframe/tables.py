@@ -148,9 +148,11 @@ def missing_quads(spark: SparkSession, name: str, quads: DataFrame) -> DataFrame
 
 
 def insert_quads(spark: SparkSession, name: str, quads: DataFrame) -> None:
-    """Write quads that the store lacks, one file for each of their buckets."""
+    """Write quads that the store lacks. A bucket's rows are shared out by their order,
+    so many of them are many files, and a few are one."""
     rows = quads.select(*QUAD_COLUMNS, bucket_of(_buckets(spark, name)).alias(BUCKET))
-    rows.repartition(BUCKET).sortWithinPartitions(BUCKET, *SORT_KEY).write.insertInto(name)
+    key = [BUCKET, *SORT_KEY]
+    rows.repartitionByRange(*key).sortWithinPartitions(*key).write.insertInto(name)
     spark.catalog.refreshTable(name)
 
 
