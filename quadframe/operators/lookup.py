@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 
 from ..session import work_path
 
+ROW_GROUP_BYTES = 32 << 20
+
 
 def lookup_side(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet and read back, so that its size is known."""
+    """``df`` written once as Parquet and read back, so that its size is known.
+
+    Row groups are small, since a task reads whole ones."""
     path = work_path(df.sparkSession, "lookup")
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..operators.lookup import lookup_side
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS
 from .documents import accepted_document_quads, parse_documents, rejected_documents
 from .lines import accepted_quads, parse_lines, rejected_files
@@ -49,16 +49,14 @@ def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None =
     lines that name one); ``FILE_GRAPH`` uses 'file://' + the file path; any
     other value is the IRI of the one target graph. ``syntax`` names the
     format of every file instead of their extensions. With ``materialize`` the
-    parsed input is checkpointed once, so the accepted quads and the
-    rejection report do not each parse it again."""
+    parsed input is written once, so the accepted quads and the rejection
+    report do not each parse it again."""
     accepted: list[DataFrame] = []
     rejected: list[DataFrame] = []
-    if materialize:
-        checkpoint_dir((lines if lines is not None else documents).sparkSession)
     if lines is not None:
         parsed = parse_lines(lines, syntax=syntax if syntax in ("ntriples", "nquads") else None)
         if materialize:
-            parsed = parsed.checkpoint()
+            parsed = lookup_side(parsed)
         accepted.append(accepted_quads(parsed))
         rejected.append(rejected_files(parsed).select(
             "file", F.concat(F.lit("malformed line "), F.col("first_bad_line").cast("string")).alias("reason")
@@ -66,7 +64,7 @@ def import_corpus(lines: DataFrame | None = None, documents: DataFrame | None =
     if documents is not None:
         parsed = parse_documents(documents, base=base, syntax=syntax if syntax in ("turtle", "rdfxml") else None)
         if materialize:
-            parsed = parsed.checkpoint()
+            parsed = lookup_side(parsed)
         accepted.append(accepted_document_quads(parsed))
         rejected.append(rejected_documents(parsed).select(F.col("path").alias("file"), F.col("error").alias("reason")))
     if not accepted:

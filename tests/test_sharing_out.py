@@ -36,3 +36,9 @@ def test_many_new_rows_of_a_bucket_are_several_files(spark):
     tables.insert_quads(spark, name, quads(spark, 20_000, long_text()))
     assert spark.table(name).select(F.input_file_name()).distinct().count() > 3
     assert tables.load_quads(spark, name).distinct().count() == 20_000
+
+
+def test_written_tables_have_small_row_groups(spark):
+    written = lookup_side(spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("v")))
+    (file,) = written.inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file:").replace("///", "/")).metadata.num_row_groups > 1
