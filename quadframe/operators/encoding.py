@@ -99,9 +99,14 @@ def term_sets(q: DataFrame) -> dict[str, DataFrame]:
 
 
 def literal_table(literals_by_iri: DataFrame, resources: DataFrame) -> DataFrame:
-    """Literals with their datatype IRI replaced by the resource id."""
+    """Literals with their datatype IRI replaced by the resource id.
+
+    Datatypes in use are few and looked up in a small table, since most literals
+    share one or have none."""
+    used = literals_by_iri.select("datatype_iri").distinct()
     # Merged loads may hold an IRI twice; its smallest id stands for it.
-    r = resources.groupBy(F.col("uri").alias("datatype_iri")).agg(F.min("id").alias("datatype"))
+    r = resources.select(F.col("uri").alias("datatype_iri"), "id").join(used, "datatype_iri", "left_semi")
+    r = lookup_side(r.groupBy("datatype_iri").agg(F.min("id").alias("datatype")))
     return literals_by_iri.join(r, "datatype_iri", "left").select("id", "val", "language", "datatype")
 
 

@@ -42,3 +42,12 @@ def test_written_tables_have_small_row_groups(spark):
     written = lookup_side(spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("v")))
     (file,) = written.inputFiles()
     assert pq.ParquetFile(file.removeprefix("file:").replace("///", "/")).metadata.num_row_groups > 1
+
+
+def test_literals_are_not_dealt_out_by_datatype(spark):
+    resources = spark.createDataFrame([(2, "http://ex.org/t"), (1, "http://ex.org/t"), (3, "http://ex.org/u")], "id long, uri string")
+    literals = spark.createDataFrame(
+        [(1, "a", None, "http://ex.org/t"), (2, "b", "en", None), (3, "c", None, "http://ex.org/none")], "id long, val string, language string, datatype_iri string")
+    with_ids = enc.literal_table(literals, resources)
+    assert sorted(map(tuple, with_ids.collect())) == [(1, "a", None, 1), (2, "b", "en", None), (3, "c", None, None)]
+    assert "hashpartitioning" not in with_ids._jdf.queryExecution().executedPlan().toString()
