@@ -112,8 +112,9 @@ def literal_table(literals_by_iri: DataFrame, resources: DataFrame) -> DataFrame
 
 def literal_iris(literals: DataFrame, resources: DataFrame) -> DataFrame:
     """Literals with their datatype id replaced by the IRI text."""
-    r = resources.select(F.col("id").alias("datatype"), F.col("uri").alias("datatype_iri"))
-    return literals.join(r, "datatype", "left").select("id", "val", "language", "datatype_iri")
+    used = literals.select("datatype").distinct()
+    r = resources.select(F.col("id").alias("datatype"), F.col("uri").alias("datatype_iri")).join(used, "datatype", "left_semi")
+    return literals.join(lookup_side(r), "datatype", "left").select("id", "val", "language", "datatype_iri")
 
 
 _DICT_KEYS = {"resources": ["uri"], "bnodes": ["name"], "literals": ["val", "language", "datatype_iri"],

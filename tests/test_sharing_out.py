@@ -51,3 +51,11 @@ def test_literals_are_not_dealt_out_by_datatype(spark):
     with_ids = enc.literal_table(literals, resources)
     assert sorted(map(tuple, with_ids.collect())) == [(1, "a", None, 1), (2, "b", "en", None), (3, "c", None, None)]
     assert "hashpartitioning" not in with_ids._jdf.queryExecution().executedPlan().toString()
+
+
+def test_datatypes_of_literals_are_a_small_table(spark):
+    resources = spark.createDataFrame([(1, "http://ex.org/t"), (3, "http://ex.org/u")], "id long, uri string")
+    literals = spark.createDataFrame([(1, "a", None, 1), (2, "b", "en", None), (3, "c", None, 9)], "id long, val string, language string, datatype long")
+    with_iris = enc.literal_iris(literals, resources)
+    assert sorted(map(tuple, with_iris.collect())) == [(1, "a", None, "http://ex.org/t"), (2, "b", "en", None), (3, "c", None, None)]
+    assert "hashpartitioning" not in with_iris._jdf.queryExecution().executedPlan().toString()
