@@ -19,8 +19,8 @@ from ..terms import BLANK, IRI, RDF, TRIPLE_COLUMNS
 from .ntriples import triple_line
 from .results import write_framed, xml_escape
 
-#: Statements in one document, on average; a reader holds a whole document.
-DOCUMENT_ROWS = 100_000
+#: Statements in one document, on average; a reader holds some whole documents.
+DOCUMENT_ROWS = 10_000
 PARSERS = {"turtle": parse_turtle, "rdfxml": parse_rdfxml}
 
 _NOT_XML = r"[^\x09\x0A\x0D\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"

@@ -59,3 +59,11 @@ def test_datatypes_of_literals_are_a_small_table(spark):
     with_iris = enc.literal_iris(literals, resources)
     assert sorted(map(tuple, with_iris.collect())) == [(1, "a", None, "http://ex.org/t"), (2, "b", "en", None), (3, "c", None, None)]
     assert "hashpartitioning" not in with_iris._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_hold_a_bounded_number_of_statements(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    write_documents(quads(spark, 45_000, F.lit("x")), path, "turtle")
+    sizes = [sum(1 for _ in open(f)) for f in glob.glob(f"{path}/part-*")]
+    assert len(sizes) > 3 and max(sizes) < 12_000
+    assert read_documents(spark, path, "turtle").count() == 45_000
