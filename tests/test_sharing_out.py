@@ -44,6 +44,24 @@ def test_written_tables_have_small_row_groups(spark):
     assert pq.ParquetFile(file.removeprefix("file:").replace("///", "/")).metadata.num_row_groups > 1
 
 
+def test_a_task_reads_a_small_piece_of_a_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("v")).write.parquet(path)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_neighbouring_long_rows_are_shared_out(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    tables.save_quads(quads(spark, 80_000, F.when(F.col("id") < 10_000, long_text()).otherwise("short")), path)
+    long_rows = spark.read.parquet(path).where("o <> 'short'").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in long_rows) == 10_000
+    assert max(r["count"] for r in long_rows) < 5_000
+
+
 def test_literals_are_not_dealt_out_by_datatype(spark):
     resources = spark.createDataFrame([(2, "http://ex.org/t"), (1, "http://ex.org/t"), (3, "http://ex.org/u")], "id long, uri string")
     literals = spark.createDataFrame(
