@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..terms import QUAD_COLUMNS, TRIPLE_COLUMNS, null_safe_key
 from .lookup import lookup_side
-from .validate import is_valid, violations_column
+from .validate import is_valid, one_each, violations_column
 
 
 class InvalidStatements(ValueError):
@@ -39,7 +39,7 @@ def add_quads(q: DataFrame, new: DataFrame, validate: bool = True) -> DataFrame:
     new = new.select(*QUAD_COLUMNS)
     if validate:
         require_valid(new)
-    return q.select(*QUAD_COLUMNS).unionByName(new).distinct()
+    return one_each(q.select(*QUAD_COLUMNS).unionByName(new))
 
 
 def present_in_store(store: DataFrame, batch: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from quadframe import tables
 from quadframe.operators import encoding as enc
+from quadframe.operators import setops
 from quadframe.operators.lookup import lookup_side
+from quadframe.operators.validate import store_of
+from quadframe.session import checkpoint_dir
 from quadframe.sinks.documents import read_documents, write_documents
 from quadframe.terms import QUAD_SCHEMA
 
@@ -54,6 +57,17 @@ def test_a_task_reads_a_small_piece_of_a_file(spark):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_pieces_of_a_file_stay_below_ten_megabytes(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    spark.range(0, 6_000_000, 1, 1).select(F.xxhash64("id").alias("v")).write.parquet(path)
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > size / 10_000_000
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_neighbouring_long_rows_are_shared_out(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
     tables.save_quads(quads(spark, 80_000, F.when(F.col("id") < 10_000, long_text()).otherwise("short")), path)
