@@ -59,7 +59,11 @@ def add_to_graph(q: DataFrame, new: DataFrame, graph: str, validate: bool = True
 
 def new_quads(q: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct rows of ``new`` not yet in ``q`` (exact, NULL-safe)."""
-    batch = lookup_side(new.select(*QUAD_COLUMNS).distinct())
+    return lacking(q, lookup_side(new.select(*QUAD_COLUMNS).distinct()))
+
+
+def lacking(q: DataFrame, batch: DataFrame) -> DataFrame:
+    """``new_quads`` for a batch of quads that is already written."""
     return batch.subtract(present_in_store(q, batch))
 
 

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.lookup import lookup_side
-from .operators.setops import new_quads, remove_quads, require_valid
-from .operators.validate import store_of, violations_column
+from .operators.setops import lacking, remove_quads, require_valid
+from .operators.validate import one_each, store_of, violations_column
 from .session import checkpoint_dir, folders_in, path_exists, write_marker
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA
 
@@ -108,7 +108,7 @@ def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location
             n = buckets or _buckets_for(dump)
             folder = os.path.join(location, f"buckets-{n}-{uuid.uuid4().hex[:12]}")
             key = [BUCKET, *SORT_KEY]
-            rows = store_of(dump).withColumn(BUCKET, bucket_of(n)).repartitionByRange(*key).sortWithinPartitions(*key)
+            rows = store_of(dump, whole=True).withColumn(BUCKET, bucket_of(n)).repartitionByRange(*key).sortWithinPartitions(*key)
             rows.write.options(**BLOOM_OPTIONS).partitionBy(BUCKET).parquet(folder)
         register_table(spark, name, folder)
     if refresh_statistics:
@@ -144,7 +144,7 @@ def buckets_with(spark: SparkSession, name: str, quads: DataFrame) -> DataFrame:
 def missing_quads(spark: SparkSession, name: str, quads: DataFrame) -> DataFrame:
     """The distinct ``quads`` that the store lacks, written once."""
     asked = lookup_side(quads.select(*QUAD_COLUMNS).distinct())
-    return lookup_side(new_quads(buckets_with(spark, name, asked), asked))
+    return lookup_side(lacking(buckets_with(spark, name, asked), asked))
 
 
 def insert_quads(spark: SparkSession, name: str, quads: DataFrame) -> None:

@@ -68,6 +68,15 @@ def test_pieces_of_a_file_stay_below_ten_megabytes(spark):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_new_rows_are_written_once_before_they_are_looked_up(spark):
+    name = "looked_up_" + uuid.uuid4().hex[:8]
+    tables.create_store_table(spark, name, quads(spark, 10, F.lit("x")), buckets=1)
+    written = os.path.join(checkpoint_dir(spark), "quadframe-work", "lookup-*")
+    before = len(glob.glob(written))
+    assert tables.missing_quads(spark, name, quads(spark, 15, F.lit("x"))).count() == 5
+    assert len(glob.glob(written)) == before + 2  # the rows asked for, and those that the store lacks
+
+
 def test_neighbouring_long_rows_are_shared_out(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
     tables.save_quads(quads(spark, 80_000, F.when(F.col("id") < 10_000, long_text()).otherwise("short")), path)
