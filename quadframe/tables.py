@@ -205,5 +205,5 @@ def quarantine_split(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean store (distinct valid rows) and the invalid rows with their rule names."""
     checked = dump.select(*QUAD_COLUMNS, violations_column().alias("violations"))
     bad = checked.where(F.size("violations") > 0)
-    good = checked.where(F.size("violations") == 0).select(*QUAD_COLUMNS).distinct()
-    return good, bad
+    good = checked.where(F.size("violations") == 0).select(*QUAD_COLUMNS)
+    return one_each(good), bad

@@ -68,6 +68,14 @@ def test_pieces_of_a_file_stay_below_ten_megabytes(spark):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_repeats_are_dropped_after_rows_are_dealt_out(spark):
+    rows = quads(spark, 100, F.lit("x"))
+    for once in (setops.add_quads(rows, rows), store_of(rows.union(rows), whole=True), tables.quarantine_split(rows.union(rows))[0]):
+        plan = once._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+        assert once.count() == 100
+
+
 def test_new_rows_are_written_once_before_they_are_looked_up(spark):
     name = "looked_up_" + uuid.uuid4().hex[:8]
     tables.create_store_table(spark, name, quads(spark, 10, F.lit("x")), buckets=1)
