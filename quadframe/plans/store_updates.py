@@ -98,7 +98,7 @@ REMOVE_QUADS_SQL = with_store(
 
 def remove_from_graph(spark: SparkSession, data_dir: str, graph: str = PEOPLE_GRAPH, name: str = "store_without_graph_removals") -> DataFrame:
     """The store without the probes' triples in one named graph; other copies stay."""
-    result = setops.remove_from_graph(store(spark, data_dir), _probe_quads(spark, data_dir), graph)
+    result = setops.remove_from_graph(store(spark, data_dir, whole=True), _probe_quads(spark, data_dir), graph)
     return _save_and_read(spark, result, name)
 
 
@@ -110,7 +110,7 @@ REMOVE_FROM_GRAPH_SQL = with_store(
 
 def drop_graph(spark: SparkSession, data_dir: str, graph: str = CATALOG_GRAPH, name: str = "store_without_graph") -> DataFrame:
     """The store without one named graph."""
-    result = setops.drop_graph(store(spark, data_dir), graph)
+    result = setops.drop_graph(store(spark, data_dir, whole=True), graph)
     return _save_and_read(spark, result, name)
 
 
