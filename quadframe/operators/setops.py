@@ -67,8 +67,17 @@ def lacking(q: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.subtract(present_in_store(q, batch))
 
 
-def remove_quads(q: DataFrame, gone: DataFrame) -> DataFrame:
-    """Set difference on exact statements; no wildcards."""
+def remove_quads(q: DataFrame, gone: DataFrame, marked: bool = False) -> DataFrame:
+    """Set difference on exact statements; no wildcards.
+
+    With ``marked``, all distinct quads of ``q`` are returned, and column ``removed``
+    says which of them are in ``gone``. Both are then grouped together, so ``q`` is
+    shuffled once, repeats included, however large ``gone`` is."""
+    if marked:
+        held = q.select(*QUAD_COLUMNS, F.lit(True).alias("held"), F.lit(False).alias("removed"))
+        asked = gone.select(*QUAD_COLUMNS, F.lit(False).alias("held"), F.lit(True).alias("removed"))
+        return held.unionByName(asked).repartition(*QUAD_COLUMNS).groupBy(*QUAD_COLUMNS).agg(
+            F.max("held").alias("held"), F.max("removed").alias("removed")).where("held").drop("held")
     gone = lookup_side(gone.select(*QUAD_COLUMNS).distinct())
     return q.join(gone, null_safe_key(q, gone, QUAD_COLUMNS), "left_anti").select(*QUAD_COLUMNS)
 

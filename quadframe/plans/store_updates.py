@@ -20,8 +20,8 @@ from .. import tables
 from ..operators import setops, views
 from ..operators.lookup import lookup_side
 from ..operators.validate import violations_column
-from ..session import open_as, qualified, save_as, work_path
-from ..terms import QUAD_COLUMNS
+from ..session import open_as, path_exists, qualified, save_as, work_path
+from ..terms import QUAD_COLUMNS, QUAD_SCHEMA
 from .inputs import dump_rows, read_table, store, with_store
 
 SRC00_GRAPH = "http://data.example.net/graph/src/00"
@@ -84,8 +84,14 @@ def remove_quads(spark: SparkSession, data_dir: str, name: str = "store_without_
     """The store without the exact probe statements. Probes the store lacked are
     reported in view ``absent``; nothing is ever inserted."""
     probes = read_table(spark, data_dir, "quad_probes")
-    save_as(setops.absent_statements(dump_rows(spark, data_dir), probes), absent)
-    return _save_and_read(spark, setops.remove_quads(store(spark, data_dir), probes), name)
+    path = work_path(spark, name)
+    tables.save_quads(setops.remove_quads(dump_rows(spark, data_dir), probes, marked=True), path, by=("removed",))
+    removed, left = (os.path.join(path, f"removed={v}") for v in ("true", "false"))
+    for folder in (removed, left):
+        if not path_exists(spark, folder):
+            tables.save_quads(spark.createDataFrame([], QUAD_SCHEMA), folder)
+    save_as(setops.absent_statements(spark.read.parquet(removed), probes), absent)
+    return open_as(spark, left, name)
 
 
 _NULL_SAFE_PROBE = " AND ".join(f"q.{c} IS NOT DISTINCT FROM r.{c}" for c in QUAD_COLUMNS[:-1])

@@ -42,12 +42,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "quadframe-tables", name)
 
 
-def save_quads(q: DataFrame, path: str, mode: str = "errorifexists", sort: bool = True) -> None:
-    """Write quads as Parquet, range-partitioned and sorted by (p, s, o)."""
-    out = q.select(*QUAD_COLUMNS)
+def save_quads(q: DataFrame, path: str, mode: str = "errorifexists", sort: bool = True, by: tuple[str, ...] = ()) -> None:
+    """Write quads as Parquet, range-partitioned and sorted by (p, s, o), in a folder
+    for each value of the columns ``by``."""
+    out = q.select(*QUAD_COLUMNS, *by)
     if sort:
-        out = out.repartitionByRange(*SORT_KEY).sortWithinPartitions(*SORT_KEY)
-    out.write.mode(mode).options(**BLOOM_OPTIONS).parquet(path)
+        out = out.repartitionByRange(*by, *SORT_KEY).sortWithinPartitions(*by, *SORT_KEY)
+    out.write.mode(mode).options(**BLOOM_OPTIONS).partitionBy(*by).parquet(path)
 
 
 def bucket_of(buckets: int) -> Column:

@@ -76,6 +76,18 @@ def test_repeats_are_dropped_after_rows_are_dealt_out(spark):
         assert once.count() == 100
 
 
+def test_removals_of_any_number_shuffle_the_store_once(spark):
+    store, gone = quads(spark, 100, F.lit("x")), quads(spark, 150, F.lit("x")).where("s > 'http://ex.org/0000089'")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = setops.remove_quads(store.union(store), gone, marked=True)
+        assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert {r["removed"]: r["count"] for r in marked.groupBy("removed").count().collect()} == {False: 90, True: 10}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_new_rows_are_written_once_before_they_are_looked_up(spark):
     name = "looked_up_" + uuid.uuid4().hex[:8]
     tables.create_store_table(spark, name, quads(spark, 10, F.lit("x")), buckets=1)
