@@ -24,9 +24,8 @@ from .operators.lookup import lookup_side
 from .operators.setops import lacking, remove_quads, require_valid
 from .operators.validate import one_each, store_of, violations_column
 from .session import checkpoint_dir, folders_in, path_exists, write_marker
-from .terms import QUAD_COLUMNS, QUAD_SCHEMA
+from .terms import QUAD_COLUMNS, QUAD_SCHEMA, SORT_KEY
 
-SORT_KEY = ["p", "s", "o"]
 BUCKET = "bucket"
 #: Bytes of the dump that a bucket is made for, and the most buckets.
 BUCKET_BYTES, MOST_BUCKETS = 1 << 30, 10_000
@@ -43,11 +42,11 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def save_quads(q: DataFrame, path: str, mode: str = "errorifexists", sort: bool = True, by: tuple[str, ...] = ()) -> None:
-    """Write quads as Parquet, range-partitioned and sorted by (p, s, o), in a folder
-    for each value of the columns ``by``."""
+    """Write quads as Parquet, sorted by (p, s, o), in a folder for each value of the
+    columns ``by``. Rows that are dealt out in this order are not shuffled again."""
     out = q.select(*QUAD_COLUMNS, *by)
     if sort:
-        out = out.repartitionByRange(*by, *SORT_KEY).sortWithinPartitions(*by, *SORT_KEY)
+        out = out.orderBy(*by, *SORT_KEY)
     out.write.mode(mode).options(**BLOOM_OPTIONS).partitionBy(*by).parquet(path)
 
 

@@ -76,6 +76,23 @@ def test_repeats_are_dropped_after_rows_are_dealt_out(spark):
         assert once.count() == 100
 
 
+def test_rows_of_a_saved_store_are_shuffled_once(spark):
+    rows = quads(spark, 100, F.lit("x"))
+    saved = setops.add_to_graph(rows, rows, "http://ex.org/g").orderBy(*tables.SORT_KEY)
+    assert saved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert saved.count() == 200
+
+
+def test_tasks_get_no_more_rows_as_a_store_grows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    quads(spark, 80_000, long_text()).write.parquet(path)
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet"))
+    once = store_of(spark.read.parquet(path), whole=True)
+    per_task = once.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= size // (2 << 20) > 8
+    assert sum(r["count"] for r in per_task) == 80_000 and max(r["count"] for r in per_task) < 8_000
+
+
 def test_removals_of_any_number_shuffle_the_store_once(spark):
     store, gone = quads(spark, 100, F.lit("x")), quads(spark, 150, F.lit("x")).where("s > 'http://ex.org/0000089'")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
