@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .operators.lookup import lookup_side
 from .operators.setops import lacking, remove_quads, require_valid
-from .operators.validate import one_each, store_of, violations_column
+from .operators.validate import is_valid, one_each, violations_column
 from .session import checkpoint_dir, folders_in, path_exists, write_marker
 from .terms import QUAD_COLUMNS, QUAD_SCHEMA, SORT_KEY
 
@@ -107,15 +107,19 @@ def create_store_table(spark: SparkSession, name: str, dump: DataFrame, location
         if folder is None:
             n = buckets or _buckets_for(dump)
             folder = os.path.join(location, f"buckets-{n}-{uuid.uuid4().hex[:12]}")
-            key = [BUCKET, *SORT_KEY]
-            rows = store_of(dump, whole=True).withColumn(BUCKET, bucket_of(n)).repartitionByRange(*key).sortWithinPartitions(*key)
-            rows.write.options(**BLOOM_OPTIONS).partitionBy(BUCKET).parquet(folder)
+            _store_rows(dump, n).write.options(**BLOOM_OPTIONS).partitionBy(BUCKET).parquet(folder)
         register_table(spark, name, folder)
     if refresh_statistics:
         analyze(spark, name)
     return spark.table(name).select(*QUAD_COLUMNS)
 
 
+def _store_rows(dump: DataFrame, buckets: int) -> DataFrame:
+    """The distinct valid rows of a dump with their buckets, in the order of the store's files."""
+    valid = dump.select(*QUAD_COLUMNS, bucket_of(buckets).alias(BUCKET)).where(is_valid())
+    return one_each(valid, BUCKET).orderBy(BUCKET, *SORT_KEY)
+
+
 def _current_folder(spark: SparkSession, location: str) -> str | None:
     """The folder of a finished store that was not dropped."""
     for folder in folders_in(spark, location):

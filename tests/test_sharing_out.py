@@ -93,6 +93,13 @@ def test_tasks_get_no_more_rows_as_a_store_grows(spark):
     assert sum(r["count"] for r in per_task) == 80_000 and max(r["count"] for r in per_task) < 8_000
 
 
+def test_a_new_store_shuffles_its_dump_once(spark):
+    dump = quads(spark, 100, F.lit("x"))
+    rows = tables._store_rows(dump.union(dump), 3)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows.count() == 100
+
+
 def test_removals_of_any_number_shuffle_the_store_once(spark):
     store, gone = quads(spark, 100, F.lit("x")), quads(spark, 150, F.lit("x")).where("s > 'http://ex.org/0000089'")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
