@@ -192,11 +192,13 @@ def test_rebuilt_tokenizer_agrees_with_the_model():
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as f:
         data = f.read()
     tokenizer, original = PieceModel.parse(data).tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=data)
+    ids_of = PieceModel.parse(data).encoder()
     r = random.Random(8)
     parts = ["the", " ", "  ", "\n", "é", "日本", "🎉", "ing", "<s>", "x1", "▁", "Qu"]
     for _ in range(500):
         text = "".join(r.choice(parts) for _ in range(r.randint(0, 40)))
         assert tokenizer.encode(text, add_special_tokens=False).ids == original.encode(text)
+        assert ids_of([text, ""]) == [original.encode(text), []]
 
 
 @needs_tokenizers
