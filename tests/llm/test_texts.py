@@ -173,6 +173,13 @@ def test_pieces_round_trip(spark):
     assert sorted(r["text"] for r in decode_pieces(encoded, model).collect()) == sorted(t or "" for _, t in rows)
 
 
+@needs_tokenizers
+def test_tokens_keep_large_ids_beside_null(spark):
+    rows = [(2**53 + 1, "one"), (None, "two")]
+    encoded = encode_pieces(docs_of(spark, rows).coalesce(1), os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    assert {r["doc_id"] for r in encoded.collect()} == {2**53 + 1, None}
+
+
 @needs_tokenizers
 def test_every_text_is_compared_with_the_original_library(spark, monkeypatch):
     def fail_on_last(texts, ids, original):
